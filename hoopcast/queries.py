@@ -14,15 +14,25 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hoopcast.functions.dates import parse_game_date
+from hoopcast.functions.gaussian import gaussian_nll, sigma_from_log_var
 from hoopcast.functions.minutes import parse_minutes
+from hoopcast.functions.risk import risk_label
 from hoopcast.operators import features as feat
 from hoopcast.operators import ingest
-from hoopcast.operators.scoring import standin_predictions
-from hoopcast.operators.reports import leaderboard
-from hoopcast.plans import ingest_jobs
+from hoopcast.operators import training_data as td
+from hoopcast.operators.bundles import validate_bundles
+from hoopcast.operators.network import (Bundle, load_bundle, standardized_columns,
+                                        with_network_outputs)
+from hoopcast.operators.reports import (EXPORT_COLUMNS, leaderboard, leaderboard_order,
+                                        with_player_names)
+from hoopcast.operators.scoring import score_features, standin_predictions
+from hoopcast.plans import daily, feature_jobs, ingest_jobs, scoring_jobs
+from hoopcast.schemas import PREDICTIONS_DAILY
 from hoopcast.session import ensure_defaults, new_work_dir
+from hoopcast.sources.csv_export import export_csv, read_export
 from hoopcast.sources.feeds import Feeds
 from hoopcast.sources.store import TableStore
 
@@ -264,3 +274,301 @@ def volatility_leaderboard(spark: SparkSession, feed_dir: str) -> DataFrame:
         "as_of_date", "game_id", "player_id", "mu_pts", "sigma_pts", "p15", "p20", "p25",
         "p30", "conf20", "conf25", "conf30", "model_version")
     return leaderboard(preds, players)
+
+
+# ------------------------------------------------------------ training data
+def _training_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return feat.training_rows(ungated_features(spark, feed_dir), horizon=1)
+
+
+def date_cutoff(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Exact 0.8 quantile of the training rows' label dates."""
+    return td.date_cutoff(_training_rows(spark, feed_dir))
+
+
+def approx_date_cutoff(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Approximate 0.8 quantile of the label dates (rank error at most 1e-4)."""
+    return td.approx_date_cutoff(_training_rows(spark, feed_dir))
+
+
+def _split(spark: SparkSession, feed_dir: str) -> DataFrame:
+    rows = _training_rows(spark, feed_dir).persist()
+    cutoff = td.date_cutoff(rows).first().cutoff_day
+    split = td.chronological_split(rows, cutoff)
+    td.check_split(split)
+    return split
+
+
+def chronological_split(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each training row labelled train or validation by its label date."""
+    return _split(spark, feed_dir).select("game_id", "player_id", "next_game_date", "split")
+
+
+def fit_scaler(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per-input mean and population deviation over the training side only."""
+    split = _split(spark, feed_dir)
+    return td.fit_scaler(split.filter(F.col("split") == td.SPLIT_TRAIN))
+
+
+def _bundle(spark: SparkSession, feeds: Feeds, version: str) -> Bundle:
+    return load_bundle(feeds.scaler_params, feeds.network_params, version)
+
+
+def standardize_features(spark: SparkSession, feed_dir: str,
+                         model_version: str = "hetero_v2") -> DataFrame:
+    """The ten inputs of every training row standardized in a version's order."""
+    feeds = _feeds(spark, feed_dir)
+    bundle = _bundle(spark, feeds, model_version)
+    rows = _training_rows(spark, feed_dir)
+    return rows.select("game_id", "player_id", F.lit(model_version).alias("model_version"),
+                       F.array(*standardized_columns(bundle)).alias("z"))
+
+
+def _predicted(spark: SparkSession, rows: DataFrame, bundle: Bundle) -> DataFrame:
+    out = with_network_outputs(spark, rows, bundle)
+    return out.withColumn("model_version", F.lit(bundle.version)).withColumn(
+        "sigma_pts", sigma_from_log_var(F.col("log_var"), clamp=False))
+
+
+def predict_distribution(spark: SparkSession, feed_dir: str,
+                         model_version: str = "hetero_v1") -> DataFrame:
+    """Gaussian mean and (unclamped) spread of every training row's points."""
+    feeds = _feeds(spark, feed_dir)
+    rows = _training_rows(spark, feed_dir)
+    return _predicted(spark, rows, _bundle(spark, feeds, model_version)).select(
+        "game_id", "player_id", "model_version", "mu_pts", "log_var", "sigma_pts")
+
+
+def _versions(feeds: Feeds) -> list[str]:
+    rows = feeds.scaler_params.select("model_version").distinct().limit(1000).collect()
+    return sorted(r.model_version for r in rows if r.model_version is not None)
+
+
+def _all_versions_predicted(spark: SparkSession, feeds: Feeds, rows: DataFrame) -> DataFrame:
+    out = None
+    for version in _versions(feeds):
+        scored = _predicted(spark, rows, _bundle(spark, feeds, version))
+        out = scored if out is None else out.unionByName(scored)
+    return out
+
+
+def evaluate_bundle(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Validation loss, absolute error, median and mean spread per stored version."""
+    feeds = _feeds(spark, feed_dir)
+    val = _split(spark, feed_dir).filter(F.col("split") == td.SPLIT_VALIDATION)
+    scored = _all_versions_predicted(spark, feeds, val).persist()
+    y = F.col("next_points")
+    metrics = scored.groupBy("model_version").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg(gaussian_nll(y, F.col("mu_pts"), F.col("log_var"))).alias("mean_nll"),
+        F.avg(F.abs(y - F.col("mu_pts"))).alias("mae"),
+        F.avg("sigma_pts").alias("mean_sigma"))
+    medians = td.exact_median(scored, "model_version", "sigma_pts", "median_sigma")
+    return metrics.join(medians, "model_version", "left").select(
+        "model_version", "n_rows", "mean_nll", "mae", "median_sigma", "mean_sigma")
+
+
+def approx_median_sigma(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Approximate median validation spread per version (rank error at most 1e-4)."""
+    feeds = _feeds(spark, feed_dir)
+    val = _split(spark, feed_dir).filter(F.col("split") == td.SPLIT_VALIDATION)
+    scored = _all_versions_predicted(spark, feeds, val)
+    return scored.groupBy("model_version").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.percentile_approx("sigma_pts", 0.5, 10_000).alias("median_sigma"))
+
+
+def prediction_ranges(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Smallest and largest predicted mean and spread per version over all rows."""
+    feeds = _feeds(spark, feed_dir)
+    scored = _all_versions_predicted(spark, feeds, _training_rows(spark, feed_dir))
+    return scored.groupBy("model_version").agg(
+        F.min("mu_pts").alias("min_mu"), F.max("mu_pts").alias("max_mu"),
+        F.min("sigma_pts").alias("min_sigma"), F.max("sigma_pts").alias("max_sigma"))
+
+
+def validate_model_bundle(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Completeness, input order, shapes and finiteness of every stored bundle."""
+    feeds = _feeds(spark, feed_dir)
+    return validate_bundles(feeds.scaler_params, feeds.network_params)
+
+
+# ------------------------------------------------------------ stored jobs
+def _loaded_store(spark: SparkSession, feeds: Feeds, label: str) -> TableStore:
+    store = _store(spark, label)
+    ingest_jobs.load_all(feeds, store)
+    return store
+
+
+def build_features(spark: SparkSession, feed_dir: str,
+                   as_of_date: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The daily feature snapshot upserted under the run date, read back."""
+    feeds = _feeds(spark, feed_dir)
+    store = _loaded_store(spark, feeds, "build-features")
+    feature_jobs.build_features(store, as_of_date)
+    return feature_jobs.snapshot(store, as_of_date)
+
+
+def point_in_time_snapshot(spark: SparkSession, feeds: Feeds,
+                           as_of_date: dt.date) -> DataFrame:
+    """The snapshot a past run date would have built from what was fetched by then."""
+    visible = feeds.fetched_before(as_of_date)
+    games, lines, _ = stored_state(visible)
+    return feat.feature_snapshot(lines, games, as_of_date)
+
+
+def point_in_time_features(spark: SparkSession, feed_dir: str,
+                           as_of_date: dt.date = dt.date(2025, 12, 15)) -> DataFrame:
+    """Rebuild a past run date's snapshot from fetches made before that date."""
+    feeds = _feeds(spark, feed_dir).fetched_before(as_of_date)
+    store = _loaded_store(spark, feeds, "point-in-time")
+    feature_jobs.build_features(store, as_of_date)
+    return feature_jobs.snapshot(store, as_of_date)
+
+
+def _snapshots(spark: SparkSession, feeds: Feeds, dates: list[dt.date]) -> DataFrame:
+    out = None
+    for d in dates:
+        snap = point_in_time_snapshot(spark, feeds, d)
+        out = snap if out is None else out.unionByName(snap)
+    return out
+
+
+def latest_features(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Across four monthly snapshots, each player-game's row from the newest one."""
+    feeds = _feeds(spark, feed_dir)
+    return feat.latest_per_key(_snapshots(spark, feeds, SNAPSHOT_DATES))
+
+
+def score_snapshot(spark: SparkSession, feed_dir: str, as_of_date: dt.date = DEFAULT_AS_OF,
+                   model_version: str = "hetero_v1") -> DataFrame:
+    """Score the run date's snapshot with a stored bundle; predictions read back."""
+    feeds = _feeds(spark, feed_dir)
+    store = _loaded_store(spark, feeds, "score-snapshot")
+    feature_jobs.build_features(store, as_of_date)
+    scoring_jobs.score_snapshot(spark, store, _bundle(spark, feeds, model_version), as_of_date)
+    return scoring_jobs.predictions_for(store, as_of_date)
+
+
+def score_history(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Score the newest row of every player-game across four stored snapshots."""
+    feeds = _feeds(spark, feed_dir)
+    store = _store(spark, "score-history")
+    for d in SNAPSHOT_DATES:
+        store.upsert("player_features_daily", point_in_time_snapshot(spark, feeds, d))
+    scoring_jobs.score_history(spark, store, _bundle(spark, feeds, "hetero_v1"))
+    return store.read("predictions_daily")
+
+
+def _scored_with_names(spark: SparkSession, feed_dir: str) -> tuple[DataFrame, DataFrame]:
+    feeds = _feeds(spark, feed_dir)
+    store = _store(spark, "leaderboard")
+    ingest_jobs.load_rosters(feeds, store)
+    ingest_jobs.load_all(feeds, store)
+    feature_jobs.build_features(store, DEFAULT_AS_OF)
+    scoring_jobs.score_snapshot(spark, store, _bundle(spark, feeds, "hetero_v1"), DEFAULT_AS_OF)
+    return scoring_jobs.predictions_for(store, DEFAULT_AS_OF), store.read("players")
+
+
+def daily_leaderboard(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The day's predictions with player names, ranked by confidence of 20+."""
+    preds, players = _scored_with_names(spark, feed_dir)
+    return leaderboard(preds.drop("created_ts"), players)
+
+
+def risk_labels(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Lock, warning or avoid for each of the day's predictions."""
+    feeds = _feeds(spark, feed_dir)
+    games, lines, _ = stored_state(feeds)
+    snap = feat.feature_snapshot(lines, games, DEFAULT_AS_OF)
+    preds = score_features(spark, snap, _bundle(spark, feeds, "hetero_v1"))
+    return preds.select("game_id", "player_id", "p20", "sigma_pts",
+                        risk_label(F.col("p20"), F.col("sigma_pts")).alias("risk_label"))
+
+
+def export_leaderboard_csv(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Write the day's ranked predictions as one UTF-8 CSV; the file read back."""
+    preds, players = _scored_with_names(spark, feed_dir)
+    board = with_player_names(preds, players).select(*EXPORT_COLUMNS)
+    path = new_work_dir(spark, "export") + f"/leaderboard-{DEFAULT_AS_OF.isoformat()}"
+    export_csv(board, leaderboard_order(), path)
+    schema = PREDICTIONS_DAILY
+    fields = {f.name: f.dataType for f in schema.fields}
+    fields["player_name"] = T.StringType()
+    export_schema = T.StructType([T.StructField(c, fields[c]) for c in EXPORT_COLUMNS])
+    return read_export(spark, path, export_schema)
+
+
+def upsert_features(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Upsert a January batch into a table holding two older snapshots; the table."""
+    feeds = _feeds(spark, feed_dir)
+    store = _store(spark, "upsert-features")
+    store.upsert("player_features_daily",
+                 point_in_time_snapshot(spark, feeds, dt.date(2026, 1, 15)))
+    relabelled = point_in_time_snapshot(spark, feeds, dt.date(2026, 1, 25)).withColumn(
+        "as_of_date", F.lit(DEFAULT_AS_OF))
+    store.upsert("player_features_daily", relabelled)
+    games, lines, _ = stored_state(feeds)
+    batch = feat.feature_snapshot(lines, games, DEFAULT_AS_OF).join(
+        games.filter(F.col("game_date") >= F.lit(dt.date(2026, 1, 1))).select("game_id"),
+        "game_id", "left_semi")
+    store.upsert("player_features_daily", batch)
+    return store.read("player_features_daily")
+
+
+def upsert_predictions(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """A second model version's batch overwrites stored predictions by key."""
+    feeds = _feeds(spark, feed_dir)
+    store = _loaded_store(spark, feeds, "upsert-predictions")
+    feature_jobs.build_features(store, DEFAULT_AS_OF)
+    scoring_jobs.score_snapshot(spark, store, _bundle(spark, feeds, "hetero_v1"), DEFAULT_AS_OF)
+    snap = feature_jobs.snapshot(store, DEFAULT_AS_OF).filter(F.col("player_id") % 2 == 0)
+    batch = score_features(spark, snap, _bundle(spark, feeds, "hetero_v2"))
+    store.upsert("predictions_daily", batch)
+    return store.read("predictions_daily")
+
+
+def refresh_players_cascade(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Reload players with cascade after a full build; resulting table sizes."""
+    feeds = _feeds(spark, feed_dir)
+    store = _store(spark, "cascade")
+    ingest_jobs.load_rosters(feeds, store)
+    ingest_jobs.load_all(feeds, store)
+    feature_jobs.build_features(store, DEFAULT_AS_OF)
+    scoring_jobs.score_snapshot(spark, store, _bundle(spark, feeds, "hetero_v1"), DEFAULT_AS_OF)
+    ingest_jobs.load_rosters(feeds, store, cascade=True)
+    names = ["teams", "players", "games", "player_game_stats", "player_features_daily",
+             "predictions_daily"]
+    return spark.createDataFrame([(n, store.count(n)) for n in names],
+                                 "table_name string, n_rows bigint")
+
+
+def ingest_recent_days(spark: SparkSession, feed_dir: str,
+                       run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Daily ingest of the seven dates before the run date; stored lines read back."""
+    feeds = _feeds(spark, feed_dir)
+    store = _store(spark, "ingest-recent")
+    ingest_jobs.ingest_recent_days(feeds, store, run_date)
+    return store.read("player_game_stats").select(
+        "game_id", "player_id", "team_id", "minutes", "points")
+
+
+def backfill_games(spark: SparkSession, feed_dir: str,
+                   start_date: dt.date = dt.date(2025, 10, 1),
+                   end_date: dt.date = dt.date(2026, 1, 31)) -> DataFrame:
+    """Set-based backfill of a date range; stored lines read back."""
+    feeds = _feeds(spark, feed_dir)
+    store = _store(spark, "backfill")
+    ingest_jobs.backfill(feeds, store, start_date, end_date)
+    return store.read("player_game_stats").select(
+        "game_id", "player_id", "team_id", "minutes", "points")
+
+
+def daily_refresh(spark: SparkSession, feed_dir: str,
+                  run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Daily run on top of earlier loads: ingest, features, scoring; predictions."""
+    feeds = _feeds(spark, feed_dir)
+    store = _store(spark, "daily-refresh")
+    daily.prior_state(feeds, store, run_date)
+    daily.daily_refresh(spark, feeds, store, run_date, _bundle(spark, feeds, "hetero_v1"))
+    return scoring_jobs.predictions_for(store, run_date)

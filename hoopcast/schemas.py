@@ -105,6 +105,10 @@ INGEST_PROGRESS = _struct(("job", _S), ("step", _S), ("range_start", T.DateType(
                           ("range_end", T.DateType()),
                           ("finished_at", T.TimestampType()))
 
+TRAINING_HISTORY = _struct(("model_version", _S), ("epoch", _I), ("train_nll", _D),
+                          ("val_nll", _D), ("improved", T.BooleanType()),
+                          ("best_epoch", _I))
+
 # Stored tables: schema, key and the column the table is partitioned by.
 TABLES = {
     "teams": (TEAMS, ["team_id"], None),
@@ -118,6 +122,9 @@ TABLES = {
     "player_form_daily": (PLAYER_FORM_DAILY, ["feature_date", "player_id"], None),
     "quarantine": (QUARANTINE, [], None),
     "ingest_progress": (INGEST_PROGRESS, [], None),
+    "model_scaler": (SCALER_PARAMS, ["model_version", "position"], "model_version"),
+    "model_network": (NETWORK_PARAMS, ["model_version", "layer", "unit"], "model_version"),
+    "training_history": (TRAINING_HISTORY, ["model_version", "epoch"], "model_version"),
 }
 
 # The ten model inputs in the order of the trained feature list.
