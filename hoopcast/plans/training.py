@@ -41,6 +41,17 @@ def standardized_rows(rows: DataFrame, scaler: list, label: str) -> DataFrame:
     return rows.select("game_id", "player_id", *z, F.col(label).cast("double").alias("y"))
 
 
+def partitioned_rows(rows: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION,
+                     n_rows: int | None = None) -> DataFrame:
+    """Cache standardized rows in a fixed number of key-hashed, sorted partitions,
+    so that a seed reproduces a training run."""
+    n_rows = rows.count() if n_rows is None else n_rows
+    n_parts = max(1, math.ceil(n_rows / rows_per_partition))
+    return (rows.repartition(n_parts, "game_id", "player_id")
+            .sortWithinPartitions("game_id", "player_id")
+            .persist(StorageLevel.MEMORY_AND_DISK))
+
+
 def train_model(spark: SparkSession, training_rows: DataFrame, store: TableStore,
                 version: str = "hetero_trained", label: str = "next_points",
                 date_col: str = "next_game_date", max_epochs: int = MAX_EPOCHS,
@@ -59,11 +70,8 @@ def train_model(spark: SparkSession, training_rows: DataFrame, store: TableStore
 
     scaler_df = fit_scaler(train)
     scaler = [(r.feature_name, r.mean, r.scale) for r in scaler_df.orderBy("position").collect()]
-    n_parts = max(1, math.ceil(n_train / rows_per_partition))
-    train_z = (standardized_rows(train, scaler, label)
-               .repartition(n_parts, "game_id", "player_id")
-               .sortWithinPartitions("game_id", "player_id")
-               .persist(StorageLevel.MEMORY_AND_DISK))
+    train_z = partitioned_rows(standardized_rows(train, scaler, label), rows_per_partition,
+                               n_train)
     val_z = standardized_rows(val, scaler, label).persist(StorageLevel.MEMORY_AND_DISK)
     target = train_z.agg(F.avg("y").alias("m"), F.var_pop("y").alias("v")).first()
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +23,7 @@ from hoopcast.functions.minutes import parse_minutes
 from hoopcast.functions.risk import risk_label
 from hoopcast.operators import features as feat
 from hoopcast.operators import ingest
+from hoopcast.operators import training as tr
 from hoopcast.operators import training_data as td
 from hoopcast.operators.bundles import validate_bundles
 from hoopcast.operators.network import (Bundle, load_bundle, standardized_columns,
@@ -29,7 +31,7 @@ from hoopcast.operators.network import (Bundle, load_bundle, standardized_column
 from hoopcast.operators.reports import (EXPORT_COLUMNS, leaderboard, leaderboard_order,
                                         with_player_names)
 from hoopcast.operators.scoring import score_features, standin_predictions
-from hoopcast.plans import daily, feature_jobs, ingest_jobs, scoring_jobs
+from hoopcast.plans import daily, feature_jobs, ingest_jobs, scoring_jobs, training
 from hoopcast.schemas import PREDICTIONS_DAILY
 from hoopcast.session import ensure_defaults, new_work_dir
 from hoopcast.sources.csv_export import export_csv, read_export
@@ -38,6 +40,9 @@ from hoopcast.sources.store import TableStore
 
 DEFAULT_AS_OF = dt.date(2026, 2, 1)
 DEFAULT_RUN_DATE = dt.date(2026, 1, 20)
+TRAINING_SUMMARY = ("model_version string, train_rows bigint, val_rows bigint, "
+                    "cutoff_day double, best_epoch int, epochs_run int, val_nll double, "
+                    "val_mae double, val_median_sigma double, val_mean_sigma double")
 SNAPSHOT_DATES = [dt.date(2025, 11, 15), dt.date(2025, 12, 15),
                   dt.date(2026, 1, 15), dt.date(2026, 2, 15)]
 
@@ -572,3 +577,44 @@ def daily_refresh(spark: SparkSession, feed_dir: str,
     daily.prior_state(feeds, store, run_date)
     daily.daily_refresh(spark, feeds, store, run_date, _bundle(spark, feeds, "hetero_v1"))
     return scoring_jobs.predictions_for(store, run_date)
+
+
+# ---------------------------------------------------------------- training
+TRAINED_VERSION = "hetero_trained"
+
+
+def _train(spark: SparkSession, feed_dir: str) -> tuple[TableStore, training.TrainingRun]:
+    store = _store(spark, "train")
+    run = training.train_model(spark, _training_rows(spark, feed_dir), store,
+                               version=TRAINED_VERSION)
+    return store, run
+
+
+def train_model(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Train the network with a chronological hold-out; one summary row."""
+    _, run = _train(spark, feed_dir)
+    return spark.createDataFrame([run.summary], TRAINING_SUMMARY)
+
+
+def early_stopping_history(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per-epoch losses of a training run and where early stopping ended it."""
+    store, run = _train(spark, feed_dir)
+    return store.read("training_history").filter(
+        F.col("model_version") == TRAINED_VERSION).drop("model_version")
+
+
+def train_epoch(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """One distributed epoch from fresh weights: updated weights and the epoch's loss."""
+    split = _split(spark, feed_dir)
+    train = split.filter(F.col("split") == td.SPLIT_TRAIN)
+    scaler = [(r.feature_name, r.mean, r.scale)
+              for r in td.fit_scaler(train).orderBy("position").collect()]
+    rows = training.partitioned_rows(training.standardized_rows(train, scaler, "next_points"))
+    target = rows.agg(F.avg("y").alias("m"), F.var_pop("y").alias("v")).first()
+    theta = tr.initial_parameters(0, float(target.m), float(target.v))
+    state = {"theta": theta, "m": np.zeros_like(theta), "v": np.zeros_like(theta), "t": 0}
+    state, loss, n = tr.train_epoch(spark, rows, state, epoch=1)
+    rows.unpersist()
+    return spark.createDataFrame(
+        [(1, n, float(loss), int(state["t"]), [float(x) for x in state["theta"]])],
+        "epoch int, n_rows bigint, train_nll double, steps bigint, weights array<double>")
