@@ -54,8 +54,12 @@ def normal_upper_tail(z: Column) -> Column:
 
 
 def threshold_probability(mu: Column, sigma: Column, k: float) -> Column:
-    """P(points >= k) with a continuity correction of one half point."""
-    z = (F.lit(float(k) - 0.5) - mu) / F.greatest(sigma, F.lit(1e-6))
+    """P(points >= k) with a continuity correction of one half point.
+
+    The spread is floored at 1e-6; a NULL mean or spread gives NULL.
+    """
+    floored = F.when(sigma.isNotNull(), F.greatest(sigma, F.lit(1e-6)))
+    z = (F.lit(float(k) - 0.5) - mu) / floored
     return normal_upper_tail(z)
 
 
