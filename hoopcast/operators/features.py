@@ -19,9 +19,9 @@ from hoopcast.schemas import MODEL_INPUTS, PLAYER_FEATURES_DAILY
 
 
 
-def player_history():
-    """Each player's games by date, then game id."""
-    return Window.partitionBy("player_id").orderBy("game_date", "game_id")
+def player_history(by: tuple[str, ...] = ()):
+    """Each player's games by date, then game id (per value of ``by`` as well)."""
+    return Window.partitionBy(*by, "player_id").orderBy("game_date", "game_id")
 
 
 # Columns that must be present for a row to enter the snapshot: at least two
@@ -32,9 +32,9 @@ CONTEXT_COLUMNS = ["game_id", "player_id", "team_id", "game_date", "home_team_id
                    "away_team_id", "home_flag", "opponent_team_id", "minutes", "points"]
 
 
-def previous(n: int):
+def previous(n: int, by: tuple[str, ...] = ()):
     """The frame of the up to ``n`` games just before the current one."""
-    return player_history().rowsBetween(-n, -1)
+    return player_history(by).rowsBetween(-n, -1)
 
 
 def home_flag(team_id: Column, home_team_id: Column) -> Column:
@@ -62,21 +62,26 @@ def game_context(lines: DataFrame, games: DataFrame) -> DataFrame:
         F.col("minutes").cast("double"), F.col("points").cast("int"))
 
 
-def with_form_windows(ctx: DataFrame) -> DataFrame:
-    """Add the nine look-back features and the previous game date."""
-    prev_date = F.lag("game_date").over(player_history())
+def with_form_windows(ctx: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Add the nine look-back features and the previous game date.
+
+    ``by`` adds partition columns, for example a run date when many
+    snapshots are computed in one pass.
+    """
+    w = player_history(by)
+    prev_date = F.lag("game_date").over(w)
     return ctx.select(
         "*",
         prev_date.alias("prev_game_date"),
         F.datediff(F.col("game_date"), prev_date).cast("int").alias("rest_days"),
-        F.lag("points").over(player_history()).cast("double").alias("last_game_pts"),
-        F.lag("minutes").over(player_history()).cast("double").alias("last_game_min"),
-        F.avg("points").over(previous(5)).alias("rolling_pts_5"),
-        F.avg("points").over(previous(10)).alias("rolling_pts_10"),
-        F.stddev_samp("points").over(previous(10)).alias("pts_std_10"),
-        F.avg("minutes").over(previous(5)).alias("rolling_min_5"),
-        F.avg("minutes").over(previous(10)).alias("rolling_min_10"),
-        F.stddev_samp("minutes").over(previous(10)).alias("min_std_10"))
+        F.lag("points").over(w).cast("double").alias("last_game_pts"),
+        F.lag("minutes").over(w).cast("double").alias("last_game_min"),
+        F.avg("points").over(previous(5, by)).alias("rolling_pts_5"),
+        F.avg("points").over(previous(10, by)).alias("rolling_pts_10"),
+        F.stddev_samp("points").over(previous(10, by)).alias("pts_std_10"),
+        F.avg("minutes").over(previous(5, by)).alias("rolling_min_5"),
+        F.avg("minutes").over(previous(10, by)).alias("rolling_min_10"),
+        F.stddev_samp("minutes").over(previous(10, by)).alias("min_std_10"))
 
 
 def history_up_to(lines: DataFrame, games: DataFrame,

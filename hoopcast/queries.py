@@ -31,7 +31,8 @@ from hoopcast.operators.network import (Bundle, load_bundle, standardized_column
 from hoopcast.operators.reports import (EXPORT_COLUMNS, leaderboard, leaderboard_order,
                                         with_player_names)
 from hoopcast.operators.scoring import score_features, standin_predictions
-from hoopcast.plans import daily, feature_jobs, ingest_jobs, scoring_jobs, training
+from hoopcast.plans import daily, feature_jobs, ingest_jobs, replay, scoring_jobs, training
+from hoopcast import streaming
 from hoopcast.schemas import PREDICTIONS_DAILY
 from hoopcast.session import ensure_defaults, new_work_dir
 from hoopcast.sources.csv_export import export_csv, read_export
@@ -618,3 +619,53 @@ def train_epoch(spark: SparkSession, feed_dir: str) -> DataFrame:
     return spark.createDataFrame(
         [(1, n, float(loss), int(state["t"]), [float(x) for x in state["theta"]])],
         "epoch int, n_rows bigint, train_nll double, steps bigint, weights array<double>")
+
+
+# --------------------------------------------------------------- streaming
+def _stream(spark: SparkSession, feed_dir: str, as_of_date: dt.date | None = None) -> TableStore:
+    feeds = _feeds(spark, feed_dir)
+    store = _store(spark, "stream")
+    streaming.run_feed_stream(spark, f"{feed_dir}/scoreboard_feed.parquet",
+                              f"{feed_dir}/boxscore_feed.parquet", store,
+                              ingest.players_from_feed(feeds.player_feed),
+                              f"{store.root}/_stream_checkpoint", as_of_date)
+    return store
+
+
+def stream_scoreboard_ingest(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Stored games maintained from the scoreboard feed read as a stream."""
+    return _stream(spark, feed_dir).read("games").drop("fetched_at")
+
+
+def stream_boxscore_ingest(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Stored lines maintained from both feeds read as streams."""
+    return _stream(spark, feed_dir).read("player_game_stats").select(
+        "game_id", "player_id", "team_id", "minutes", "points")
+
+
+def stream_feature_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The run date's snapshot kept current while box-score lines stream in."""
+    store = _stream(spark, feed_dir, DEFAULT_AS_OF)
+    return feature_jobs.snapshot(store, DEFAULT_AS_OF)
+
+
+def incremental_feature_refresh(spark: SparkSession, feed_dir: str,
+                                new_from: dt.date = DEFAULT_RUN_DATE,
+                                as_of_date: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Refresh a stored snapshot from newly fetched rows, rewriting touched players only."""
+    feeds = _feeds(spark, feed_dir)
+    store = _loaded_store(spark, feeds.fetched_before(new_from), "incremental")
+    feature_jobs.build_features(store, as_of_date)
+    feature_jobs.incremental_refresh(feeds, store, as_of_date)
+    return feature_jobs.snapshot(store, as_of_date)
+
+
+def replay_daily_predictions(spark: SparkSession, feed_dir: str,
+                             first: dt.date = dt.date(2025, 10, 15),
+                             last: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Every run date's prediction snapshot as the daily run would have written it."""
+    feeds = _feeds(spark, feed_dir)
+    store = _store(spark, "replay")
+    replay.replay_daily_predictions(spark, feeds, store, _bundle(spark, feeds, "hetero_v1"),
+                                    first, last)
+    return store.read("predictions_daily")

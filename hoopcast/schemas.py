@@ -115,6 +115,8 @@ TABLES = {
     "players": (PLAYERS, ["player_id"], None),
     "games": (GAMES, ["game_id"], None),
     "player_game_stats": (PLAYER_GAME_STATS, ["game_id", "player_id"], None),
+    # Earliest fetch of every line seen so far, stored or still waiting for its game.
+    "held_lines": (PLAYER_GAME_STATS, ["game_id", "player_id"], None),
     "player_features_daily": (PLAYER_FEATURES_DAILY,
                               ["as_of_date", "game_id", "player_id"], "as_of_date"),
     "predictions_daily": (PREDICTIONS_DAILY,

@@ -28,7 +28,7 @@ from hoopcast.schemas import TABLES
 # bucket is a good target).
 DEFAULT_KEY_BUCKETS = 64
 BUCKET_COLUMN = "key_bucket"
-BUCKETED = {"games": "game_id", "player_game_stats": "game_id"}
+BUCKETED = {"games": "game_id", "player_game_stats": "game_id", "held_lines": "game_id"}
 
 
 def first_per_key(batch: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -130,8 +130,13 @@ class TableStore:
         self.append(name, new)
         return new
 
-    def upsert(self, name: str, batch: DataFrame) -> None:
-        """Replace stored rows by key and add new keys; rewrite touched partitions only."""
+    def upsert(self, name: str, batch: DataFrame, replaced: DataFrame | None = None) -> None:
+        """Replace stored rows by key and add new keys; rewrite touched partitions only.
+
+        With ``replaced`` (a frame of some key columns, such as player ids),
+        every stored row matching it in a touched partition is dropped first,
+        so the batch replaces those entities' rows wholesale.
+        """
         keys, part = self.keys(name), self.partition_column(name)
         batch = self._prepared(name, batch)
         touched = batch.select(part).distinct()
@@ -142,6 +147,8 @@ class TableStore:
         else:
             kept = (stored.join(touched, part, "left_semi")
                     .join(batch.select(*keys), keys, "left_anti"))
+            if replaced is not None:
+                kept = kept.join(replaced, replaced.columns, "left_anti")
             merged = kept.unionByName(batch)
         (merged.write.mode("overwrite").partitionBy(part)
          .option("partitionOverwriteMode", "dynamic").parquet(self.path(name)))
