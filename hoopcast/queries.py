@@ -240,6 +240,7 @@ def rolling_minutes(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def ungated_features(spark: SparkSession, feed_dir: str,
                      as_of_date: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Feature rows of every joined line up to the run date, before the history gate."""
     feeds = _feeds(spark, feed_dir)
     games, lines, _ = stored_state(feeds)
     return feat.ungated_features(lines, games, as_of_date)
