@@ -18,6 +18,7 @@ sb AS (
               THEN CAST(try_strptime(substr(GAME_DATE_EST, 1, 10), '%Y-%m-%d') AS DATE)
          END AS game_date
   FROM scoreboard_feed
+  WHERE __SB_FILTER__
 ),
 games AS (
   SELECT game_id, game_date, season, home_team_id, away_team_id, status, fetched_at
@@ -30,6 +31,7 @@ games AS (
 ),
 box AS (
   SELECT *, regexp_replace(minutes, '^\s+|\s+$', '', 'g') AS m_text FROM boxscore_feed
+  WHERE __BOX_FILTER__
 ),
 box_parsed AS (
   SELECT *,
@@ -80,7 +82,7 @@ win AS (
     CAST(lead(points) OVER w AS DOUBLE) AS next_points,
     lead(game_date) OVER w AS next_game_date
   FROM ctx
-  WHERE game_date <= DATE '2026-02-01'
+  WHERE game_date <= DATE '__AS_OF__'
   WINDOW w AS (PARTITION BY player_id ORDER BY game_date, game_id)
 )
 """
@@ -89,8 +91,23 @@ MODEL_INPUT_LIST = ("home_flag, rest_days, rolling_pts_5, rolling_pts_10, pts_st
                     "rolling_min_5, rolling_min_10, min_std_10, last_game_pts, last_game_min")
 
 
-def _with(body: str) -> str:
-    return "WITH " + STORED_TABLES_CTE.strip() + "\n" + body
+def stored_tables(as_of: str = "2026-02-01", visible_before: str | None = None,
+                  requested: tuple[str, str] | None = None) -> str:
+    """The common CTEs for one run date, seeing fetches before ``visible_before``
+    (a UTC date) and, with ``requested``, only games requested in that range."""
+    sb_filter, box_filter = ["TRUE"], ["TRUE"]
+    if visible_before:
+        sb_filter.append(f"fetched_at < TIMESTAMPTZ '{visible_before} 00:00:00+00'")
+        box_filter.append(f"fetched_at < TIMESTAMPTZ '{visible_before} 00:00:00+00'")
+    if requested:
+        sb_filter.append(f"request_date BETWEEN '{requested[0]}' AND '{requested[1]}'")
+    return (STORED_TABLES_CTE.replace("__SB_FILTER__", " AND ".join(sb_filter))
+            .replace("__BOX_FILTER__", " AND ".join(box_filter))
+            .replace("__AS_OF__", as_of).strip())
+
+
+def _with(body: str, **options) -> str:
+    return "WITH " + stored_tables(**options) + "\n" + body
 
 
 TEAMS_SQL = """
@@ -163,6 +180,18 @@ def _all_dates(sql: str) -> str:
     return sql.replace("WHERE game_date <= DATE '2026-02-01'", "WHERE TRUE")
 
 
+SNAPSHOT_COLUMNS = ("game_id, player_id, opponent_team_id, home_flag, rest_days, "
+                    "rolling_pts_5, rolling_pts_10, pts_std_10, rolling_min_5, "
+                    "rolling_min_10, min_std_10, last_game_pts, last_game_min")
+GATE = "rolling_pts_10 IS NOT NULL AND pts_std_10 IS NOT NULL AND rolling_min_10 IS NOT NULL"
+
+
+def point_in_time_sql(as_of: str) -> str:
+    """The gated snapshot of ``as_of`` from fetches made before that date."""
+    return _with(f"SELECT DATE '{as_of}' AS as_of_date, {SNAPSHOT_COLUMNS} FROM win "
+                 f"WHERE {GATE}", as_of=as_of, visible_before=as_of)
+
+
 REST_DAYS_SQL = _all_dates(_with("""
 SELECT game_id, player_id, game_date, prev_game_date, rest_days FROM win
 """))
@@ -340,6 +369,74 @@ SELECT coalesce(s.model_version, n.model_version) AS model_version,
 FROM s FULL OUTER JOIN n ON s.model_version = n.model_version
 """
 
+POINT_IN_TIME_SQL = point_in_time_sql("2025-12-15")
+
+LATEST_FEATURES_SQL = f"""
+WITH snaps AS (
+  ({point_in_time_sql("2025-11-15")})
+  UNION ALL ({point_in_time_sql("2025-12-15")})
+  UNION ALL ({point_in_time_sql("2026-01-15")})
+  UNION ALL ({point_in_time_sql("2026-02-15")})
+)
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY game_id, player_id ORDER BY as_of_date DESC) AS rn
+  FROM snaps) WHERE rn = 1
+"""
+
+RECENT_DAYS_LINES_SQL = _with("""
+SELECT game_id, player_id, team_id, minutes, points FROM lines
+""", visible_before="2026-01-21", requested=("2026-01-13", "2026-01-19"))
+
+UPSERTED_FEATURES_SQL = f"""
+WITH stored AS (
+  ({point_in_time_sql("2026-01-15")})
+  UNION ALL
+  (SELECT DATE '2026-02-01' AS as_of_date, {SNAPSHOT_COLUMNS}
+   FROM ({point_in_time_sql("2026-01-25")}))
+), batch AS (
+  {_with(f"SELECT DATE '2026-02-01' AS as_of_date, {SNAPSHOT_COLUMNS} FROM win "
+         f"WHERE {GATE} AND game_date >= DATE '2026-01-01'")}
+)
+SELECT * FROM batch
+UNION ALL
+SELECT s.* FROM stored s
+WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.as_of_date = s.as_of_date
+                  AND b.game_id = s.game_id AND b.player_id = s.player_id)
+"""
+
+CHRONOLOGICAL_SPLIT_SQL = f"""
+WITH t AS ({TRAINING_ROWS_SQL}),
+c AS (SELECT quantile_cont(CAST(next_game_date - DATE '1970-01-01' AS DOUBLE), 0.8) AS cut
+      FROM t)
+SELECT game_id, player_id, next_game_date,
+       CASE WHEN CAST(next_game_date - DATE '1970-01-01' AS DOUBLE) <= c.cut
+            THEN 'train' ELSE 'validation' END AS split
+FROM t, c
+"""
+
+SCALER_SQL = f"""
+WITH t AS ({TRAINING_ROWS_SQL}),
+c AS (SELECT quantile_cont(CAST(next_game_date - DATE '1970-01-01' AS DOUBLE), 0.8) AS cut
+      FROM t),
+tr AS (SELECT t.* FROM t, c
+       WHERE CAST(next_game_date - DATE '1970-01-01' AS DOUBLE) <= c.cut),
+long AS (
+  UNPIVOT (SELECT CAST(home_flag AS DOUBLE) AS home_flag, CAST(rest_days AS DOUBLE) AS rest_days,
+                  rolling_pts_5, rolling_pts_10, pts_std_10, rolling_min_5, rolling_min_10,
+                  min_std_10, last_game_pts, last_game_min FROM tr)
+  ON COLUMNS(*) INTO NAME feature_name VALUE x
+),
+positions(position, feature_name) AS (
+  VALUES (0, 'home_flag'), (1, 'rest_days'), (2, 'rolling_pts_5'), (3, 'rolling_pts_10'),
+         (4, 'pts_std_10'), (5, 'rolling_min_5'), (6, 'rolling_min_10'), (7, 'min_std_10'),
+         (8, 'last_game_pts'), (9, 'last_game_min')
+)
+SELECT p.position, p.feature_name, avg(x) AS mean,
+       CASE WHEN stddev_pop(x) = 0 THEN 1.0 ELSE stddev_pop(x) END AS scale
+FROM long JOIN positions p USING (feature_name)
+GROUP BY p.position, p.feature_name
+"""
+
 # Report name -> the statement that defines its result.
 EXPECTED = {
     "load_teams": TEAMS_SQL,
@@ -367,6 +464,12 @@ EXPECTED = {
     "stat_corrections": STAT_CORRECTIONS_SQL,
     "game_status_corrections": GAME_STATUS_CORRECTIONS_SQL,
     "validate_model_bundle": VALIDATE_BUNDLE_SQL,
+    "point_in_time_features": POINT_IN_TIME_SQL,
+    "latest_features": LATEST_FEATURES_SQL,
+    "ingest_recent_days": RECENT_DAYS_LINES_SQL,
+    "upsert_features": UPSERTED_FEATURES_SQL,
+    "chronological_split": CHRONOLOGICAL_SPLIT_SQL,
+    "fit_scaler": SCALER_SQL,
 }
 
 
