@@ -476,3 +476,192 @@ EXPECTED = {
 def expected_sql() -> dict[str, str]:
     """Report name -> DuckDB statement of its expected result."""
     return {name: sql.strip() for name, sql in EXPECTED.items()}
+
+
+# ------------------------------------------------------------------ network
+FEATURE_CASE = ("CASE s.feature_name " + " ".join(
+    f"WHEN '{n}' THEN CAST(r.{n} AS DOUBLE)" for n in MODEL_INPUT_LIST.split(", "))
+    + " END")
+
+
+def _relu(x: str) -> str:
+    return f"CASE WHEN {x} IS NULL THEN NULL WHEN {x} > 0 THEN {x} ELSE 0.0 END"
+
+
+def network_sql(rows: str, version: str) -> str:
+    """CTEs ``net_out`` (game_id, player_id, mu_pts, log_var) for rows of CTE ``rows``.
+
+    Each dense layer is a join of the rows with the layer's units and a list
+    inner product. Rows with a NULL input have no output row here (callers
+    left-join, giving NULL outputs).
+    """
+    def layer(name: str, src: str, dst: str) -> str:
+        x = "n.bias + list_inner_product(n.weights, p.h)"
+        return (f"{dst} AS (SELECT p.game_id, p.player_id, list({_relu(x)} ORDER BY n.unit) AS h "
+                f"FROM {src} p JOIN network_params n ON n.model_version = '{version}' "
+                f"AND n.layer = '{name}' GROUP BY p.game_id, p.player_id)")
+
+    def head(name: str) -> str:
+        return (f"(SELECT n.bias + list_inner_product(n.weights, p.h) FROM network_params n "
+                f"WHERE n.model_version = '{version}' AND n.layer = '{name}' AND n.unit = 0)")
+
+    lv = head("logvar_head")
+    return f""",
+net_z AS (
+  SELECT r.game_id, r.player_id,
+         list(({FEATURE_CASE} - s.mean) / s.scale ORDER BY s.position) AS h
+  FROM {rows} r JOIN scaler_params s ON s.model_version = '{version}'
+  GROUP BY r.game_id, r.player_id
+  HAVING NOT bool_or(({FEATURE_CASE}) IS NULL)
+),
+{layer("dense_1", "net_z", "net_h1")},
+{layer("dense_2", "net_h1", "net_h2")},
+{layer("dense_3", "net_h2", "net_h3")},
+net_out AS (
+  SELECT p.game_id, p.player_id, {head("mu_head")} AS mu_pts,
+         CASE WHEN {lv} IS NULL THEN NULL WHEN {lv} < 0 THEN 0.0 WHEN {lv} > 6.44 THEN 6.44
+              ELSE {lv} END AS log_var
+  FROM net_h3 p
+)"""
+
+
+# Hart's normal tail (West 2005) for a column ``z``: P(Z > z).
+HART_P = ["0.0352624965998911e0", "0.700383064443688e0", "6.37396220353165e0",
+          "33.912866078383e0", "112.079291497871e0", "221.213596169931e0",
+          "220.206867912376e0"]
+HART_Q = ["0.0883883476483184e0", "1.75566716318264e0", "16.064177579207e0",
+          "86.7807322029461e0", "296.564248779674e0", "637.333633378831e0",
+          "793.826512519948e0", "440.413735824752e0"]
+
+
+def _horner(coeffs: list[str], x: str) -> str:
+    acc = coeffs[0]
+    for c in coeffs[1:]:
+        acc = f"({acc} * {x} + {c})"
+    return acc
+
+
+def upper_tail_sql(z: str) -> str:
+    a = f"abs({z})"
+    g = f"exp(-{a} * {a} / 2.0)"
+    rational = f"{g} * {_horner(HART_P, a)} / {_horner(HART_Q, a)}"
+    frac = (f"{g} / ({a} + 1.0 / ({a} + 2.0 / ({a} + 3.0 / ({a} + 4.0 / ({a} + 0.65))))) "
+            f"/ 2.506628274631e0")
+    lower = (f"(CASE WHEN {a} < 7.07106781186547e0 THEN {rational} "
+             f"WHEN {a} <= 37.0 THEN {frac} ELSE 0.0 END)")
+    return f"(CASE WHEN {z} IS NULL THEN NULL WHEN {z} > 0 THEN {lower} ELSE 1.0 - {lower} END)"
+
+
+def _probabilities(mu: str, sigma: str) -> str:
+    cols = []
+    for k in (15, 20, 25, 30):
+        cols.append(f"{upper_tail_sql(f'(({k - 0.5}e0 - {mu}) / {sigma})')} AS p{k}")
+    return ", ".join(cols)
+
+
+def scored_sql(rows_sql: str, version: str, clamp: bool = True) -> str:
+    """Predictions of ``version`` for the rows of ``rows_sql`` (keyed by game and player)."""
+    sigma = "sqrt(exp(o.log_var))"
+    if clamp:
+        sigma = f"CASE WHEN o.log_var IS NULL THEN NULL ELSE least(greatest({sigma}, 1.0), 25.0) END"
+    return f"""
+WITH rows_in AS ({rows_sql}){network_sql("rows_in", version)},
+sig AS (
+  SELECT r.*, o.mu_pts, o.log_var, {sigma} AS sigma_pts
+  FROM rows_in r LEFT JOIN net_out o ON r.game_id = o.game_id AND r.player_id = o.player_id
+),
+prob AS (SELECT *, {_probabilities("mu_pts", "sigma_pts")} FROM sig)
+SELECT *, 100.0 * p20 * 6.7 / sigma_pts AS conf20, 100.0 * p25 * 6.7 / sigma_pts AS conf25,
+       100.0 * p30 * 6.7 / sigma_pts AS conf30, '{version}' AS model_version
+FROM prob
+"""
+
+
+PREDICTION_COLUMNS = ("as_of_date, game_id, player_id, mu_pts, sigma_pts, p15, p20, p25, p30, "
+                      "conf20, conf25, conf30, model_version")
+
+PREDICT_DISTRIBUTION_SQL = (
+    f"SELECT game_id, player_id, model_version, mu_pts, log_var, sigma_pts FROM "
+    f"({scored_sql(TRAINING_ROWS_SQL, 'hetero_v1', clamp=False)})")
+
+PREDICTION_RANGES_SQL = " UNION ALL ".join(
+    f"SELECT model_version, min(mu_pts) AS min_mu, max(mu_pts) AS max_mu, "
+    f"min(sigma_pts) AS min_sigma, max(sigma_pts) AS max_sigma "
+    f"FROM ({scored_sql(TRAINING_ROWS_SQL, v, clamp=False)}) GROUP BY model_version"
+    for v in ("hetero_v1", "hetero_v2"))
+
+VALIDATION_ROWS_SQL = f"""
+WITH t AS ({TRAINING_ROWS_SQL}),
+c AS (SELECT quantile_cont(CAST(next_game_date - DATE '1970-01-01' AS DOUBLE), 0.8) AS cut
+      FROM t)
+SELECT t.* FROM t, c WHERE CAST(next_game_date - DATE '1970-01-01' AS DOUBLE) > c.cut
+"""
+
+EVALUATE_BUNDLE_SQL = " UNION ALL ".join(
+    f"SELECT model_version, count(*) AS n_rows, "
+    f"avg(0.5 * (log_var + (next_points - mu_pts) * (next_points - mu_pts) "
+    f"/ (exp(log_var) + 1e-6))) AS mean_nll, avg(abs(next_points - mu_pts)) AS mae, "
+    f"median(sigma_pts) AS median_sigma, avg(sigma_pts) AS mean_sigma "
+    f"FROM ({scored_sql(VALIDATION_ROWS_SQL, v, clamp=False)}) GROUP BY model_version"
+    for v in ("hetero_v1", "hetero_v2"))
+
+SNAPSHOT_PREDICTIONS_SQL = (f"SELECT {PREDICTION_COLUMNS} FROM "
+                            f"({scored_sql(FEATURE_SNAPSHOT_SQL, 'hetero_v1')})")
+
+RISK_LABELS_SQL = f"""
+SELECT game_id, player_id, p20, sigma_pts,
+       CASE WHEN p20 IS NULL OR sigma_pts IS NULL THEN NULL
+            WHEN p20 < 0.5 THEN 'avoid' WHEN sigma_pts <= 6.7 THEN 'lock'
+            ELSE 'warning' END AS risk_label
+FROM ({SNAPSHOT_PREDICTIONS_SQL})
+"""
+
+DAILY_LEADERBOARD_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY round(conf20, 10) DESC NULLS LAST, game_id, player_id) AS INTEGER)
+         AS leaderboard_rank, s.as_of_date, s.game_id, s.player_id, p.full_name AS player_name,
+       s.mu_pts, s.sigma_pts, s.p15, s.p20, s.p25, s.p30, s.conf20, s.conf25, s.conf30,
+       s.model_version
+FROM ({SNAPSHOT_PREDICTIONS_SQL}) s LEFT JOIN player_feed p ON p.id = s.player_id
+"""
+
+EXPECTED.update({
+    "predict_distribution": PREDICT_DISTRIBUTION_SQL,
+    "prediction_ranges": PREDICTION_RANGES_SQL,
+    "evaluate_bundle": EVALUATE_BUNDLE_SQL,
+    "risk_labels": RISK_LABELS_SQL,
+    "daily_leaderboard": DAILY_LEADERBOARD_SQL,
+})
+
+# Results that also carry a write time (``created_ts``), which no statement can
+# state; the tests compare every other column.
+EXPECTED_BESIDES_WRITE_TIME = {
+    "score_snapshot": SNAPSHOT_PREDICTIONS_SQL,
+}
+
+EXPORT_LINES_SQL = f"""
+SELECT leaderboard_rank AS line_no, as_of_date, game_id, player_id, player_name, mu_pts,
+       sigma_pts, p15, p20, p25, p30, conf20, conf25, conf30, model_version
+FROM ({DAILY_LEADERBOARD_SQL})
+"""
+
+_STANDIN_ROWS = _with("""
+SELECT DATE '2026-02-01' AS as_of_date, game_id, player_id, rolling_pts_10 AS mu_pts,
+       least(greatest(pts_std_10, 1.0), 25.0) AS sigma_pts
+FROM win WHERE pts_std_10 IS NOT NULL
+""")
+
+VOLATILITY_LEADERBOARD_SQL = f"""
+WITH s AS (SELECT *, {_probabilities("mu_pts", "sigma_pts")} FROM ({_STANDIN_ROWS})),
+c AS (SELECT *, 100.0 * p20 * 6.7 / sigma_pts AS conf20, 100.0 * p25 * 6.7 / sigma_pts AS conf25,
+             100.0 * p30 * 6.7 / sigma_pts AS conf30 FROM s)
+SELECT CAST(row_number() OVER (ORDER BY round(conf20, 10) DESC NULLS LAST, game_id, player_id) AS INTEGER)
+         AS leaderboard_rank, c.as_of_date, c.game_id, c.player_id, p.full_name AS player_name,
+       c.mu_pts, c.sigma_pts, c.p15, c.p20, c.p25, c.p30, c.conf20, c.conf25, c.conf30,
+       'rolling_standin' AS model_version
+FROM c LEFT JOIN player_feed p ON p.id = c.player_id
+"""
+
+EXPECTED.update({
+    "export_leaderboard_csv": EXPORT_LINES_SQL,
+    "volatility_leaderboard": VOLATILITY_LEADERBOARD_SQL,
+})

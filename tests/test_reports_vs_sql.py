@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from hoopcast import queries as q
-from hoopcast.sql_definitions import EXPECTED
+from hoopcast.sql_definitions import EXPECTED, EXPECTED_BESIDES_WRITE_TIME
 
 from helpers import assert_same_rows
 
@@ -41,6 +41,13 @@ REPORTS = {
     "upsert_features": q.upsert_features,
     "chronological_split": q.chronological_split,
     "fit_scaler": q.fit_scaler,
+    "predict_distribution": q.predict_distribution,
+    "prediction_ranges": q.prediction_ranges,
+    "evaluate_bundle": q.evaluate_bundle,
+    "risk_labels": q.risk_labels,
+    "daily_leaderboard": q.daily_leaderboard,
+    "export_leaderboard_csv": q.export_leaderboard_csv,
+    "volatility_leaderboard": q.volatility_leaderboard,
 }
 
 
@@ -59,3 +66,9 @@ def test_report_matches_sql(spark, sf_small, name):
                                   "build_features", "player_form_daily"])
 def test_report_matches_sql_on_odd_rows(spark, odd_dir, name):
     assert_same_rows(REPORTS[name](spark, odd_dir), odd_dir, EXPECTED[name])
+
+
+def test_score_snapshot_matches_sql_besides_write_time(spark, sf_small):
+    df = q.score_snapshot(spark, sf_small)
+    assert df.filter(df.created_ts.isNull()).count() == 0
+    assert_same_rows(df, sf_small, EXPECTED_BESIDES_WRITE_TIME["score_snapshot"])
