@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hoopcast.functions.dates import parse_game_date
-from hoopcast.functions.gaussian import gaussian_nll, sigma_from_log_var
+from hoopcast.functions.gaussian import (clamp_sigma, gaussian_nll, sigma_from_log_var,
+                                         threshold_probability)
 from hoopcast.functions.minutes import parse_minutes
 from hoopcast.functions.risk import risk_label
 from hoopcast.operators import features as feat
@@ -30,7 +31,7 @@ from hoopcast.operators.network import (Bundle, load_bundle, standardized_column
                                         with_network_outputs)
 from hoopcast.operators.reports import (EXPORT_COLUMNS, leaderboard, leaderboard_order,
                                         with_player_names)
-from hoopcast.operators.scoring import score_features, standin_predictions
+from hoopcast.operators.scoring import THRESHOLDS, score_features, standin_predictions
 from hoopcast.plans import daily, feature_jobs, ingest_jobs, replay, scoring_jobs, training
 from hoopcast import streaming
 from hoopcast.schemas import PREDICTIONS_DAILY
@@ -670,3 +671,30 @@ def replay_daily_predictions(spark: SparkSession, feed_dir: str,
     replay.replay_daily_predictions(spark, feeds, store, _bundle(spark, feeds, "hetero_v1"),
                                     first, last)
     return store.read("predictions_daily")
+
+
+# ------------------------------------------------------------- evaluation
+def threshold_calibration(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Calibration of threshold probabilities on the validation rows.
+
+    For each stored model version and threshold K (15, 20, 25, 30), the
+    validation rows are put in ten equal-width bins of their predicted
+    P(points >= K) (sigma clamped as at scoring time); each bin reports its
+    row count, mean predicted probability and the observed share of rows
+    whose next game reached K. A calibrated model has the two close.
+    """
+    feeds = _feeds(spark, feed_dir)
+    val = _split(spark, feed_dir).filter(F.col("split") == td.SPLIT_VALIDATION)
+    scored = _all_versions_predicted(spark, feeds, val).withColumn(
+        "sigma_pts", clamp_sigma(F.col("sigma_pts")))
+    stacked = None
+    for k in THRESHOLDS:
+        part = scored.select(
+            "model_version", F.lit(k).alias("threshold"),
+            threshold_probability(F.col("mu_pts"), F.col("sigma_pts"), k).alias("p"),
+            (F.col("next_points") >= k).cast("double").alias("hit"))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    binned = stacked.withColumn("bin", F.least(F.floor(F.col("p") * 10), F.lit(9)).cast("int"))
+    return binned.groupBy("model_version", "threshold", "bin").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg("p").alias("mean_predicted"),
+        F.avg("hit").alias("observed_rate"))

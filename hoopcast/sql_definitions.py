@@ -665,3 +665,12 @@ EXPECTED.update({
     "export_leaderboard_csv": EXPORT_LINES_SQL,
     "volatility_leaderboard": VOLATILITY_LEADERBOARD_SQL,
 })
+
+THRESHOLD_CALIBRATION_SQL = " UNION ALL ".join(
+    f"SELECT model_version, {k} AS threshold, "
+    f"CAST(least(floor(p{k} * 10), 9) AS INTEGER) AS bin, count(*) AS n_rows, "
+    f"avg(p{k}) AS mean_predicted, avg(CASE WHEN next_points >= {k} THEN 1.0 ELSE 0.0 END) "
+    f"AS observed_rate FROM ({scored_sql(VALIDATION_ROWS_SQL, v)}) GROUP BY ALL"
+    for v in ("hetero_v1", "hetero_v2") for k in (15, 20, 25, 30))
+
+EXPECTED["threshold_calibration"] = THRESHOLD_CALIBRATION_SQL

@@ -48,6 +48,7 @@ REPORTS = {
     "daily_leaderboard": q.daily_leaderboard,
     "export_leaderboard_csv": q.export_leaderboard_csv,
     "volatility_leaderboard": q.volatility_leaderboard,
+    "threshold_calibration": q.threshold_calibration,
 }
 
 
