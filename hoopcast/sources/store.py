@@ -51,6 +51,10 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.key_buckets = key_buckets
+        # Jobs on stored tables cut lineage with reliable checkpoints; keep them
+        # beside the tables unless the session already names a folder.
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(f"{self.root}/_checkpoints")
 
     # -------------------------------------------------------------- reading
     def path(self, name: str) -> str:

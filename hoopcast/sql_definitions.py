@@ -674,3 +674,34 @@ THRESHOLD_CALIBRATION_SQL = " UNION ALL ".join(
     for v in ("hetero_v1", "hetero_v2") for k in (15, 20, 25, 30))
 
 EXPECTED["threshold_calibration"] = THRESHOLD_CALIBRATION_SQL
+
+INGEST_COUNTS_SQL = _with("""
+, sb_day AS (
+  SELECT CAST(s.fetched_at AS DATE) AS fetch_date,
+         count(DISTINCT CASE WHEN s.game_date IS NOT NULL AND s.fetched_at = g.fetched_at
+                             THEN s.GAME_ID END) AS games_new,
+         count(*) FILTER (WHERE s.game_date IS NULL) AS games_rejected,
+         count(*) AS n
+  FROM sb s LEFT JOIN games g ON g.game_id = s.GAME_ID
+  GROUP BY ALL
+), bx_day AS (
+  SELECT CAST(b.fetched_at AS DATE) AS fetch_date,
+         count(DISTINCT CASE WHEN b.fetched_at = l.fetched_at
+                             THEN (b.gameId, b.personId) END) AS lines_new,
+         count(*) FILTER (WHERE b.gameId NOT IN (SELECT game_id FROM games)
+                          OR b.personId NOT IN (SELECT id FROM player_feed)) AS lines_rejected,
+         count(*) AS n
+  FROM boxscore_feed b LEFT JOIN lines l ON l.game_id = b.gameId AND l.player_id = b.personId
+  GROUP BY ALL
+)
+SELECT coalesce(s.fetch_date, b.fetch_date) AS fetch_date,
+       CAST(coalesce(s.games_new, 0) AS BIGINT) AS games_new,
+       CAST(coalesce(s.n - s.games_new - s.games_rejected, 0) AS BIGINT) AS games_existing,
+       CAST(coalesce(s.games_rejected, 0) AS BIGINT) AS games_rejected,
+       CAST(coalesce(b.lines_new, 0) AS BIGINT) AS lines_new,
+       CAST(coalesce(b.n - b.lines_new - b.lines_rejected, 0) AS BIGINT) AS lines_existing,
+       CAST(coalesce(b.lines_rejected, 0) AS BIGINT) AS lines_rejected
+FROM sb_day s FULL OUTER JOIN bx_day b ON s.fetch_date = b.fetch_date
+""".lstrip())
+
+EXPECTED["ingest_counts"] = INGEST_COUNTS_SQL

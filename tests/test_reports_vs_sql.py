@@ -49,6 +49,7 @@ REPORTS = {
     "export_leaderboard_csv": q.export_leaderboard_csv,
     "volatility_leaderboard": q.volatility_leaderboard,
     "threshold_calibration": q.threshold_calibration,
+    "ingest_counts": q.ingest_counts,
 }
 
 
@@ -61,7 +62,7 @@ def test_report_matches_sql(spark, sf_small, name):
     assert_same_rows(REPORTS[name](spark, sf_small), sf_small, EXPECTED[name])
 
 
-@pytest.mark.parametrize("name", ["load_games", "load_boxscores", "rolling_points",
+@pytest.mark.parametrize("name", ["load_games", "load_boxscores", "rolling_points", "ingest_counts",
                                   "rolling_minutes", "check_keys", "check_references",
                                   "quarantine_bad_payloads", "stat_corrections",
                                   "build_features", "player_form_daily"])
@@ -73,3 +74,15 @@ def test_score_snapshot_matches_sql_besides_write_time(spark, sf_small):
     df = q.score_snapshot(spark, sf_small)
     assert df.filter(df.created_ts.isNull()).count() == 0
     assert_same_rows(df, sf_small, EXPECTED_BESIDES_WRITE_TIME["score_snapshot"])
+
+
+def test_ingest_counts_add_up(spark, sf_small):
+    counts = q.ingest_counts(spark, sf_small)
+    totals = counts.groupBy().sum().first().asDict()
+    games = q.load_games(spark, sf_small).count()
+    feeds = q.Feeds.load(spark, sf_small)
+    assert totals["sum(games_new)"] == games
+    assert (totals["sum(games_new)"] + totals["sum(games_existing)"]
+            + totals["sum(games_rejected)"]) == feeds.scoreboard_feed.count()
+    assert (totals["sum(lines_new)"] + totals["sum(lines_existing)"]
+            + totals["sum(lines_rejected)"]) == feeds.boxscore_feed.count()
