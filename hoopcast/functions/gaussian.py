@@ -39,10 +39,15 @@ def _horner(coeffs: list[float], x: Column) -> Column:
     return acc
 
 
-def normal_upper_tail(z: Column) -> Column:
-    """P(Z > z) for a standard normal Z; NULL in gives NULL out."""
-    a = F.abs(z)
-    gauss = F.exp(-a * a / F.lit(2.0))
+def normal_upper_tail(z: Column, a: Column | None = None,
+                      gauss: Column | None = None) -> Column:
+    """P(Z > z) for a standard normal Z; NULL in gives NULL out.
+
+    ``a`` (|z|) and ``gauss`` (exp(-z^2 / 2)) may be passed as columns that
+    already hold them, so wide tables evaluate them once per row.
+    """
+    a = F.abs(z) if a is None else a
+    gauss = F.exp(-a * a / F.lit(2.0)) if gauss is None else gauss
     rational = gauss * _horner(HART_P, a) / _horner(HART_Q, a)
     fraction = gauss / (a + F.lit(1.0) / (a + F.lit(2.0) / (a + F.lit(3.0) / (
         a + F.lit(4.0) / (a + F.lit(0.65)))))) / F.lit(SQRT_2PI)
@@ -53,6 +58,23 @@ def normal_upper_tail(z: Column) -> Column:
         z > 0, lower).otherwise(F.lit(1.0) - lower)
 
 
+def threshold_z(mu: Column, sigma: Column, k: float) -> Column:
+    """The standardized distance of the half-point-corrected threshold."""
+    floored = F.when(sigma.isNotNull(), F.greatest(sigma, F.lit(1e-6)))
+    return (F.lit(float(k) - 0.5) - mu) / floored
+
+
+def with_threshold_probability(df, mu: str, sigma: str, k: float, name: str):
+    """Add ``name`` = P(points >= k), computing z, |z| and the Gaussian factor
+    once each in their own projections."""
+    z, a, g = f"_{name}_z", f"_{name}_a", f"_{name}_g"
+    df = df.withColumn(z, threshold_z(F.col(mu), F.col(sigma), k))
+    df = df.withColumn(a, F.abs(F.col(z)))
+    df = df.withColumn(g, F.exp(-F.col(a) * F.col(a) / F.lit(2.0)))
+    df = df.withColumn(name, normal_upper_tail(F.col(z), F.col(a), F.col(g)))
+    return df.drop(z, a, g)
+
+
 def threshold_probability(mu: Column, sigma: Column, k: float) -> Column:
     """P(points >= k) with a continuity correction of one half point.
 

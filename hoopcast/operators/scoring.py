@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopcast.functions.gaussian import (clamp_sigma, confidence_score,
-                                         sigma_from_log_var, threshold_probability)
+from hoopcast.functions.gaussian import (clamp_sigma, confidence_score, sigma_from_log_var,
+                                         with_threshold_probability)
 from hoopcast.operators.network import Bundle, check_inputs, with_network_outputs
 from hoopcast.schemas import PREDICTIONS_DAILY
 
@@ -16,8 +16,8 @@ CONFIDENCE_THRESHOLDS = (20, 25, 30)
 
 def with_probabilities(df: DataFrame, mu: str = "mu_pts", sigma: str = "sigma_pts") -> DataFrame:
     """Add pK = P(points >= K) and confK for the standard thresholds."""
-    cols = {f"p{k}": threshold_probability(F.col(mu), F.col(sigma), k) for k in THRESHOLDS}
-    df = df.withColumns(cols)
+    for k in THRESHOLDS:
+        df = with_threshold_probability(df, mu, sigma, k, f"p{k}")
     return df.withColumns({f"conf{k}": confidence_score(F.col(f"p{k}"), F.col(sigma))
                            for k in CONFIDENCE_THRESHOLDS})
 
