@@ -108,3 +108,11 @@ def test_risk_labels(spark):
                                 (0.6, None)], "p double, s double")
     got = [r.l for r in df.select(risk_label(F.col("p"), F.col("s")).alias("l")).collect()]
     assert got == ["avoid", "lock", "lock", "warning", None, None]
+
+
+def test_lookback_dates_and_date_range(spark):
+    from hoopcast.functions import date_range, lookback_dates
+    got = [r.request_date.isoformat() for r in lookback_dates(spark, "2024-01-31").collect()]
+    assert got == [f"2024-01-{d}" for d in range(24, 31)]
+    assert date_range(spark, "2024-02-02", "2024-02-01").count() == 0
+    assert date_range(spark, "2024-02-28", "2024-03-01").count() == 3
