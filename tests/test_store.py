@@ -7,7 +7,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from hoopcast.plans import ingest_jobs
+from hoopcast import queries as q
+from hoopcast.operators.network import load_bundle
+from hoopcast.plans import daily, ingest_jobs
+from hoopcast.plans.scoring_jobs import predictions_for
 from hoopcast.sources.feeds import Feeds
 from hoopcast.sources.store import TableStore
 
@@ -112,3 +115,32 @@ def test_unknown_player_rejects_only_that_row(spark, sf_small):
     bad_games = [r.game_id for r in rejects.select("game_id").distinct().limit(3).collect()]
     stored = store.read("player_game_stats").filter(F.col("game_id").isin(bad_games))
     assert rejects.count() > 0 and stored.count() > 0
+
+
+def test_new_model_version_overwrites_and_restamps(spark, sf_small):
+    table = q.upsert_predictions(spark, sf_small)
+    assert table.count() == table.select("as_of_date", "game_id", "player_id").distinct().count()
+    v1 = table.filter(F.col("model_version") == "hetero_v1")
+    v2 = table.filter(F.col("model_version") == "hetero_v2")
+    assert v2.filter(F.col("player_id") % 2 != 0).count() == 0
+    assert v1.filter(F.col("player_id") % 2 == 0).count() == 0
+    newest_old = v1.agg(F.max("created_ts")).first()[0]
+    oldest_new = v2.agg(F.min("created_ts")).first()[0]
+    assert oldest_new > newest_old
+
+
+def test_daily_refresh_rerun_is_idempotent(spark, sf_small):
+    feeds = Feeds.load(spark, sf_small)
+    store = new_store(spark)
+    bundle = load_bundle(feeds.scaler_params, feeds.network_params, "hetero_v1")
+    run_date = dt.date(2026, 1, 20)
+    daily.prior_state(feeds, store, run_date)
+    daily.daily_refresh(spark, feeds, store, run_date, bundle)
+    first = predictions_for(store, run_date).drop("created_ts").checkpoint()
+    n_lines = store.count("player_game_stats")
+    daily.prior_state(feeds, store, run_date)
+    daily.daily_refresh(spark, feeds, store, run_date, bundle)
+    second = predictions_for(store, run_date).drop("created_ts")
+    assert store.count("player_game_stats") == n_lines
+    assert first.count() == second.count() > 0
+    assert first.exceptAll(second).count() == 0
