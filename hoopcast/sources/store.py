@@ -82,6 +82,28 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return df.select(*schema.fieldNames())
 
+    def read_touched(self, name: str, keys: DataFrame) -> DataFrame:
+        """Stored rows in the hash buckets of ``keys`` only (partition pruning).
+
+        ``keys`` holds the bucketing column; the distinct bucket numbers (at
+        most ``key_buckets`` of them) become a partition filter, so a small
+        batch reads a small part of a large table.
+        """
+        if name not in BUCKETED:
+            return self.read(name)
+        column = BUCKETED[name]
+        buckets = [r[0] for r in keys.select(
+            F.pmod(F.xxhash64(F.col(column)), F.lit(self.key_buckets)).cast("int"))
+            .distinct().collect()]
+        if not buckets:
+            return self.read(name).limit(0)
+        try:
+            df = (self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
+                  .filter(F.col(BUCKET_COLUMN).isin(buckets)))
+        except AnalysisException:
+            return self.read(name)
+        return df.select(*self.schema(name).fieldNames())
+
     def count(self, name: str) -> int:
         return self.read(name).count()
 
