@@ -705,3 +705,30 @@ FROM sb_day s FULL OUTER JOIN bx_day b ON s.fetch_date = b.fetch_date
 """.lstrip())
 
 EXPECTED["ingest_counts"] = INGEST_COUNTS_SQL
+
+STANDARDIZED_INPUTS_SQL = f"""
+WITH r AS ({TRAINING_ROWS_SQL})
+SELECT r.game_id, r.player_id, 'hetero_v2' AS model_version,
+       list(({FEATURE_CASE} - s.mean) / s.scale ORDER BY s.position) AS z
+FROM r JOIN scaler_params s ON s.model_version = 'hetero_v2'
+GROUP BY r.game_id, r.player_id
+"""
+
+CASCADE_TABLE_SIZES_SQL = f"""
+SELECT 'teams' AS table_name, CAST(count(*) AS BIGINT) AS n_rows FROM team_feed
+UNION ALL SELECT 'players', CAST(count(*) AS BIGINT) FROM player_feed
+UNION ALL SELECT 'games', CAST(count(*) AS BIGINT) FROM ({STORED_GAMES_SQL})
+UNION ALL SELECT 'player_game_stats', CAST(0 AS BIGINT)
+UNION ALL SELECT 'player_features_daily', CAST(0 AS BIGINT)
+UNION ALL SELECT 'predictions_daily', CAST(0 AS BIGINT)
+"""
+
+EXPECTED.update({
+    # Streams and the incremental refresh end equal to the whole-feed batch results.
+    "stream_scoreboard_ingest": STORED_GAMES_SQL,
+    "stream_boxscore_ingest": STORED_LINES_SQL,
+    "stream_feature_refresh": FEATURE_SNAPSHOT_SQL,
+    "incremental_feature_refresh": FEATURE_SNAPSHOT_SQL,
+    "standardize_features": STANDARDIZED_INPUTS_SQL,
+    "refresh_players_cascade": CASCADE_TABLE_SIZES_SQL,
+})
