@@ -11,16 +11,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopcast.llm import line_dedup, mixing, packing, simhash, wavelet
+from hoopcast.llm import (graph_search, line_dedup, mixing, packing, pseudonyms, quality, simhash,
+                          toxicity, wavelet)
 from hoopcast.llm.work_tables import WorkTables
 
 ARRIVALS = 4
+PSEUDONYM_KEY = "spark.hoopcast.pseudonymKey"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def private_values_replaced(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with pseudonyms for personal numbers, dates and addresses.
+
+    The key comes from the session's ``spark.hoopcast.pseudonymKey``; without
+    one, the pseudonyms are repeatable but protect nothing.
+    """
+    key = spark.conf.get(PSEUDONYM_KEY, "no key set")
+    return pseudonyms.pseudonymize(_table(spark, folder, "documents"), key)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of each document and whether it is worth keeping."""
+    found = quality.judge_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                        "n_repeat_words", "base_failed", "kept", "score")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every vector whose id is divisible by 20."""
+    vectors = _table(spark, folder, "embeddings")
+    return graph_search.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document; a fifth of the labels is held out from training."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit_toxicity(docs, _table(spark, folder, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document packed for training, with its ids' checksum."""
     pieces = packing.pack_documents(_table(spark, folder, "documents"))
