@@ -27,12 +27,6 @@ def as_date(value: str | dt.date) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 
-def utc_day_start(day: str | dt.date) -> Column:
-    """Midnight UTC at the start of ``day``, as a timestamp literal."""
-    d = as_date(day)
-    return F.lit(dt.datetime(d.year, d.month, d.day)).cast("timestamp")
-
-
 def date_range(spark: SparkSession, start: str | dt.date, end: str | dt.date,
                name: str = "request_date") -> DataFrame:
     """Every date from ``start`` to ``end`` inclusive; no rows when start > end."""

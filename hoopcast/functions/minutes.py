@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional point, and
 # digits on at least one side of the point.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
 
 def _is_number(c: Column) -> Column:

@@ -11,32 +11,27 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hoopcast.session import checkpoint_root
 
 
 def rank_rows(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
-    """``df`` with ``name`` = 1..n following ``order``, which must be total."""
+    """``df`` with the long ``name`` = 1..n following ``order``, which must be total."""
     spark = df.sparkSession
     checkpoint_root(spark)
     ordered = df.orderBy(*order).checkpoint(eager=True)
-    counts = (ordered.groupBy(F.spark_partition_id().alias("pid")).count().collect())
-    sizes = {r["pid"]: r["count"] for r in counts}
-    offsets, running = {}, 0
-    for pid in sorted(sizes):
-        offsets[pid] = running
-        running += sizes[pid]
-    shared = spark.sparkContext.broadcast(offsets)
-    schema = T.StructType(ordered.schema.fields + [T.StructField(name, T.IntegerType(), False)])
-
-    def number(batches):
-        from pyspark import TaskContext
-        start = shared.value.get(TaskContext.get().partitionId(), 0)
-        seen = 0
-        for pdf in batches:
-            pdf[name] = range(start + seen + 1, start + seen + 1 + len(pdf))
-            seen += len(pdf)
-            yield pdf
-
-    return ordered.mapInPandas(number, schema)
+    # The id holds the partition's number above its 33 low bits and the row's
+    # place in the partition in them.
+    place = F.monotonically_increasing_id()
+    numbered = ordered.select("*", F.shiftright(place, 33).cast("int").alias("_part"),
+                              place.bitwiseAND(2 ** 33 - 1).alias("_place"))
+    sizes = numbered.groupBy("_part").count().orderBy("_part").collect()
+    starts, before = [], 0
+    for part, size in sizes:
+        starts.append((part, before))
+        before += size
+    offsets = spark.createDataFrame(starts, "_part int, _before long")
+    # One row per partition of the sort.
+    return (numbered.join(F.broadcast(offsets), "_part")
+            .withColumn(name, F.col("_before") + F.col("_place") + 1)
+            .drop("_part", "_place", "_before"))

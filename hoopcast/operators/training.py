@@ -246,13 +246,18 @@ def parameters_frame(spark: SparkSession, theta: np.ndarray, version: str) -> Da
 
 def early_stopping(losses: list[float], min_delta: float = 1e-4,
                    patience: int = 6) -> tuple[int, bool]:
-    """(best epoch, whether to stop) after the given validation losses."""
-    best, best_epoch, misses = float("inf"), 0, 0
+    """(last improved epoch, whether to stop) after the given validation losses.
+
+    An epoch improves if its loss is more than ``min_delta`` below the lowest
+    loss of all earlier epochs, improved or not.
+    """
+    lowest, best_epoch, misses = float("inf"), 0, 0
     for epoch, loss in enumerate(losses, start=1):
-        if loss < best - min_delta:
-            best, best_epoch, misses = loss, epoch, 0
+        if loss < lowest - min_delta:
+            best_epoch, misses = epoch, 0
         else:
             misses += 1
+        lowest = min(lowest, loss)
     return best_epoch, misses >= patience
 
 

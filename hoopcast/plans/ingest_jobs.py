@@ -20,6 +20,7 @@ from hoopcast.sources.feeds import Feeds
 from hoopcast.sources.store import TableStore
 
 DAILY_WINDOW_DAYS = 7
+LAST_STEP = "lines"
 
 
 def load_rosters(feeds: Feeds, store: TableStore, cascade: bool = False) -> None:
@@ -72,41 +73,45 @@ def record_progress(store: TableStore, job: str, step: str,
                     start: dt.date | None, end: dt.date | None) -> None:
     spark = store.spark
     row = spark.createDataFrame(
-        [(job, step, start, end, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
+        [(job, step, start, end, dt.datetime.now(dt.timezone.utc))],
         store.schema("ingest_progress"))
     store.append("ingest_progress", row)
 
 
-def finished_steps(store: TableStore, job: str, start, end) -> set[str]:
-    done = store.read("ingest_progress").filter(
-        (F.col("job") == job) & F.col("range_start").eqNullSafe(F.lit(start))
-        & F.col("range_end").eqNullSafe(F.lit(end))).select("step").distinct().collect()
-    return {r.step for r in done}
+def unfinished_run(store: TableStore, job: str, start: dt.date | None,
+                   end: dt.date | None) -> set[str]:
+    """Steps that a stopped run of the job and range got done; none after a whole run."""
+    steps = store.read("ingest_progress").filter(
+        (F.col("job") == job) & F.col("range_start").eqNullSafe(F.lit(start).cast("date"))
+        & F.col("range_end").eqNullSafe(F.lit(end).cast("date")))
+    done = steps.groupBy("step").count().collect()
+    runs = {r.step: r["count"] for r in done}
+    return {step for step, count in runs.items() if count > runs.get(LAST_STEP, 0)}
 
 
-def ingest_request_dates(feeds: Feeds, store: TableStore, start: dt.date, end: dt.date,
+def ingest_request_dates(feeds: Feeds, store: TableStore, start: dt.date | None, end: dt.date,
                          visible_before: dt.datetime | None, job: str) -> None:
     """Load games requested for dates in [start, end] and then their box scores.
 
-    Only fetches made before ``visible_before`` are seen (all when None).
-    Steps already recorded as finished for the same job and range are
-    skipped, so a stopped run resumes where it stopped.
+    ``start`` None means from the first date on. Only fetches made before
+    ``visible_before`` are seen (all when None). A run that was stopped between
+    the steps resumes with its second step; after a whole run, the next one
+    does both again and adds what was fetched since.
     """
     if visible_before is not None:
         feeds = feeds.fetched_before(visible_before)
-    done = finished_steps(store, job, start, end)
-    requested = feeds.scoreboard_feed.filter(
-        F.col("request_date").between(start.isoformat(), end.isoformat()))
-    if "games" not in done:
+    requested = feeds.scoreboard_feed.filter(F.col("request_date") <= end.isoformat())
+    if start is not None:
+        requested = requested.filter(F.col("request_date") >= start.isoformat())
+    if "games" not in unfinished_run(store, job, start, end):
         load_scoreboard(store, requested)
         record_progress(store, job, "games", start, end)
-    if "lines" not in done:
-        window_games = ingest.valid_scoreboard_rows(requested).select("game_id").distinct()
-        stored_window_games = store.read("games").join(window_games, "game_id", "left_semi")
-        boxscore = feeds.boxscore_feed.join(
-            stored_window_games.select(F.col("game_id").alias("gameId")), "gameId", "left_semi")
-        load_lines(store, boxscore, ingest.players_from_feed(feeds.player_feed))
-        record_progress(store, job, "lines", start, end)
+    window_games = ingest.valid_scoreboard_rows(requested).select("game_id").distinct()
+    stored_window_games = store.read("games").join(window_games, "game_id", "left_semi")
+    boxscore = feeds.boxscore_feed.join(
+        stored_window_games.select(F.col("game_id").alias("gameId")), "gameId", "left_semi")
+    load_lines(store, boxscore, ingest.players_from_feed(feeds.player_feed))
+    record_progress(store, job, LAST_STEP, start, end)
 
 
 def ingest_recent_days(feeds: Feeds, store: TableStore, run_date: str | dt.date,

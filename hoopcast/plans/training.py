@@ -81,14 +81,12 @@ def train_model(spark: SparkSession, training_rows: DataFrame, store: TableStore
     for epoch in range(1, max_epochs + 1):
         state, train_nll, _ = tr.train_epoch(spark, train_z, state, epoch, seed)
         val_nll = tr.evaluate(spark, val_z, state["theta"])["nll"]
-        best_before = min(losses) if losses else float("inf")
-        improved = val_nll < best_before - min_delta
         losses.append(val_nll)
-        if improved:
-            best_theta = state["theta"].copy()
         best_epoch, stop = tr.early_stopping(losses, min_delta, patience)
+        if best_epoch == epoch:
+            best_theta = state["theta"].copy()
         history.append({"epoch": epoch, "train_nll": train_nll, "val_nll": val_nll,
-                        "improved": bool(improved), "best_epoch": best_epoch})
+                        "improved": best_epoch == epoch, "best_epoch": best_epoch})
         if stop:
             break
 

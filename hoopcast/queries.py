@@ -348,7 +348,7 @@ def predict_distribution(spark: SparkSession, feed_dir: str,
 
 
 def _versions(feeds: Feeds) -> list[str]:
-    rows = feeds.scaler_params.select("model_version").distinct().limit(1000).collect()
+    rows = feeds.scaler_params.select("model_version").distinct().collect()
     return sorted(r.model_version for r in rows if r.model_version is not None)
 
 

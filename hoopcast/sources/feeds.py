@@ -56,11 +56,16 @@ class Feeds:
         return cls(**{name: read_feed(spark, feed_dir, name, fmt) for name in FEEDS})
 
     def fetched_before(self, cutoff: dt.datetime | dt.date | str) -> "Feeds":
-        """Only the fetches made strictly before ``cutoff`` (a date means 00:00 UTC)."""
+        """Only the fetches made strictly before ``cutoff`` (a date means 00:00 UTC).
+
+        A time without a zone is in UTC, wherever this machine stands.
+        """
         if isinstance(cutoff, str):
             cutoff = dt.date.fromisoformat(cutoff)
         if not isinstance(cutoff, dt.datetime):
             cutoff = dt.datetime(cutoff.year, cutoff.month, cutoff.day)
+        if cutoff.tzinfo is None:
+            cutoff = cutoff.replace(tzinfo=dt.timezone.utc)
         limit = F.lit(cutoff).cast("timestamp")
         return replace(self,
                        scoreboard_feed=self.scoreboard_feed.filter(F.col("fetched_at") < limit),

@@ -25,7 +25,7 @@ from hoopcast.schemas import TABLES
 # Keyed tables without a natural partition column are spread over this many
 # hash buckets of their first key column, so an upsert rewrites only the
 # buckets it touches. Raise it with the data size (a few hundred MB per
-# bucket is a good target).
+# bucket is a good target) before a store is first written.
 DEFAULT_KEY_BUCKETS = 64
 BUCKET_COLUMN = "key_bucket"
 BUCKETED = {"games": "game_id", "player_game_stats": "game_id", "held_lines": "game_id"}
@@ -47,15 +47,36 @@ class TableStore:
     """A folder of stored tables, read and written with declared schemas."""
 
     def __init__(self, spark: SparkSession, root: str,
-                 key_buckets: int = DEFAULT_KEY_BUCKETS) -> None:
+                 key_buckets: int | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self.key_buckets = key_buckets
+        self._wanted_buckets = key_buckets
+        self._stored_buckets: int | None = None
         # Jobs on stored tables cut lineage with reliable checkpoints; keep them
         # beside the tables unless the session already names a folder.
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(f"{self.root}/_checkpoints")
 
+    @property
+    def key_buckets(self) -> int:
+        """The bucket count that the folder's tables were first written with.
+
+        It is stored beside them, because a row found by another count would be
+        looked for in the wrong bucket. A store opened with a different count
+        is refused; without one, the stored count holds.
+        """
+        if self._stored_buckets is None:
+            path, schema = f"{self.root}/table_layout", "key_buckets int"
+            try:
+                stored = self.spark.read.schema(schema).parquet(path).first().key_buckets
+            except AnalysisException:
+                stored = self._wanted_buckets or DEFAULT_KEY_BUCKETS
+                self.spark.createDataFrame([(stored,)], schema).write.parquet(path)
+            if self._wanted_buckets not in (None, stored):
+                raise ValueError(f"{self.root} has {stored} key buckets, not {self._wanted_buckets}")
+            self._stored_buckets = stored
+        return self._stored_buckets
+
     # -------------------------------------------------------------- reading
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -156,15 +177,18 @@ class TableStore:
         self.append(name, new)
         return new
 
-    def upsert(self, name: str, batch: DataFrame, replaced: DataFrame | None = None) -> None:
-        """Replace stored rows by key and add new keys; rewrite touched partitions only.
+    def upsert(self, name: str, batch: DataFrame, replaced: DataFrame | None = None) -> int:
+        """Replace stored rows by key and add new keys; the number of rows written.
+
+        Only the partitions that the batch touches are rewritten.
 
         With ``replaced`` (a frame of some key columns, such as player ids),
         every stored row matching it in a touched partition is dropped first,
         so the batch replaces those entities' rows wholesale.
         """
         keys, part = self.keys(name), self.partition_column(name)
-        batch = self._prepared(name, batch)
+        batch = self._prepared(name, batch).persist()
+        rows = batch.count()
         touched = batch.select(part).distinct()
         stored = self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name)) \
             if self._exists(name) else None
@@ -178,6 +202,8 @@ class TableStore:
             merged = kept.unionByName(batch)
         (merged.write.mode("overwrite").partitionBy(part)
          .option("partitionOverwriteMode", "dynamic").parquet(self.path(name)))
+        batch.unpersist()
+        return rows
 
     def _exists(self, name: str) -> bool:
         try:

@@ -617,7 +617,7 @@ FROM ({SNAPSHOT_PREDICTIONS_SQL})
 """
 
 DAILY_LEADERBOARD_SQL = f"""
-SELECT CAST(row_number() OVER (ORDER BY round(conf20, 10) DESC NULLS LAST, game_id, player_id) AS INTEGER)
+SELECT CAST(row_number() OVER (ORDER BY conf20 DESC NULLS LAST, game_id, player_id) AS INTEGER)
          AS leaderboard_rank, s.as_of_date, s.game_id, s.player_id, p.full_name AS player_name,
        s.mu_pts, s.sigma_pts, s.p15, s.p20, s.p25, s.p30, s.conf20, s.conf25, s.conf30,
        s.model_version
@@ -654,7 +654,7 @@ VOLATILITY_LEADERBOARD_SQL = f"""
 WITH s AS (SELECT *, {_probabilities("mu_pts", "sigma_pts")} FROM ({_STANDIN_ROWS})),
 c AS (SELECT *, 100.0 * p20 * 6.7 / sigma_pts AS conf20, 100.0 * p25 * 6.7 / sigma_pts AS conf25,
              100.0 * p30 * 6.7 / sigma_pts AS conf30 FROM s)
-SELECT CAST(row_number() OVER (ORDER BY round(conf20, 10) DESC NULLS LAST, game_id, player_id) AS INTEGER)
+SELECT CAST(row_number() OVER (ORDER BY conf20 DESC NULLS LAST, game_id, player_id) AS INTEGER)
          AS leaderboard_rank, c.as_of_date, c.game_id, c.player_id, p.full_name AS player_name,
        c.mu_pts, c.sigma_pts, c.p15, c.p20, c.p25, c.p30, c.conf20, c.conf25, c.conf30,
        'rolling_standin' AS model_version

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from hoopcast.operators import features as feat
+from hoopcast.sources.feeds import Feeds
 
 # One player, twelve games in November 2025: (day, points, minutes), worked by hand.
 TWELVE = [(1, 10, 20.0), (3, 20, 30.0), (4, 30, 34.0), (7, 0, None), (9, 25, 32.0),
@@ -124,3 +126,17 @@ def test_latest_per_key_takes_newest_snapshot(spark):
                                "as_of_date date, game_id string, player_id long, v double")
     got = {r.game_id: (r.as_of_date, r.v) for r in feat.latest_per_key(df).collect()}
     assert got == {"g": (dt.date(2025, 2, 1), 2.0), "h": (dt.date(2025, 1, 1), 3.0)}
+
+
+@pytest.mark.parametrize("zone", ["America/Los_Angeles", "Asia/Tokyo"])
+def test_fetch_cutoff_is_utc_in_any_machine_zone(spark, sf_small, monkeypatch, zone):
+    feeds = Feeds.load(spark, sf_small)
+    count = lambda: feeds.fetched_before("2026-01-15").scoreboard_feed.count()
+    here = count()
+    monkeypatch.setenv("TZ", zone)
+    time.tzset()
+    try:
+        assert count() == here
+    finally:
+        monkeypatch.undo()
+        time.tzset()

@@ -116,3 +116,8 @@ def test_lookback_dates_and_date_range(spark):
     assert got == [f"2024-01-{d}" for d in range(24, 31)]
     assert date_range(spark, "2024-02-02", "2024-02-01").count() == 0
     assert date_range(spark, "2024-02-28", "2024-03-01").count() == 3
+
+
+def test_minutes_with_an_inner_newline_are_not_numbers(spark):
+    df = spark.createDataFrame([("12\n:30",), ("12:30\n",)], "m string")
+    assert [r.v for r in df.select(parse_minutes("m").alias("v")).collect()] == [None, 12.5]

@@ -74,6 +74,8 @@ def test_early_stopping_rule():
     losses = [3.0, 2.5] + [2.49995] * 6
     assert tr.early_stopping(losses) == (2, True)
     assert tr.early_stopping(losses[:7]) == (2, False)
+    # A slow plateau: each loss is compared with the lowest one, improved or not.
+    assert tr.early_stopping([2.0, 1.99992, 1.99988]) == (1, False)
 
 
 def random_bundle(seed=0) -> Bundle:

@@ -63,7 +63,21 @@ def test_every_statement_has_a_report():
     assert set(EXPECTED) == set(REPORTS)
 
 
-@pytest.mark.parametrize("name", sorted(REPORTS))
+# Scores of two engines differ in the last bit, so near-equal ones may swap places.
+RANKS = {"daily_leaderboard": "leaderboard_rank", "volatility_leaderboard": "leaderboard_rank"}
+
+
+@pytest.mark.parametrize("name", sorted(RANKS))
+def test_ranked_report_matches_sql_and_its_own_order(spark, sf_small, name):
+    report, rank = REPORTS[name](spark, sf_small).persist(), RANKS[name]
+    assert_same_rows(report, sf_small, f"SELECT * EXCLUDE ({rank}) FROM ({EXPECTED[name]})")
+    rows = report.orderBy(rank).collect()
+    assert [r[rank] for r in rows] == list(range(1, len(rows) + 1))
+    order = [(r.conf20 is None, -(r.conf20 or 0), r.game_id, r.player_id) for r in rows]
+    assert order == sorted(order)
+
+
+@pytest.mark.parametrize("name", sorted(set(REPORTS) - set(RANKS)))
 def test_report_matches_sql(spark, sf_small, name):
     assert_same_rows(REPORTS[name](spark, sf_small), sf_small, EXPECTED[name])
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from hoopcast import queries as q
@@ -144,3 +145,50 @@ def test_daily_refresh_rerun_is_idempotent(spark, sf_small):
     assert store.count("player_game_stats") == n_lines
     assert first.count() == second.count() > 0
     assert first.exceptAll(second).count() == 0
+
+
+def test_repeated_backfill_adds_late_fetches(spark, sf_small):
+    """Repeats really insert: later fetches, and lines emptied by a cascade, come back."""
+    feeds, store = Feeds.load(spark, sf_small), new_store(spark)
+    span = ("2025-10-01", "2026-01-31")
+    ingest_jobs.backfill(feeds.fetched_before("2025-12-15"), store, *span)
+    early = store.count("player_game_stats")
+    ingest_jobs.backfill(feeds, store, *span)
+    whole = new_store(spark)
+    ingest_jobs.backfill(feeds, whole, *span)
+    keys = ["game_id", "player_id"]
+    lines = whole.read("player_game_stats").select(*keys)
+    assert early < lines.count() == store.count("player_game_stats")
+    assert lines.exceptAll(store.read("player_game_stats").select(*keys)).count() == 0
+    ingest_jobs.load_rosters(feeds, store, cascade=True)
+    ingest_jobs.backfill(feeds, store, *span)
+    assert store.count("player_game_stats") == lines.count()
+
+
+def test_stopped_run_resumes_with_its_second_step(spark, sf_small, monkeypatch):
+    feeds, store = Feeds.load(spark, sf_small), new_store(spark)
+    span = ("2025-12-01", "2025-12-10")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest_jobs, "load_lines", stop)
+        with pytest.raises(RuntimeError):
+            ingest_jobs.backfill(feeds, store, *span)
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest_jobs, "load_scoreboard", stop)
+        ingest_jobs.backfill(feeds, store, *span)
+        assert store.count("player_game_stats") > 0
+        with pytest.raises(RuntimeError):
+            ingest_jobs.backfill(feeds, store, *span)
+
+
+def test_bucket_count_is_part_of_the_store(spark, sf_small):
+    store = new_store(spark)
+    games = q.load_games(spark, sf_small).withColumn("fetched_at", F.current_timestamp())
+    assert store.upsert("games", games) == games.count()
+    with pytest.raises(ValueError):
+        TableStore(spark, store.root, key_buckets=store.key_buckets + 1).upsert("games", games)
+    TableStore(spark, store.root).upsert("games", games)
+    assert store.count("games") == games.count()
