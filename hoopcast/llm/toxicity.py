@@ -165,7 +165,7 @@ class SentenceReader:
                     met = [self.near[w] for w in set(sentence.split()) if w in self.near]
                     if met:
                         rows.append(np.max(met, axis=0))
-            out.append(np.array(rows, np.float32).reshape(-1, len(self.landmarks.words)))
+            out.append(np.array(rows, np.float32).reshape(len(rows), len(self.landmarks.words)))
         return out
 
 
