@@ -108,10 +108,14 @@ def history_gate(features: DataFrame) -> DataFrame:
     return features.filter(cond)
 
 
-def snapshot_columns(features: DataFrame) -> DataFrame:
+def snapshot_fields() -> list[Column]:
     """The 14 stored columns of a feature snapshot, in table order."""
-    return features.select(*[F.col(f.name).cast(f.dataType)
-                             for f in PLAYER_FEATURES_DAILY.fields])
+    return [F.col(f.name).cast(f.dataType).alias(f.name) for f in PLAYER_FEATURES_DAILY.fields]
+
+
+def snapshot_columns(features: DataFrame) -> DataFrame:
+    """Feature rows with the stored columns only."""
+    return features.select(*snapshot_fields())
 
 
 def feature_snapshot(lines: DataFrame, games: DataFrame,

@@ -110,21 +110,22 @@ def tag_boxscore_rows(boxscore_feed: DataFrame, games: DataFrame,
                       players: DataFrame) -> DataFrame:
     """Every raw box-score row with ``reason``: NULL if storable, else why not.
 
-    The reference checks run on the distinct keys (a small aggregate) and are
-    joined back to the raw rows on the full key, which spreads a hot game
-    over its players; AQE splits any key that is still skewed.
+    Stored games and players are small beside the fetches, so Spark broadcasts
+    them where their size allows and the raw rows stay where they are.
     """
-    keys = boxscore_feed.select(F.col("gameId").alias("game_id"),
-                                F.col("personId").alias("player_id")).distinct()
-    checked = (keys
+    return _with_reason(boxscore_rows(boxscore_feed), games, players)
+
+
+def _with_reason(rows: DataFrame, games: DataFrame, players: DataFrame) -> DataFrame:
+    """``rows`` with the reference that their (game, player) breaks, if any."""
+    checked = (rows
                .join(games.select("game_id", F.lit(True).alias("_game_ok")), "game_id", "left")
                .join(players.select("player_id", F.lit(True).alias("_player_ok")),
-                     "player_id", "left")
-               .select("game_id", "player_id",
-                       F.when(F.col("_game_ok").isNull(), F.lit(REJECT_UNKNOWN_GAME))
-                       .when(F.col("_player_ok").isNull(), F.lit(REJECT_UNKNOWN_PLAYER))
-                       .alias("reason")))
-    return boxscore_rows(boxscore_feed).join(checked, ["game_id", "player_id"], "left")
+                     "player_id", "left"))
+    return checked.withColumn(
+        "reason", F.when(F.col("_game_ok").isNull(), F.lit(REJECT_UNKNOWN_GAME))
+        .when(F.col("_player_ok").isNull(), F.lit(REJECT_UNKNOWN_PLAYER))
+    ).drop("_game_ok", "_player_ok")
 
 
 def key_reference_failures(boxscore_feed: DataFrame, games: DataFrame,
@@ -133,72 +134,39 @@ def key_reference_failures(boxscore_feed: DataFrame, games: DataFrame,
     per_key = (boxscore_feed.groupBy(F.col("gameId").alias("game_id"),
                                      F.col("personId").alias("player_id"))
                .agg(F.count(F.lit(1)).alias("n_rows")))
-    checked = (per_key
-               .join(games.select("game_id", F.lit(True).alias("_game_ok")), "game_id", "left")
-               .join(players.select("player_id", F.lit(True).alias("_player_ok")),
-                     "player_id", "left"))
-    return checked.select(
-        "game_id", "player_id",
-        F.when(F.col("_game_ok").isNull(), F.lit(REJECT_UNKNOWN_GAME))
-        .when(F.col("_player_ok").isNull(), F.lit(REJECT_UNKNOWN_PLAYER)).alias("reason"),
-        "n_rows").filter(F.col("reason").isNotNull())
-
-
-def quarantine_rows(scoreboard_feed: DataFrame, boxscore_feed: DataFrame,
-                    games: DataFrame, lines: DataFrame, players: DataFrame) -> DataFrame:
-    """Every rejected raw row and every stored game without lines, with a reason."""
-    bad_dates = scoreboard_rows(scoreboard_feed).filter(F.col("game_date").isNull()).select(
-        F.lit("scoreboard").alias("source"), "game_id",
-        F.lit(None).cast("long").alias("player_id"), "fetched_at",
-        F.lit(REJECT_BAD_DATE).alias("reason"))
-    bad_lines = tag_boxscore_rows(boxscore_feed, games, players).filter(
-        F.col("reason").isNotNull()).select(
-        F.lit("boxscore").alias("source"), "game_id", "player_id", "fetched_at", "reason")
-    empty_games = games.join(lines.select("game_id"), "game_id", "left_anti").select(
-        F.lit("scoreboard").alias("source"), "game_id",
-        F.lit(None).cast("long").alias("player_id"), "fetched_at",
-        F.lit(REJECT_EMPTY_BOXSCORE).alias("reason"))
-    return bad_dates.unionByName(bad_lines).unionByName(empty_games)
-
-
-def ingest_counts(scoreboard_feed: DataFrame, boxscore_feed: DataFrame,
-                  games: DataFrame, players: DataFrame) -> DataFrame:
+    return _with_reason(per_key, games, players).select(
+        "game_id", "player_id", "reason", "n_rows").filter(F.col("reason").isNotNull())
+
+
+def ingest_counts(scoreboard_feed: DataFrame, boxscore_feed: DataFrame, games: DataFrame,
+                  lines: DataFrame, players: DataFrame) -> DataFrame:
     """Per UTC fetch day: new, already stored and rejected rows of both feeds.
 
-    A row is "new" when it is the row the load keeps. Exact copies share the
-    key and fetch time of the kept row, so one of them counts as new (a
-    distinct count of kept keys) and the rest as existing.
+    A row is "new" when it is the row that the stored ``games`` or ``lines``
+    hold. Exact copies share the key and fetch time of the kept row, so one of
+    them counts as new and the rest as existing. Raw rows are counted per key
+    and day first; a kept row is its key's earliest on its day.
     """
-    sb = (scoreboard_rows(scoreboard_feed)
-          .join(games.select("game_id", F.col("fetched_at").alias("_kept_at")),
-                "game_id", "left")
-          .withColumn("fetch_date", F.to_date("fetched_at"))
-          .withColumn("_is_kept", F.col("game_date").isNotNull()
-                      & F.coalesce(F.col("_kept_at") == F.col("fetched_at"), F.lit(False))))
-    sb_day = sb.groupBy("fetch_date").agg(
-        F.count_distinct(F.when(F.col("_is_kept"), F.col("game_id"))).alias("games_new"),
-        F.count_if(F.col("game_date").isNull()).alias("games_rejected"),
-        F.count(F.lit(1)).alias("_rows"))
-    sb_day = sb_day.select(
-        "fetch_date", "games_new", "games_rejected",
-        (F.col("_rows") - F.col("games_new") - F.col("games_rejected")).alias("games_existing"))
-
-    kept = stored_lines(boxscore_feed, games, players).select(
-        "game_id", "player_id", F.col("fetched_at").alias("_kept_at"))
-    bx = (tag_boxscore_rows(boxscore_feed, games, players)
-          .join(kept, ["game_id", "player_id"], "left")
-          .withColumn("fetch_date", F.to_date("fetched_at"))
-          .withColumn("_is_kept",
-                      F.coalesce(F.col("_kept_at") == F.col("fetched_at"), F.lit(False))))
-    bx_day = bx.groupBy("fetch_date").agg(
-        F.count_distinct(F.when(F.col("_is_kept"), F.struct("game_id", "player_id")))
-        .alias("lines_new"),
-        F.count_if(F.col("reason").isNotNull()).alias("lines_rejected"),
-        F.count(F.lit(1)).alias("_rows"))
-    bx_day = bx_day.select(
-        "fetch_date", "lines_new", "lines_rejected",
-        (F.col("_rows") - F.col("lines_new") - F.col("lines_rejected")).alias("lines_existing"))
-
+    def per_day(rows: DataFrame, stored: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+        kept = stored.select(*keys, F.col("fetched_at").alias("_kept_at"))
+        return (rows.join(kept, keys, "left").groupBy("fetch_date").agg(
+            F.count_if(F.col("_kept_at") == F.col("_first")).alias(f"{prefix}_new"),
+            F.sum("_rejected").alias(f"{prefix}_rejected"), F.sum("_rows").alias("_rows"))
+            .select("fetch_date", f"{prefix}_new", f"{prefix}_rejected",
+                    (F.col("_rows") - F.col(f"{prefix}_new") - F.col(f"{prefix}_rejected"))
+                    .alias(f"{prefix}_existing")))
+
+    day = F.to_date("fetched_at").alias("fetch_date")
+    dated = F.col("game_date").isNotNull()
+    sb = scoreboard_rows(scoreboard_feed).groupBy("game_id", day).agg(
+        F.min(F.when(dated, F.col("fetched_at"))).alias("_first"),
+        F.count_if(~dated).alias("_rejected"), F.count(F.lit(1)).alias("_rows"))
+    bx = boxscore_rows(boxscore_feed).groupBy("game_id", "player_id", day).agg(
+        F.min("fetched_at").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    bx = _with_reason(bx, games, players).withColumn(
+        "_rejected", F.when(F.col("reason").isNotNull(), F.col("_rows")).otherwise(F.lit(0)))
+    sb_day = per_day(sb, games, ["game_id"], "games")
+    bx_day = per_day(bx, lines, ["game_id", "player_id"], "lines")
     zero = F.lit(0).cast("long")
     return sb_day.join(bx_day, "fetch_date", "full_outer").select(
         "fetch_date",

@@ -118,12 +118,40 @@ def ingest_recent_days(feeds: Feeds, store: TableStore, run_date: str | dt.date,
                        days: int = DAILY_WINDOW_DAYS) -> None:
     """Daily ingest of the ``days`` dates before ``run_date``.
 
-    Sees fetches made before the end of the run date (UTC).
+    Sees fetches made before the end of the run date (UTC), and reports what it
+    met in ``daily_counts`` and ``daily_gaps``.
     """
     r = as_date(run_date)
-    ingest_request_dates(feeds, store, r - dt.timedelta(days=days), r - dt.timedelta(days=1),
-                         dt.datetime(r.year, r.month, r.day) + dt.timedelta(days=1),
-                         job=f"daily:{r.isoformat()}")
+    start, end = r - dt.timedelta(days=days), r - dt.timedelta(days=1)
+    visible = feeds.fetched_before(r + dt.timedelta(days=1))
+    ingest_request_dates(visible, store, start, end, None, job=f"daily:{r.isoformat()}")
+    report_ingest(visible, store, r, start, end)
+
+
+def report_ingest(feeds: Feeds, store: TableStore, run_date: dt.date, start: dt.date,
+                  end: dt.date) -> None:
+    """Store what an ingest of request dates ``start`` to ``end`` met.
+
+    ``daily_counts`` gets the new, existing and rejected rows per fetch day,
+    and ``daily_gaps`` the dates without games and the games without lines.
+    """
+    requested = feeds.scoreboard_feed.filter(
+        F.col("request_date").between(start.isoformat(), end.isoformat()))
+    asked = ingest.valid_scoreboard_rows(requested).select("game_id").distinct()
+    games = store.read("games").join(asked, "game_id", "left_semi")
+    lines = store.read("player_game_stats")
+    boxscore = feeds.boxscore_feed.join(
+        games.select(F.col("game_id").alias("gameId")), "gameId", "left_semi")
+    run = F.lit(run_date).alias("run_date")
+    counts = ingest.ingest_counts(requested, boxscore, games, lines,
+                                  ingest.players_from_feed(feeds.player_feed))
+    store.replace_partition("daily_counts", run_date, counts.select(run, "*"))
+    dates = store.spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end)))
+                                        .alias("game_date"))
+    met = requested.select(F.try_to_date("request_date", "yyyy-MM-dd").alias("game_date"))
+    idle = dates.join(met, "game_date", "left_anti").withColumn("game_id", F.lit(None).cast("string"))
+    empty = games.join(lines, "game_id", "left_anti").select("game_date", "game_id")
+    store.replace_partition("daily_gaps", run_date, idle.unionByName(empty).select(run, "*"))
 
 
 def backfill(feeds: Feeds, store: TableStore, start_date: str | dt.date,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from dataclasses import dataclass, field
 
@@ -10,6 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopcast.functions.gaussian import clamp_sigma, gaussian_nll
 from hoopcast.operators import training as tr
 from hoopcast.operators.network import Bundle, load_bundle, with_network_outputs
 from hoopcast.operators.training_data import (SPLIT_TRAIN, SPLIT_VALIDATION, check_split,
@@ -107,6 +109,29 @@ def train_model(spark: SparkSession, training_rows: DataFrame, store: TableStore
     return TrainingRun(version, summary, history, bundle)
 
 
+def backtest_month(spark: SparkSession, rows: DataFrame, store: TableStore,
+                   month: dt.date) -> DataFrame:
+    """One row: a model of all dates before ``month``, measured on that month.
+
+    Beside it stands the rolling mean and spread of the last ten games.
+    """
+    version = f"backtest-{month:%Y-%m}"
+    earlier = rows.filter(F.col("next_game_date") < F.lit(month))
+    run = train_model(spark, earlier, store, version=version)
+    test = rows.filter(F.trunc("next_game_date", "month") == F.lit(month))
+    y, mean = F.col("next_points"), F.col("rolling_pts_10")
+    log_var = 2 * F.log(clamp_sigma(F.col("pts_std_10")))
+    return with_network_outputs(spark, test, run.bundle).agg(
+        F.count(F.lit(1)).alias("test_rows"),
+        F.avg(gaussian_nll(y, F.col("mu_pts"), F.col("log_var"))).alias("model_nll"),
+        F.avg(F.abs(y - F.col("mu_pts"))).alias("model_mae"),
+        F.avg(gaussian_nll(y, mean, log_var)).alias("standin_nll"),
+        F.avg(F.abs(y - mean)).alias("standin_mae")).select(
+        F.lit(month).alias("month"),
+        F.lit(run.summary["train_rows"] + run.summary["val_rows"]).cast("long").alias("train_rows"),
+        "test_rows", "model_nll", "model_mae", "standin_nll", "standin_mae")
+
+
 def save_bundle(spark: SparkSession, store: TableStore, version: str, scaler_df: DataFrame,
                 theta: np.ndarray, history: list[dict]) -> None:
     """Store scaler (ordered inputs), weights and history under one version."""

@@ -11,6 +11,7 @@ directly from the feeds, which equals loading them into empty tables.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -23,20 +24,20 @@ from hoopcast.functions.gaussian import (clamp_sigma, gaussian_nll, sigma_from_l
 from hoopcast.functions.minutes import parse_minutes
 from hoopcast.functions.risk import risk_label
 from hoopcast.operators import features as feat
-from hoopcast.operators import ingest
+from hoopcast.operators import ingest, matchups
 from hoopcast.operators import training as tr
 from hoopcast.operators import training_data as td
 from hoopcast.operators.bundles import validate_bundles
 from hoopcast.operators.network import (Bundle, load_bundle, standardized_columns,
                                         with_network_outputs)
-from hoopcast.operators.reports import (EXPORT_COLUMNS, leaderboard, leaderboard_order,
-                                        with_player_names)
+from hoopcast.operators.reports import EXPORT_COLUMNS, leaderboard
 from hoopcast.operators.scoring import THRESHOLDS, score_features, standin_predictions
-from hoopcast.plans import daily, feature_jobs, ingest_jobs, replay, scoring_jobs, training
+from hoopcast.plans import (corrections, daily, feature_jobs, forecast_jobs, ingest_jobs, replay,
+                            scoring_jobs, training)
 from hoopcast import streaming
-from hoopcast.schemas import PREDICTIONS_DAILY
+from hoopcast.schemas import PREDICTION_VALUES, PREDICTIONS_DAILY
 from hoopcast.session import ensure_defaults, new_work_dir
-from hoopcast.sources.csv_export import export_csv, read_export
+from hoopcast.sources.csv_export import read_export
 from hoopcast.sources.feeds import Feeds
 from hoopcast.sources.store import TableStore
 
@@ -180,8 +181,8 @@ def check_references(spark: SparkSession, feed_dir: str) -> DataFrame:
 def ingest_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Per fetch day: new, existing and rejected rows of both feeds."""
     feeds = _feeds(spark, feed_dir)
-    games, _, players = stored_state(feeds)
-    return ingest.ingest_counts(feeds.scoreboard_feed, feeds.boxscore_feed, games, players)
+    games, lines, players = stored_state(feeds)
+    return ingest.ingest_counts(feeds.scoreboard_feed, feeds.boxscore_feed, games, lines, players)
 
 
 def game_status_corrections(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -468,20 +469,22 @@ def score_history(spark: SparkSession, feed_dir: str) -> DataFrame:
     return store.read("predictions_daily")
 
 
-def _scored_with_names(spark: SparkSession, feed_dir: str) -> tuple[DataFrame, DataFrame]:
+def _scored_store(spark: SparkSession, feed_dir: str) -> TableStore:
+    """A store with rosters, all loads and the default date's predictions."""
     feeds = _feeds(spark, feed_dir)
     store = _store(spark, "leaderboard")
     ingest_jobs.load_rosters(feeds, store)
     ingest_jobs.load_all(feeds, store)
     feature_jobs.build_features(store, DEFAULT_AS_OF)
     scoring_jobs.score_snapshot(spark, store, _bundle(spark, feeds, "hetero_v1"), DEFAULT_AS_OF)
-    return scoring_jobs.predictions_for(store, DEFAULT_AS_OF), store.read("players")
+    return store
 
 
 def daily_leaderboard(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The day's predictions with player names, ranked by confidence of 20+."""
-    preds, players = _scored_with_names(spark, feed_dir)
-    return leaderboard(preds.drop("created_ts"), players)
+    store = _scored_store(spark, feed_dir)
+    preds = scoring_jobs.predictions_for(store, DEFAULT_AS_OF)
+    return leaderboard(preds.drop("created_ts"), store.read("players"))
 
 
 def risk_labels(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -494,17 +497,37 @@ def risk_labels(spark: SparkSession, feed_dir: str) -> DataFrame:
                         risk_label(F.col("p20"), F.col("sigma_pts")).alias("risk_label"))
 
 
+def _exported(spark: SparkSession, path: str) -> DataFrame:
+    """A leaderboard file read back, typed as its predictions were."""
+    fields = {f.name: f.dataType for f in PREDICTIONS_DAILY.fields}
+    fields["player_name"] = T.StringType()
+    return read_export(spark, path, T.StructType(
+        [T.StructField(c, fields[c]) for c in EXPORT_COLUMNS]))
+
+
 def export_leaderboard_csv(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Write the day's ranked predictions as one UTF-8 CSV; the file read back."""
-    preds, players = _scored_with_names(spark, feed_dir)
-    board = with_player_names(preds, players).select(*EXPORT_COLUMNS)
-    path = new_work_dir(spark, "export") + f"/leaderboard-{DEFAULT_AS_OF.isoformat()}"
-    export_csv(board, leaderboard_order(), path)
-    schema = PREDICTIONS_DAILY
-    fields = {f.name: f.dataType for f in schema.fields}
-    fields["player_name"] = T.StringType()
-    export_schema = T.StructType([T.StructField(c, fields[c]) for c in EXPORT_COLUMNS])
-    return read_export(spark, path, export_schema)
+    store = _scored_store(spark, feed_dir)
+    return _exported(spark, daily.export_day(store, DEFAULT_AS_OF, new_work_dir(spark, "export")))
+
+
+def continue_daily_runs(spark: SparkSession, feed_dir: str,
+                        first: dt.date = dt.date(2026, 1, 12), last: dt.date = dt.date(2026, 1, 18),
+                        model_version: str = "hetero_v1", store_dir: str | None = None,
+                        export_dir: str | None = None) -> DataFrame:
+    """Daily runs on one lasting store, each exporting its ranking; all files read back.
+
+    Dates that ``store_dir`` has finished are not run again. Without folders,
+    the store and the exports go to new ones.
+    """
+    feeds = _feeds(spark, feed_dir)
+    store = TableStore(spark, store_dir or new_work_dir(spark, "daily-runs"))
+    export_dir = export_dir or new_work_dir(spark, "exports")
+    daily.continue_runs(spark, feeds, store, _bundle(spark, feeds, model_version), first, last,
+                        export_dir)
+    days = [first + dt.timedelta(days=n) for n in range((last - first).days + 1)]
+    return reduce(DataFrame.unionByName,
+                  [_exported(spark, daily.export_path(export_dir, d)) for d in days])
 
 
 def upsert_features(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -623,6 +646,29 @@ def train_epoch(spark: SparkSession, feed_dir: str) -> DataFrame:
         "epoch int, n_rows bigint, train_nll double, steps bigint, weights array<double>")
 
 
+def score_with_trained_model(spark: SparkSession, feed_dir: str,
+                             as_of_date: dt.date = DEFAULT_AS_OF,
+                             model_version: str = "v1_hetero_nll") -> DataFrame:
+    """Train, save the bundle, load it again by its version and score the run date."""
+    store = _loaded_store(spark, _feeds(spark, feed_dir), "trained")
+    rows = feat.training_rows(feat.ungated_features(
+        store.read("player_game_stats"), store.read("games"), as_of_date))
+    training.train_model(spark, rows, store, version=model_version)
+    bundle = load_bundle(store.read("model_scaler"), store.read("model_network"), model_version)
+    feature_jobs.build_features(store, as_of_date)
+    scoring_jobs.score_snapshot(spark, store, bundle, as_of_date)
+    return scoring_jobs.predictions_for(store, as_of_date)
+
+
+def backtest_training(spark: SparkSession, feed_dir: str,
+                      months: tuple[str, ...] = ("2025-12", "2026-01")) -> DataFrame:
+    """Per month, a model trained on earlier games only against the rolling stand-in."""
+    rows = _training_rows(spark, feed_dir).checkpoint()
+    store = _store(spark, "backtest")
+    return reduce(DataFrame.unionByName, [
+        training.backtest_month(spark, rows, store, dt.date.fromisoformat(f"{m}-01")) for m in months])
+
+
 # --------------------------------------------------------------- streaming
 def _stream(spark: SparkSession, feed_dir: str, as_of_date: dt.date | None = None) -> TableStore:
     feeds = _feeds(spark, feed_dir)
@@ -673,6 +719,55 @@ def replay_daily_predictions(spark: SparkSession, feed_dir: str,
     return store.read("predictions_daily")
 
 
+# --------------------------------------------------- forecasts and matchups
+def forecast_upcoming_games(spark: SparkSession, feed_dir: str,
+                            as_of_date: dt.date = DEFAULT_AS_OF,
+                            model_version: str = "hetero_v1") -> DataFrame:
+    """Every player's next unplayed game, forecast from what the run date knows."""
+    feeds = _feeds(spark, feed_dir).fetched_before(as_of_date + dt.timedelta(days=1))
+    games, lines, _ = stored_state(feeds)
+    return forecast_jobs.forecast_upcoming(
+        spark, _store(spark, "forecast"), feeds.schedule_feed, games, lines,
+        _bundle(spark, feeds, model_version), as_of_date).select(
+        "as_of_date", "game_id", "player_id", "game_date", "opponent_team_id", *PREDICTION_VALUES,
+        "model_version")
+
+
+def grade_daily_forecasts(spark: SparkSession, feed_dir: str,
+                          first: dt.date = dt.date(2026, 1, 1), last: dt.date = dt.date(2026, 1, 31),
+                          model_version: str = "hetero_v1") -> DataFrame:
+    """Each day's forecasts of that day's games against the points scored later."""
+    feeds = _feeds(spark, feed_dir)
+    games, lines, _ = stored_state(feeds)
+    return forecast_jobs.grade_forecasts(spark, feeds.schedule_feed, games, lines,
+                                         _bundle(spark, feeds, model_version), first, last)
+
+
+def apply_corrections(spark: SparkSession, feed_dir: str,
+                      as_of_date: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Stored games and lines brought up to their latest fetches; the new snapshot."""
+    feeds = _feeds(spark, feed_dir)
+    store = _loaded_store(spark, feeds, "corrections")
+    corrections.apply_corrections(feeds, store, as_of_date)
+    return feature_jobs.snapshot(store, as_of_date)
+
+
+def opponent_defense_features(spark: SparkSession, feed_dir: str,
+                              as_of_date: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """For each player-game, the points its opponent allowed in the ten games before."""
+    games, lines, _ = stored_state(_feeds(spark, feed_dir))
+    return matchups.opponent_defense(lines, games, as_of_date)
+
+
+def player_volatility_profile(spark: SparkSession, feed_dir: str,
+                              model_version: str = "hetero_v1") -> DataFrame:
+    """Each player's spread of points beside the spread that the model predicts."""
+    feeds = _feeds(spark, feed_dir)
+    return matchups.volatility_profile(
+        spark, ungated_features(spark, feed_dir), ingest.players_from_feed(feeds.player_feed),
+        _bundle(spark, feeds, model_version))
+
+
 # ------------------------------------------------------------- evaluation
 def threshold_calibration(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Calibration of threshold probabilities on the validation rows.

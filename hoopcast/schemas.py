@@ -29,6 +29,11 @@ SCOREBOARD_FEED = _struct(
     ("VISITOR_TEAM_ID", _L), ("SEASON", _S), ("request_date", _S),
     ("fetched_at", T.TimestampType()))
 
+SCHEDULE_FEED = _struct(
+    ("GAME_ID", _S), ("GAME_DATE_EST", _S), ("GAME_STATUS_ID", _I),
+    ("GAME_STATUS_TEXT", _S), ("HOME_TEAM_ID", _L), ("VISITOR_TEAM_ID", _L),
+    ("SEASON", _S), ("fetched_at", T.TimestampType()))
+
 BOXSCORE_FEED = _struct(
     ("gameId", _S), ("teamId", _L), ("teamTricode", _S), ("personId", _L),
     ("firstName", _S), ("familyName", _S), ("position", _S), ("jerseyNum", _S),
@@ -50,6 +55,7 @@ FEEDS = {
     "team_feed": TEAM_FEED,
     "player_feed": PLAYER_FEED,
     "scoreboard_feed": SCOREBOARD_FEED,
+    "schedule_feed": SCHEDULE_FEED,
     "boxscore_feed": BOXSCORE_FEED,
     "scaler_params": SCALER_PARAMS,
     "network_params": NETWORK_PARAMS,
@@ -105,6 +111,13 @@ INGEST_PROGRESS = _struct(("job", _S), ("step", _S), ("range_start", T.DateType(
                           ("range_end", T.DateType()),
                           ("finished_at", T.TimestampType()))
 
+# What each daily ingest met: rows per fetch day, and dates without games
+# (``game_id`` NULL) or games without lines.
+DAILY_COUNTS = _struct(("run_date", T.DateType()), ("fetch_date", T.DateType()),
+                       *[(c, _L) for c in ["games_new", "games_existing", "games_rejected",
+                                           "lines_new", "lines_existing", "lines_rejected"]])
+DAILY_GAPS = _struct(("run_date", T.DateType()), ("game_date", T.DateType()), ("game_id", _S))
+
 TRAINING_HISTORY = _struct(("model_version", _S), ("epoch", _I), ("train_nll", _D),
                           ("val_nll", _D), ("improved", T.BooleanType()),
                           ("best_epoch", _I))
@@ -124,6 +137,8 @@ TABLES = {
     "player_form_daily": (PLAYER_FORM_DAILY, ["feature_date", "player_id"], None),
     "quarantine": (QUARANTINE, [], None),
     "ingest_progress": (INGEST_PROGRESS, [], None),
+    "daily_counts": (DAILY_COUNTS, ["run_date", "fetch_date"], "run_date"),
+    "daily_gaps": (DAILY_GAPS, ["run_date", "game_date", "game_id"], "run_date"),
     "model_scaler": (SCALER_PARAMS, ["model_version", "position"], "model_version"),
     "model_network": (NETWORK_PARAMS, ["model_version", "layer", "unit"], "model_version"),
     "training_history": (TRAINING_HISTORY, ["model_version", "epoch"], "model_version"),

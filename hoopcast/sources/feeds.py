@@ -42,11 +42,12 @@ def read_feed(spark: SparkSession, feed_dir: str, name: str, fmt: str = "parquet
 
 @dataclass(frozen=True)
 class Feeds:
-    """The six landed inputs of one deployment, as lazy DataFrames."""
+    """The landed inputs of one deployment, as lazy DataFrames."""
 
     team_feed: DataFrame
     player_feed: DataFrame
     scoreboard_feed: DataFrame
+    schedule_feed: DataFrame
     boxscore_feed: DataFrame
     scaler_params: DataFrame
     network_params: DataFrame
@@ -67,6 +68,5 @@ class Feeds:
         if cutoff.tzinfo is None:
             cutoff = cutoff.replace(tzinfo=dt.timezone.utc)
         limit = F.lit(cutoff).cast("timestamp")
-        return replace(self,
-                       scoreboard_feed=self.scoreboard_feed.filter(F.col("fetched_at") < limit),
-                       boxscore_feed=self.boxscore_feed.filter(F.col("fetched_at") < limit))
+        return replace(self, **{name: getattr(self, name).filter(F.col("fetched_at") < limit)
+                                for name in ("scoreboard_feed", "schedule_feed", "boxscore_feed")})

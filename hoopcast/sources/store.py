@@ -177,14 +177,31 @@ class TableStore:
         self.append(name, new)
         return new
 
-    def upsert(self, name: str, batch: DataFrame, replaced: DataFrame | None = None) -> int:
+    def replace_partition(self, name: str, value: object, rows: DataFrame,
+                          only: DataFrame | None = None) -> None:
+        """Make ``rows`` the table's whole partition ``value``, even if there are none.
+
+        With ``only`` (a frame of some key columns, such as player ids), stored
+        rows of other entities stay.
+        """
+        part = self.partition_column(name)
+        rows = self._prepared(name, rows)
+        if only is not None:
+            stored = self.read(name).filter(F.col(part) == F.lit(value))
+            rows = rows.unionByName(stored.join(only, only.columns, "left_anti"))
+        # The rows may come from the partition itself, so they are settled first.
+        rows = rows.checkpoint()
+        if rows.isEmpty():
+            # A dynamic overwrite would leave the old partition as it is.
+            rows.drop(part).write.mode("overwrite").parquet(f"{self.path(name)}/{part}={value}")
+        else:
+            (rows.write.mode("overwrite").partitionBy(part)
+             .option("partitionOverwriteMode", "dynamic").parquet(self.path(name)))
+
+    def upsert(self, name: str, batch: DataFrame) -> int:
         """Replace stored rows by key and add new keys; the number of rows written.
 
         Only the partitions that the batch touches are rewritten.
-
-        With ``replaced`` (a frame of some key columns, such as player ids),
-        every stored row matching it in a touched partition is dropped first,
-        so the batch replaces those entities' rows wholesale.
         """
         keys, part = self.keys(name), self.partition_column(name)
         batch = self._prepared(name, batch).persist()
@@ -197,8 +214,6 @@ class TableStore:
         else:
             kept = (stored.join(touched, part, "left_semi")
                     .join(batch.select(*keys), keys, "left_anti"))
-            if replaced is not None:
-                kept = kept.join(replaced, replaced.columns, "left_anti")
             merged = kept.unionByName(batch)
         (merged.write.mode("overwrite").partitionBy(part)
          .option("partitionOverwriteMode", "dynamic").parquet(self.path(name)))
