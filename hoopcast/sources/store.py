@@ -26,7 +26,7 @@ from hoopcast.schemas import TABLES
 # hash buckets of their first key column, so an upsert rewrites only the
 # buckets it touches. Raise it with the data size (a few hundred MB per
 # bucket is a good target) before a store is first written.
-DEFAULT_KEY_BUCKETS = 64
+DEFAULT_KEY_BUCKETS = 16
 BUCKET_COLUMN = "key_bucket"
 BUCKETED = {"games": "game_id", "player_game_stats": "game_id", "held_lines": "game_id"}
 
@@ -146,14 +146,22 @@ class TableStore:
         return df
 
     def _write(self, name: str, df: DataFrame, mode: str, dynamic: bool = False) -> None:
-        writer = self._prepared(name, df).write.mode(mode)
-        part = self.partition_column(name)
+        df, part = self._prepared(name, df), self.partition_column(name)
+        writer = (self._gathered(df, part) if part else df).write.mode(mode)
         if part:
             writer = writer.partitionBy(part)
             if dynamic:
                 writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(name))
 
+    @staticmethod
+    def _gathered(df: DataFrame, part: str) -> DataFrame:
+        """Rows of one partition together, so that few files are written.
+
+        Spark splits a partition that is too large for one task.
+        """
+        return df.hint("rebalance", part)
+
     def replace(self, name: str, df: DataFrame) -> None:
         """Full refresh: the table afterwards holds exactly ``df``."""
         self._write(name, df, "overwrite")
@@ -189,14 +197,15 @@ class TableStore:
         if only is not None:
             stored = self.read(name).filter(F.col(part) == F.lit(value))
             rows = rows.unionByName(stored.join(only, only.columns, "left_anti"))
-        # The rows may come from the partition itself, so they are settled first.
-        rows = rows.checkpoint()
+        rows = rows.persist()
         if rows.isEmpty():
             # A dynamic overwrite would leave the old partition as it is.
-            rows.drop(part).write.mode("overwrite").parquet(f"{self.path(name)}/{part}={value}")
+            none = self.spark.createDataFrame([], rows.drop(part).schema)
+            none.write.mode("overwrite").parquet(f"{self.path(name)}/{part}={value}")
         else:
-            (rows.write.mode("overwrite").partitionBy(part)
+            (self._gathered(rows, part).write.mode("overwrite").partitionBy(part)
              .option("partitionOverwriteMode", "dynamic").parquet(self.path(name)))
+        rows.unpersist()
 
     def upsert(self, name: str, batch: DataFrame) -> int:
         """Replace stored rows by key and add new keys; the number of rows written.
@@ -215,7 +224,7 @@ class TableStore:
             kept = (stored.join(touched, part, "left_semi")
                     .join(batch.select(*keys), keys, "left_anti"))
             merged = kept.unionByName(batch)
-        (merged.write.mode("overwrite").partitionBy(part)
+        (self._gathered(merged, part).write.mode("overwrite").partitionBy(part)
          .option("partitionOverwriteMode", "dynamic").parquet(self.path(name)))
         batch.unpersist()
         return rows

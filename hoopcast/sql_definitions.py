@@ -732,3 +732,100 @@ EXPECTED.update({
     "standardize_features": STANDARDIZED_INPUTS_SQL,
     "refresh_players_cascade": CASCADE_TABLE_SIZES_SQL,
 })
+
+OPPONENT_DEFENSE_SQL = _with("""
+, sides AS (
+  SELECT game_id, game_date, home_team_id AS team_id, away_team_id AS other_id FROM games
+  UNION ALL SELECT game_id, game_date, away_team_id, home_team_id FROM games
+), allowed AS (
+  SELECT s.team_id, s.game_id, s.game_date, sum(l.points) AS points
+  FROM sides s JOIN lines l ON l.game_id = s.game_id AND l.team_id = s.other_id
+  WHERE s.team_id <> s.other_id AND s.game_date <= DATE '2026-02-01'
+  GROUP BY ALL HAVING sum(l.points) IS NOT NULL
+), earlier AS (
+  SELECT w.game_id, w.opponent_team_id, a.points,
+         row_number() OVER (PARTITION BY w.game_id, w.opponent_team_id
+                            ORDER BY a.game_date DESC, a.game_id DESC) AS back
+  FROM (SELECT DISTINCT game_id, game_date, opponent_team_id FROM win) w
+  JOIN allowed a ON a.team_id = w.opponent_team_id
+    AND (a.game_date < w.game_date OR (a.game_date = w.game_date AND a.game_id < w.game_id))
+), form AS (
+  SELECT game_id, opponent_team_id, avg(points) AS mean, count(*) AS n
+  FROM earlier WHERE back <= 10 GROUP BY ALL
+)
+SELECT w.game_id, w.player_id, w.opponent_team_id, f.mean AS opp_allowed_10,
+       CAST(coalesce(f.n, 0) AS INTEGER) AS opp_games_10
+FROM win w LEFT JOIN form f
+  ON f.game_id = w.game_id AND f.opponent_team_id = w.opponent_team_id
+""")
+
+VOLATILITY_PROFILE_SQL = _with(f"""
+SELECT w.player_id, any_value(p.full_name) AS player_name, count(w.points) AS n_games,
+       stddev_samp(w.points) AS points_std, count(s.sigma_pts) AS n_predictions,
+       avg(s.sigma_pts) AS avg_sigma, avg(s.sigma_pts) - stddev_samp(w.points) AS sigma_gap
+FROM win w JOIN player_feed p ON p.id = w.player_id
+LEFT JOIN ({SNAPSHOT_PREDICTIONS_SQL}) s ON s.game_id = w.game_id AND s.player_id = w.player_id
+GROUP BY w.player_id
+""")
+
+# The game follows the player's whole history, so it is put behind it as one more line.
+UPCOMING_ROWS_SQL = _with(f"""
+, hist AS (SELECT * FROM ctx WHERE game_date < DATE '2026-02-01'),
+announced AS (
+  SELECT GAME_ID AS game_id, HOME_TEAM_ID AS home_team_id, VISITOR_TEAM_ID AS away_team_id,
+         CASE WHEN regexp_matches(GAME_DATE_EST, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN CAST(try_strptime(substr(GAME_DATE_EST, 1, 10), '%Y-%m-%d') AS DATE)
+         END AS game_date
+  FROM schedule_feed WHERE fetched_at < TIMESTAMPTZ '2026-02-02 00:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY GAME_ID ORDER BY fetched_at DESC) = 1
+), upcoming AS (
+  SELECT * FROM announced
+  WHERE game_date >= DATE '2026-02-01' AND home_team_id IS NOT NULL AND away_team_id IS NOT NULL
+    AND game_id NOT IN (SELECT game_id FROM games WHERE game_date < DATE '2026-02-01')
+), team_next AS (
+  SELECT * FROM (SELECT home_team_id AS team_id, * FROM upcoming
+                 UNION ALL SELECT away_team_id, * FROM upcoming)
+  QUALIFY row_number() OVER (PARTITION BY team_id ORDER BY game_date, game_id) = 1
+), own_team AS (
+  SELECT player_id, team_id FROM hist
+  QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY game_date DESC, game_id DESC) = 1
+), next_line AS (
+  SELECT t.game_id, o.player_id, o.team_id, t.game_date, t.home_team_id, t.away_team_id,
+         CASE WHEN o.team_id = t.home_team_id THEN 1 ELSE 0 END AS home_flag,
+         CASE WHEN o.team_id = t.home_team_id THEN t.away_team_id ELSE t.home_team_id END
+           AS opponent_team_id,
+         CAST(NULL AS DOUBLE) AS minutes, CAST(NULL AS INTEGER) AS points, TRUE AS ahead
+  FROM own_team o JOIN team_next t ON t.team_id = o.team_id
+), seen AS (
+  SELECT *,
+    CAST(game_date - lag(game_date) OVER w AS INTEGER) AS rest_days,
+    CAST(lag(points) OVER w AS DOUBLE) AS last_game_pts, lag(minutes) OVER w AS last_game_min,
+    avg(points) OVER (w ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS rolling_pts_5,
+    avg(points) OVER (w ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS rolling_pts_10,
+    stddev_samp(points) OVER (w ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS pts_std_10,
+    avg(minutes) OVER (w ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS rolling_min_5,
+    avg(minutes) OVER (w ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS rolling_min_10,
+    stddev_samp(minutes) OVER (w ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS min_std_10
+  FROM (SELECT *, FALSE AS ahead FROM hist UNION ALL SELECT * FROM next_line)
+  WINDOW w AS (PARTITION BY player_id ORDER BY game_date, game_id)
+)
+SELECT DATE '2026-02-01' AS as_of_date, game_date, {SNAPSHOT_COLUMNS} FROM seen
+WHERE ahead AND {GATE}
+""", visible_before="2026-02-02")
+
+UPCOMING_FORECASTS_SQL = f"""
+SELECT as_of_date, game_id, player_id, game_date, opponent_team_id, mu_pts, sigma_pts, p15, p20,
+       p25, p30, conf20, conf25, conf30, model_version
+FROM ({scored_sql(UPCOMING_ROWS_SQL, 'hetero_v1')})
+"""
+
+# Corrected tables hold the latest fetch of each key where the loads keep the first.
+CORRECTED_SNAPSHOT_SQL = FEATURE_SNAPSHOT_SQL.replace(
+    "ORDER BY fetched_at) AS rn", "ORDER BY fetched_at DESC) AS rn")
+
+EXPECTED.update({
+    "opponent_defense_features": OPPONENT_DEFENSE_SQL,
+    "player_volatility_profile": VOLATILITY_PROFILE_SQL,
+    "forecast_upcoming_games": UPCOMING_FORECASTS_SQL,
+    "apply_corrections": CORRECTED_SNAPSHOT_SQL,
+})

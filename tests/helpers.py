@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-FEED_NAMES = ["team_feed", "player_feed", "scoreboard_feed", "boxscore_feed",
+FEED_NAMES = ["team_feed", "player_feed", "scoreboard_feed", "schedule_feed", "boxscore_feed",
               "scaler_params", "network_params"]
 
 

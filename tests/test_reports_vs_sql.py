@@ -56,6 +56,10 @@ REPORTS = {
     "incremental_feature_refresh": q.incremental_feature_refresh,
     "standardize_features": q.standardize_features,
     "refresh_players_cascade": q.refresh_players_cascade,
+    "opponent_defense_features": q.opponent_defense_features,
+    "player_volatility_profile": q.player_volatility_profile,
+    "forecast_upcoming_games": q.forecast_upcoming_games,
+    "apply_corrections": q.apply_corrections,
 }
 
 
@@ -85,7 +89,8 @@ def test_report_matches_sql(spark, sf_small, name):
 @pytest.mark.parametrize("name", ["load_games", "load_boxscores", "rolling_points", "ingest_counts",
                                   "rolling_minutes", "check_keys", "check_references",
                                   "quarantine_bad_payloads", "stat_corrections",
-                                  "build_features", "player_form_daily"])
+                                  "build_features", "player_form_daily",
+                                  "opponent_defense_features", "forecast_upcoming_games"])
 def test_report_matches_sql_on_odd_rows(spark, odd_dir, name):
     assert_same_rows(REPORTS[name](spark, odd_dir), odd_dir, EXPECTED[name])
 

@@ -73,6 +73,21 @@ def test_empty_upsert_writes_nothing(spark):
     assert store.count("player_features_daily") == 1
 
 
+def test_partition_is_replaced_even_by_nothing(spark):
+    store = new_store(spark)
+    d1, d2 = dt.date(2026, 1, 15), dt.date(2026, 2, 1)
+    name = "player_features_daily"
+    store.upsert(name, feature_rows(spark, [(d1, "A", 1, 1.0), (d2, "A", 1, 1.0), (d2, "A", 2, 1.0)]))
+    one = spark.createDataFrame([(1,)], "player_id long")
+    store.replace_partition(name, d2, feature_rows(spark, [(d2, "B", 1, 2.0)]), only=one)
+    keys = lambda: {(r.as_of_date, r.game_id, r.player_id) for r in store.read(name).collect()}
+    assert keys() == {(d1, "A", 1), (d2, "B", 1), (d2, "A", 2)}
+    store.replace_partition(name, d2, store.read(name).limit(0))
+    assert keys() == {(d1, "A", 1)}
+    store.upsert(name, feature_rows(spark, [(d2, "C", 3, 1.0)]))
+    assert keys() == {(d1, "A", 1), (d2, "C", 3)}
+
+
 def test_unwritten_table_reads_empty(spark):
     store = new_store(spark)
     assert store.read("predictions_daily").count() == 0
