@@ -40,7 +40,7 @@ def job_options(job, settings: list[str]) -> dict:
         name, _, value = setting.partition("=")
         if name not in list(known)[2:]:
             raise ValueError(f"{job.__name__} has no option {name!r}")
-        is_date = "date" in str(known[name].annotation)
+        is_date = "dt.date" in str(known[name].annotation)
         options[name] = dt.date.fromisoformat(value) if is_date else value
     return options
 
