@@ -3,7 +3,9 @@
 Words are compared by the subsequences of three characters that they share,
 each weighted down by the characters it skips, so that "idioot", "idxiot" and
 unseen endings of a known insult stay close to it. Spans are limited to five
-characters, which makes the kernel a sparse dot product.
+characters, which makes the kernel a sparse dot product. A word with marks or
+digits between its letters ("i.d.i.o.t", "l0ser") is also compared without
+them, and letters that stand alone in a row ("i d i o t") are read as one word.
 
 Landmarks are the words that occur in the most different contexts in toxic
 training texts compared with clean ones; a copied toxic text shows a word in
@@ -17,7 +19,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,10 @@ LONGEST = 40
 CODES = 1 << 18
 EDGE = "#*$%&|<>.,;:!?\"'()[]{}=-_~`"
 SENTENCE = re.compile(r"[.!?\n]+(?=\s|$)|\n")
+# Four or more characters that stand alone, as in "i d i o t".
+SPACED = re.compile(r"(?<!\S)[^\w\s]*\w(?:[^\w\s]*\s+[^\w\s]*\w){3,}(?!\w)")
+SPREAD = re.compile(r"\w(?:[\W_]+\w)+")
+ALIKE = str.maketrans("013457@$!", "oieastasi")
 _GAPS = [(a, b, DECAY ** (b - 2)) for a, b in combinations(range(1, SPAN), 2)]
 
 
@@ -129,11 +135,40 @@ class Landmarks:
         return close, kernel[close] ** SHARPNESS
 
 
+def _joined(spaced: re.Match) -> str:
+    """Characters that stand alone as one word, with a dot between them."""
+    return ".".join(re.findall(r"\w", spaced[0]))
+
+
+def _pieces(word: str) -> Iterator[str]:
+    return (word[a:a + LONGEST] for a in range(0, max(1, len(word)), LONGEST))
+
+
+def spellings(word: str, sizes: list[int]) -> Iterator[str]:
+    """The word as written and, if marks or digits part its letters, its letters alone.
+
+    Characters that resemble a letter are read as that letter too. If every
+    letter stands alone, nothing shows where a word ends, so each run of as
+    many letters as one of ``sizes`` is a spelling.
+    """
+    yield from _pieces(word)
+    core = word.strip(EDGE)
+    if core.isalpha() or not any(map(str.isalpha, core)):
+        return
+    spread = SPREAD.fullmatch(core)
+    for text in {core, core.translate(ALIKE)}:
+        letters = "".join(filter(str.isalpha, text))
+        yield from _pieces(letters)
+        if spread:
+            yield from (letters[a:a + n] for n in sizes for a in range(len(letters) - n + 1))
+
+
 class SentenceReader:
     """Finds the sentences of a text that come near a landmark, with their values."""
 
     def __init__(self, landmarks: Landmarks) -> None:
         self.landmarks = landmarks
+        self.sizes = sorted({len(w) for w in landmarks.words})
         self.far: set[str] = set()
         self.near: dict[str, np.ndarray] = {}
 
@@ -142,19 +177,17 @@ class SentenceReader:
         new = list(words - self.far - self.near.keys())
         if len(self.far) + len(new) > MEMO_WORDS:
             self.far.clear()
-        for start in range(0, len(new), 20_000):
-            part = new[start:start + 20_000]
-            pieces = [(i, w[a:a + LONGEST]) for i, w in enumerate(part)
-                      for a in range(0, max(1, len(w)), LONGEST)]
-            places, kernel = self.landmarks.compare([p for _, p in pieces])
+        written = ((w, s) for w in new for s in spellings(w, self.sizes))
+        while pieces := list(islice(written, 20_000)):
+            places, kernel = self.landmarks.compare([s for _, s in pieces])
             for place, values in zip(places, kernel):
-                word = part[pieces[place][0]]
+                word = pieces[place][0]
                 self.near[word] = np.maximum(values, self.near.get(word, 0))
         self.far.update(w for w in new if w not in self.near)
 
     def sentences(self, texts: list[str]) -> list[np.ndarray]:
         """Per text, one row of landmark values for each sentence near a landmark."""
-        lowered = [t.lower() for t in texts]
+        lowered = [SPACED.sub(_joined, t.lower()) for t in texts]
         words = [set(t.split()) for t in lowered]
         self.learn(set().union(*words) if words else set())
         out = []

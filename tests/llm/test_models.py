@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -28,6 +29,24 @@ def test_kernel_tolerates_gaps_and_endings():
     assert values[0, 0] == pytest.approx(1) and (values[:, 0] > values[:, 1]).all()
 
 
+def test_insults_with_parted_letters(spark, sf_small):
+    """Held-out texts with their telling words respelled for this test, and clean ones likewise."""
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet")
+    labels = spark.read.parquet(f"{sf_small}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit_toxicity(docs, labels.where(~held_out))
+    rows = docs.where("lang = 'en'").join(labels.where(held_out & F.col("toxic").isNotNull()), "doc_id")
+    texts = [(r.text.lower(), r.toxic) for r in rows.select("text", "toxic").collect()]
+    reader = toxicity.SentenceReader(toxicity.Landmarks(model.words))
+    score = lambda text: model.score(reader.sentences([text])[0])
+    telling = re.compile(r"\b(" + "|".join(map(re.escape, model.words)) + r")\b")
+    for spell in (".".join, "*".join, " ".join, lambda w: w[:2] + "." + w[2] + "." + w[3:],
+                  lambda w: w.translate(str.maketrans("oiea", "0134"))):
+        assert all(score(telling.sub(lambda m: spell(m[0]), t)) >= 0.5 for t, toxic in texts if toxic)
+        clean = [re.sub(r"\b[a-z]{5}\b", lambda m: spell(m[0]), t) for t, toxic in texts if not toxic]
+        assert np.mean([score(t) >= 0.5 for t in clean]) < 0.05
+
+
 def test_toxicity_of_odd_documents(odd_docs, no_docs):
     labels = odd_docs.sparkSession.createDataFrame([(i, i % 2) for i in range(30)] + [(None, 1), (3, None)],
                                                    "doc_id long, toxic int")
