@@ -61,17 +61,18 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * counts > n, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (the 64 bits as a signed long) of each row."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
+                 row: str = "doc_id") -> DataFrame:
+    """``doc_id``, ``row_id`` (the column ``row``) and ``fingerprint`` (a signed long) of each row."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch.column(1)),
+            found = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch.column(2)),
                                 np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))],
-                                             names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found.view(np.int64))],
+                                             names=["doc_id", "row_id", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        scan, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long"), F.col(row).cast("long").alias("row_id"),
+                       "text").mapInArrow(scan, "doc_id long, row_id long, fingerprint long")
 
 
 # ---------------------------------------------------------- trie self-join
@@ -235,6 +236,13 @@ def components(links: DataFrame, tables: WorkTables) -> DataFrame:
         tables.remove(f"links-{step - 1}")
 
 
+def _with_roots(firsts: DataFrame, max_bits: int, tables: WorkTables) -> DataFrame:
+    """``firsts``, one row per ``fingerprint``, with the ``root`` of its component."""
+    roots = components(near_links(firsts.select("fingerprint"), max_bits), tables)
+    return (firsts.join(roots, firsts.fingerprint == roots.node, "left")
+            .select(*firsts.columns, F.coalesce("root", "fingerprint").alias("root")))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                     max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id``, ``fingerprint`` (long) and ``component_id`` of each row of ``docs``.
@@ -245,12 +253,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     members of one component. Other columns are not read.
     """
     tables = WorkTables(docs.sparkSession, "simhash")
-    marked = tables.write(fingerprints(docs, shingle_words), "fingerprints")
+    marked = tables.write(fingerprints(docs, shingle_words).drop("row_id"), "fingerprints")
     firsts = tables.write(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")),
                           "distinct")
-    roots = components(near_links(firsts.select("fingerprint"), max_bits), tables)
-    rooted = (firsts.join(roots, firsts.fingerprint == roots.node, "left")
-              .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
+    rooted = _with_roots(firsts, max_bits, tables)
     lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     classes = tables.write(rooted.join(lowest, "root").select("fingerprint", "component_id"),
                            "classes")
@@ -259,11 +265,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
 def keep_one_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                   max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with the document of smallest ``doc_id`` from each component.
+    """``docs`` with one row from each component, that of the smallest ``doc_id``.
 
-    Rows that repeat an id are one document and stay or go together.
+    Among rows that repeat this id one stays. A row without an id stays if its
+    component has no other. Rows are stored with a number of their own first,
+    so that the choice holds when they are read again.
     """
-    first = (near_duplicates(docs, shingle_words, max_bits).where("doc_id = component_id")
-             .select(F.col("doc_id").alias("kept_id")).distinct())
-    rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("own_id"))
-    return rows.join(first, rows.own_id == first.kept_id, "left_semi").select("document.*")
+    tables = WorkTables(docs.sparkSession, "one-each")
+    rows = tables.write(docs.select(F.struct("*").alias("document"),
+                                    F.monotonically_increasing_id().alias("row")), "rows")
+    texts = rows.select("document.doc_id", "document.text", "row")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_id")
+    firsts = tables.write(fingerprints(texts, shingle_words, "row").groupBy("fingerprint")
+                          .agg(F.min(order).alias("first")), "distinct")
+    kept = (_with_roots(firsts, max_bits, tables).groupBy("root").agg(F.min("first").alias("first"))
+            .select(F.col("first.row_id").alias("row")))
+    return rows.join(kept, "row", "left_semi").select("document.*")

@@ -52,6 +52,15 @@ def test_classes_of_odd_documents(odd_docs, no_docs):
     assert {r.doc_id for r in kept.collect()} == {r.component_id for r in found}
 
 
+def test_one_row_stays_of_each_component(spark):
+    """Texts without an id, and a load that was repeated."""
+    rows = [(None, "a clean text without any id"), (None, "another quite different text of its own"),
+            (7, "one text that was loaded twice"), (7, "one text that was loaded twice"),
+            (None, "one text that was loaded twice"), (9, "one text that was loaded twice")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert sorted(map(tuple, simhash.keep_one_each(docs).collect()), key=str) == sorted(rows[:3], key=str)
+
+
 def test_classes_of_a_table(spark, odd_dir):
     rows = queries.simhash_components(spark, odd_dir).collect()
     assert all(re.fullmatch("[0-9a-f]{16}", r.fingerprint) for r in rows)
