@@ -4,7 +4,8 @@ The ``tokenizers`` library spends most of its time on bookkeeping per word,
 and a corpus repeats its words. Texts are therefore cut where the byte-level
 pre-tokenizer cuts in any case (before a single space, around a single
 newline), each distinct word is encoded once per worker, and the ids are
-joined from a bounded memo. Texts with runs of white space are encoded whole.
+joined from a bounded memo. Texts with runs of white space, or with a token the
+tokenizer adds to its vocabulary such as <|endoftext|>, are encoded whole.
 The ids are those of the library for the whole text.
 """
 
@@ -53,7 +54,8 @@ class TextEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(map(re.escape, added)) or "(?!)")
         self.memo_words = memo_words
         self.memo: dict[str, bytes] = {}
         self.newline_bytes = len(self._whole("\n"))
@@ -84,7 +86,8 @@ class TextEncoder:
         coded: list = []
         gaps: list[tuple[list, list[int], list[str]]] = []
         for text in texts:
-            if text[:1].isspace() or text[-2:].isspace() or _RUN_OF_SPACE.search(text):
+            if text[:1].isspace() or text[-2:].isspace() or _RUN_OF_SPACE.search(text) \
+                    or self.added.search(text):
                 coded.append(self._whole(text))
                 continue
             words = ("\n" + text).replace("\n", " \n").split(" ")[1:]

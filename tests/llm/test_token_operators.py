@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 import zlib
 from collections import defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from hoopcast.llm import queries, wavelet
 from hoopcast.llm.packing import pack_documents, piece_lengths, write_buckets
@@ -17,9 +19,13 @@ from hoopcast.llm.tokens import read_tokenizer, text_encoder
 from llm.support import odd_documents, table_rows
 
 
+@cache
+def library() -> Tokenizer:
+    return Tokenizer.from_str(read_tokenizer())
+
+
 def plain_ids(text: str | None) -> list[int]:
-    encoder = text_encoder(read_tokenizer())
-    return encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+    return library().encode(text or "", add_special_tokens=False).ids
 
 
 def checksum(ids: list[int]) -> int:
@@ -33,6 +39,14 @@ def test_memo_gives_the_librarys_ids(text):
     assert [np.frombuffer(c, "<u4").tolist() for c in coded] == [plain_ids(text)] * 2
 
 
+@pytest.mark.parametrize("text", ["one<|endoftext|>two", "<|endoftext|>", "a <|endoftext|> b\nc",
+                                  "a <|endoftext|", "x\n<|endoftext|><|endoftext|>"])
+def test_added_tokens_keep_their_id(text):
+    coded, = text_encoder(read_tokenizer()).encode([text])
+    assert np.frombuffer(coded, "<u4").tolist() == plain_ids(text)
+    assert plain_ids(text).count(50256) == text.count("<|endoftext|>")
+
+
 def test_piece_lengths():
     assert piece_lengths(2500) == [1024, 1024, 256, 128, 64, 4]
     assert piece_lengths(1024) == [1024] and piece_lengths(1) == [1]
