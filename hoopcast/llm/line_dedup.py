@@ -107,9 +107,11 @@ def drop_common_lines(docs: DataFrame, common: DataFrame,
     own = [F.col("doc_id"), F.xxhash64(text).alias("text_hash")]
     dropped = (_keyed_lines(docs.select("doc_id", "text"), own, min_chars)
                .join(common, KEY, "left_semi")
-               .groupBy("doc_id", "text_hash").agg(F.collect_set("position").alias("dropped")))
+               .groupBy(F.col("doc_id").alias("held_by"), F.col("text_hash").alias("held_hash"))
+               .agg(F.collect_set("position").alias("dropped")))
     rows = docs.select(*own, text.alias("whole"), F.struct("*").alias("document"))
-    joined = (rows.join(dropped, ["doc_id", "text_hash"], "left")
+    same = F.col("doc_id").eqNullSafe(F.col("held_by")) & (F.col("text_hash") == F.col("held_hash"))
+    joined = (rows.join(dropped, same, "left")
               .withColumn("lines", lines_of(F.col("whole"))))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     rest = F.array_join(F.transform(kept, lambda i: F.get(F.col("lines"), i)), "\n")

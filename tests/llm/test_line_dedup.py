@@ -38,6 +38,14 @@ def test_lines_of_odd_documents(odd_docs, no_docs):
     assert dedup_lines([no_docs], no_docs).count() == 0
 
 
+def test_documents_without_an_id_lose_common_lines(spark):
+    rows = [(None, "Shared\nfirst"), (None, "shared\nsecond"), (1, "SHARED\nthird"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = dedup_lines([docs], docs, min_docs=3).collect()
+    assert sorted((r.text, r.n_dropped) for r in found) == [
+        ("", 0), ("first", 1), ("second", 1), ("third", 1)]
+
+
 def test_batches_and_compaction_count_like_one_batch(spark, odd_docs):
     rows = odd_documents()
     runs = LineRuns(spark, min_docs=3, runs_per_level=2)
