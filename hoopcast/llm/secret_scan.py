@@ -1,7 +1,7 @@
 """Credentials in texts, with false alarms removed by a random forest.
 
-A pattern proposes every long run of key characters together with the text
-around it. A forest trained on labelled findings then judges each by its
+A pattern proposes every long run of key characters, and whatever follows the
+name of a credential and "=" or ":", together with the text around it. A forest trained on labelled findings then judges each by its
 length, its changes between letters and digits, how much of it ordinary words
 cover, whether it is part of a path, and the words before it. All steps are
 built-in functions of Spark and its machine-learning library.
@@ -21,8 +21,15 @@ from pyspark.sql import functions as F
 TRAINING_FINDINGS = 20_000
 DICTIONARY_WORDS = 150
 CONTEXT = 40
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?![A-Za-z0-9+/_-])"
-NAMES = r"(?i)(pass(word|wd)?|pwd|secret|token|api[_-]?key|credential|auth)\W*$"
+NAME = r"(?i:pass(?:word|wd|phrase)?|pwd|secret|token|(?:api|access|private|secret)[ _-]?key|credentials?|auth)"
+_ASSIGNED = rf"{NAME}[\"']?\s{{0,3}}[=:]{{1,2}}>?\s{{0,3}}"
+# A value in quotes ends with them; another one ends before white space, without
+# the marks that close a clause. The first condition is cheap and rarely holds.
+ASSIGNED = (r"(?<=[=:>][\s\"']{0,4})(?:"
+            rf"(?<={_ASSIGNED}\")[^\"\n]+(?=\")|(?<={_ASSIGNED}')[^'\n]+(?=')"
+            rf"|(?<={_ASSIGNED}[\"']?)(?![=:>])[^\s\"'](?:\S*[^\s\"',;.)\]}}])?)")
+CANDIDATE = ASSIGNED + r"|(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?![A-Za-z0-9+/_-])"
+NAMES = NAME + r"\W*$"
 FEATURES = ["length", "transitions", "digit_share", "upper_share", "covered", "in_path", "named",
             "assigned"]
 

@@ -134,6 +134,21 @@ def test_graph_search_against_brute_force(spark):
     assert graph_search.nearest(table.limit(0), table).count() == 0
 
 
+def test_named_values_of_any_length_are_candidates(spark):
+    """The credentials below are invented for this test."""
+    texts = {"password=hunter2secret": "hunter2secret", "set password=Tr0ub4dor&3, then": "Tr0ub4dor&3",
+             "Secret: x9!": "x9!", '{"api_key": "a b#1"}': "a b#1", "token => 'q$7'": "q$7",
+             "DB_PASSWORD='it": "it", "pwd := p=q:r.": "p=q:r", "a password is: no": None,
+             "password=": None, "time: 12": None,
+             "AWS_SECRET_ACCESS_KEY=ab/cd+ef": "ab/cd+ef"}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.candidate) for r in secret_scan.candidates(docs).collect()}
+    names = {(10, "AWS_SECRET_ACCESS_KEY")}
+    assert found - names == {(i, v) for i, v in enumerate(texts.values()) if v}
+    rows = secret_scan.candidates(docs).collect()
+    assert all(list(texts)[r.doc_id][r.position:].startswith(r.candidate) for r in rows)
+
+
 def test_secret_scan_on_made_up_credentials(spark):
     """The credentials below are invented for this test."""
     rng = np.random.default_rng(2)
