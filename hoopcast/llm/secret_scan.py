@@ -88,7 +88,7 @@ def train_filter(findings: DataFrame, dictionary: list[str], rows: int = TRAININ
     """Fit the forest on about ``rows`` findings with a ``label`` (1: a credential).
 
     Both labels fill up to half of the rows, chosen by a hash of the candidate.
-    None if a label is missing.
+    Findings with a NULL label are left out. None if a label is missing.
     """
     counts = {r.label: r["count"] for r in findings.where(F.col("label").isin(0, 1))
               .groupBy(F.col("label").cast("int").alias("label")).count().collect()}
@@ -97,7 +97,7 @@ def train_filter(findings: DataFrame, dictionary: list[str], rows: int = TRAININ
     place = F.pmod(F.xxhash64("candidate", "doc_id"), F.lit(1_000_000)) / 1_000_000
     share = F.when(F.col("label") == 1, min(1.0, rows / 2 / counts[1])).otherwise(
         min(1.0, rows / 2 / counts[0]))
-    chosen = with_features(findings.where(place < share), dictionary).select(
+    chosen = with_features(findings.where(F.col("label").isin(0, 1) & (place < share)), dictionary).select(
         *FEATURES, F.col("label").cast("double").alias("label")).orderBy("label", *FEATURES)
     inputs = VectorAssembler(inputCols=FEATURES, outputCol="inputs")
     forest = RandomForestClassifier(featuresCol="inputs", labelCol="label", numTrees=40, maxDepth=6,

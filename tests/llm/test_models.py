@@ -167,4 +167,7 @@ def test_secret_scan_on_made_up_credentials(spark):
     judged = secret_scan.scan_secrets(findings, words, model).collect()
     assert all(r.is_secret == (r.doc_id < 60) for r in judged)
     assert secret_scan.train_filter(labelled.where("label = 1"), words) is None
+    unsure = F.when(F.col("doc_id") % 2 == 0, F.col("label"))
+    again = secret_scan.train_filter(labelled.withColumn("label", unsure), words)
+    assert again.stages[1].toDebugString.split("\n")[1:] == model.stages[1].toDebugString.split("\n")[1:]
     assert secret_scan.scan_secrets(findings, words, None).where("is_secret").count() == 120
