@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopcast.llm import (graph_search, line_dedup, mixing, packing, pseudonyms, quality, simhash,
-                          toxicity, wavelet)
+from hoopcast.llm import (embedding_pairs, graph_search, line_dedup, mixing, packing, pseudonyms, quality,
+                          simhash, token_alignment, toxicity, wavelet, whitening)
 from hoopcast.llm.work_tables import WorkTables
 
 ARRIVALS = 4
@@ -99,3 +99,28 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     found = simhash.near_duplicates(_table(spark, folder, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
                         .alias("fingerprint"), "component_id")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's first four whitened components, one row for each."""
+    vectors = _table(spark, folder, "embeddings")
+    found = whitening.whiten(vectors, whitening.fit_whitening(vectors))
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("position", "at")
+    return found.select("vec_id", "n", "deviation", "identity_error", each).select(
+        "vec_id", (F.col("position") + 1).alias("component"), "n", "deviation",
+        "at.whitened", "at.explained", "identity_error")
+
+
+def duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors of the same label with a cosine of 0.98 or more, by group."""
+    return embedding_pairs.near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens correspond in each document."""
+    docs, pair = _table(spark, folder, "documents"), token_alignment.read_pair()
+    counts = token_alignment.link_counts(token_alignment.linked_ids(docs, pair))
+    found = token_alignment.align(docs, pair, counts)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        digest.alias("groups_sha256"))
