@@ -63,10 +63,15 @@ def plain_rows(rows, tokens):
         most[b] = max(most[b], n)
     out = []
     for (doc_id, a, b), own in zip(coded, links):
-        groups, start = [], 0
-        for end in sorted(a.keys() & b.keys()):
-            groups.append("|".join(",".join(str(x[e]) for e in sorted(x) if start < e <= end) for x in (a, b)))
-            start = end
+        groups = [[], []]
+        for group, ids, others in ((groups[0], a, b), (groups[1], b, a)):
+            names = []
+            for end, token in ids.items():
+                names.append(str(token))
+                if end in others:
+                    group.append(",".join(names))
+                    names = []
+        groups = [f"{x}|{y}" for x, y in zip(*groups)]
         out.append((doc_id, len(a), len(b), len(groups), len(own), sum(counts[p] == most[p[1]] for p in own),
                     sum(counts[p] for p in own), hashlib.sha256(";".join(groups).encode()).hexdigest() if a else ""))
     return sorted(out, key=str)
