@@ -118,9 +118,9 @@ def duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How two tokenizers' tokens correspond in each document."""
-    docs, pair = _table(spark, folder, "documents"), token_alignment.read_pair()
-    counts = token_alignment.link_counts(token_alignment.linked_ids(docs, pair))
-    found = token_alignment.align(docs, pair, counts)
+    found = token_alignment.align(_table(spark, folder, "documents"), token_alignment.read_pair())
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
-    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
-                        digest.alias("groups_sha256"))
+    stored = WorkTables(spark, "alignment").write(
+        found.select("doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links"), "aligned")
+    return token_alignment.rate_links(stored).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -22,7 +22,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -33,14 +34,16 @@ from pyspark.sql import functions as F
 from hoopcast.llm.tokens import read_tokenizer
 
 PIECE_FILE = "piece_bpe_32k.model"
-TEXTS_AT_ONCE = 256
+TEXTS_AT_ONCE = 512
 UNITS_AT_ONCE = 2_000
-MEMO_BYTES = 48_000_000
-BYTES_PER_UNIT = 400  # of a remembered unit, besides its text
+MEMO_BYTES = 128_000_000
+BYTES_PER_UNIT = 250  # of a remembered unit, besides its texts and links
+LINKS_AT_ONCE = 4_000_000
+# Marks that end a word. They are aligned apart from a word that ends in a letter.
+MARKS = "!#$%&()*+,-./:;<=>?@[]^_`{|}~\"'"
 UNIT = re.compile(r"(?<=\S)(?=[ \n])")
 _SPACES_MEET = re.compile(r"[ \n](?=\s)")
-ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, "
-           "count_sum long, groups string")
+ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups string, links binary"
 
 
 class TokenizerPair(NamedTuple):
@@ -56,22 +59,6 @@ def read_pair(byte_level_file: str | None = None, piece_file: str | None = None)
         return TokenizerPair(read_tokenizer(byte_level_file), file.read())
 
 
-class LinkCounts(NamedTuple):
-    """Linked id pairs in order, how many links hold each, and whether its B id has no better one."""
-
-    pairs: np.ndarray
-    counts: np.ndarray
-    best: np.ndarray
-
-    def of(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count of each pair (0 if unknown) and whether it is a best one."""
-        if not len(self.pairs):
-            return np.zeros(len(pairs), np.int64), np.zeros(len(pairs), bool)
-        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
-        known = self.pairs[at] == pairs
-        return np.where(known, self.counts[at], 0), known & self.best[at]
-
-
 # ------------------------------------------------------------------- spans
 def byte_ends(starts: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Where each token ends, from spans in bytes and the tokens' ``sizes``.
@@ -94,6 +81,10 @@ class Tokens(NamedTuple):
     text: bytes
 
 
+def _flat(rows: list[tuple[int, ...]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(rows), np.int64)
+
+
 class PairEncoder:
     """Both tokenizers with the bytes of their entries."""
 
@@ -110,14 +101,17 @@ class PairEncoder:
         own = {c: ord(c) for c in alphabet if ord(c) < 256}
         others = sorted(set(range(256)) - set(own.values()))
         value = own | dict(zip((c for c in alphabet if c not in own), others))
-        names = {i: name for name, i in self.byte_level.get_vocab().items()}
+        entries = {i: name for name, i in self.byte_level.get_vocab().items()}
         self.a_bytes = [bytes(value[c] for c in name) if all(c in value for c in name) else name.encode()
-                        for name in (names.get(i, "") for i in range(max(names) + 1))]
+                        for name in (entries.get(i, "") for i in range(max(entries) + 1))]
         self.b_bytes = [self._piece_bytes(i) for i in range(self.pieces.get_piece_size())]
         self.a_sizes, self.b_sizes = (np.array([len(x) for x in each]) for each in (self.a_bytes, self.b_bytes))
-        crossing = re.compile(r"\S\s").search
+        names = [x.decode("utf-8", "replace") for i, x in enumerate(self.b_bytes)
+                 if not (self.pieces.is_control(i) or self.pieces.is_unknown(i))]
         self.has_units = ("ByteLevel" in str(self.byte_level.pre_tokenizer)
-                          and not any(crossing(x.decode("utf-8", "replace")) for x in self.b_bytes))
+                          and not any(map(re.compile(r"\S[ \n]").search, names)))
+        self.has_marks = self.has_units and not any(
+            letter.isalpha() and mark in MARKS for name in names for letter, mark in zip(name, name[1:]))
 
     def _piece_bytes(self, i: int) -> bytes:
         name = self.pieces.id_to_piece(i)
@@ -125,7 +119,7 @@ class PairEncoder:
 
     def encode_a(self, text: str) -> Tokens:
         coded = self.byte_level.encode(text, add_special_tokens=False)
-        ids, spans = np.array(coded.ids, np.int64), np.array(coded.offsets, np.int64).reshape(-1, 2)
+        ids, spans = np.array(coded.ids, np.int64), _flat(coded.offsets).reshape(-1, 2)
         points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
         place = np.r_[0, np.cumsum(1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF))]
         return Tokens(ids, byte_ends(place[spans[:, 0]], place[spans[:, 1]], self.a_sizes[ids]),
@@ -134,18 +128,19 @@ class PairEncoder:
     def encode_b(self, text: str) -> Tokens:
         """Tokens of ``text``, which begins with the space that the model adds itself."""
         coded = [(p.id, p.begin, p.end) for p in self.pieces.encode(text[1:], return_type="proto").pieces]
-        ids, begin, end = np.array(coded, np.int64).reshape(-1, 3).T
+        ids, begin, end = _flat(coded).reshape(-1, 3).T
         return Tokens(ids, byte_ends(begin + 1, end + 1, self.b_sizes[ids]),
-                      b"".join([self.b_bytes[i] for i, *_ in coded]))
+                      b"".join([self.b_bytes[i] for i, _, _ in coded]))
 
 
 # ------------------------------------------------------------------- units
 class UnitAligner:
-    """Alignments of units of text, remembered up to ``memo_bytes``.
+    """Alignments of units of text, remembered until they take ``memo_bytes``.
 
-    A unit has a number, at which the lists hold its token counts, its links
-    (id pairs as one number) and its groups as text: A ids, "|" and B ids, with
-    ";" between groups. ``broken`` units are not reproduced by both tokenizers.
+    A unit has a number. At its place ``sizes`` has whether the tokenizers fail
+    to give it back, and its number of A tokens, B tokens and groups; ``groups``
+    has A ids, "|" and B ids, with ";" between groups; ``links`` has the ids
+    linked in each group, as bytes of A id << 32 | B id.
     """
 
     def __init__(self, encoder: PairEncoder, memo_bytes: int = MEMO_BYTES) -> None:
@@ -155,169 +150,188 @@ class UnitAligner:
     def forget(self) -> None:
         self.number: dict[str, int] = {}
         self.used = 0
-        self.broken: list[bool] = []
-        self.sizes: list[tuple[int, int, int]] = []
+        self.sizes = np.zeros((1_024, 4), np.int64)
         self.groups: list[str] = []
-        self.links: list[np.ndarray] = []
-
-    @property
-    def full(self) -> bool:
-        return self.used > self.memo_bytes
+        self.links: list[bytes] = []
+
+    def _keep(self, units: list[str], sizes: np.ndarray, groups: list[str], links: list[bytes]) -> None:
+        first = len(self.groups)
+        self.number.update(zip(units, range(first, first + len(units))))
+        self.groups += groups
+        self.links += links
+        while len(self.groups) > len(self.sizes):
+            self.sizes = np.concatenate([self.sizes, np.zeros_like(self.sizes)])
+        self.sizes[first:len(self.groups)] = sizes
+        self.used += BYTES_PER_UNIT * len(units) + sum(map(len, chain(units, groups, links)))
 
     def units(self, text: str) -> list[str]:
-        """``text`` with a space before it, in units; a leading single space is left out."""
+        """``text`` with a space before it, in units; a single space that begins one is left out."""
         if not self.encoder.has_units:
             return [text]
         if not (text[:1].isspace() or text[-1:].isspace() or _SPACES_MEET.search(text)):
             return text.replace("\n", " \n").split(" ")
         return [u[1:] if u[0] == " " and u[1:] and not u[1].isspace() else u for u in UNIT.split(" " + text)]
 
-    def whole(self, unit: str) -> str:
-        """The passage that a unit stands for."""
+    def passage(self, unit: str) -> str:
+        """The text that a unit stands for."""
         return unit if self.encoder.has_units and unit[:1].isspace() else " " + unit
 
     def learn(self, units: set[str]) -> None:
-        """Align units not met before."""
-        new = [u for u in units if u not in self.number]
+        """Align units not met before, words apart from the marks that end them."""
+        new = units.difference(self.number)
+        parts = {}
+        if self.encoder.has_marks:
+            parts = {u: (core, "x" + u[len(core):]) for u in new
+                     if (core := u.rstrip(MARKS)) != u and core != "x" and core[-1:].isalpha()}
+            new = new.difference(parts).union(chain.from_iterable(parts.values()), ["x"] * bool(parts))
+            new.difference_update(self.number)
         joined = [u for u in new if self.encoder.has_units and not u[-1:].isspace()]
         for start in range(0, len(joined), UNITS_AT_ONCE):
             self._align(joined[start:start + UNITS_AT_ONCE])
-        for unit in set(new).difference(joined):
+        for unit in new.difference(joined):
             self._align([unit])
+        if parts:
+            self._join(list(parts), parts.values())
+
+    def _join(self, units: list[str], parts: Iterable[tuple[str, str]]) -> None:
+        """Units from words and their marks, which were aligned behind the letter x."""
+        x = self.number["x"]
+        words, marks = ([self.number[p] for p in each] for each in zip(*parts))
+        sizes = self.sizes[words] + self.sizes[marks] - self.sizes[x]
+        skip, skipped = len(self.groups[x]), len(self.links[x])
+        self._keep(units, np.column_stack([sizes[:, 0] > 0, sizes[:, 1:]]),
+                   [self.groups[i] + self.groups[j][skip:] for i, j in zip(words, marks)],
+                   [self.links[i] + self.links[j][skipped:] for i, j in zip(words, marks)])
 
     def _align(self, units: list[str]) -> None:
-        """Align ``units`` as one text; if it isn't reproduced, each half by itself."""
-        passages = [self.whole(u) for u in units]
-        # Text that does not begin with a space gets a word before it, whose group is dropped.
-        lead = "" if passages[0][0] == " " else " x"
+        """Align ``units`` as one text; if it is not given back, each half by itself."""
+        passages = [self.passage(u) for u in units]
+        # Units follow a word in most texts, so one stands before them and is left out again.
+        lead = " x" if self.encoder.has_units else ""
         text = lead + "".join(passages)
         data = text.encode("utf-8", "surrogatepass")
         a, b = self.encoder.encode_a(text), self.encoder.encode_b(text)
-        broken = a.text != data or b.text != data
-        if broken and len(units) > 1:
+        if a.text != data or b.text != data:
+            if len(units) == 1:
+                self._keep(units, np.array([[1, 0, 0, 0]]), [""], [b""])
+                return
             half = len(units) // 2
             self._align(units[:half])
             self._align(units[half:])
             return
-        if broken:
-            self._keep(units[0], True, (0, 0, 0), "", np.zeros(0, np.int64))
-            return
-        cuts, last_a, last_b = np.intersect1d(a.ends, b.ends, return_indices=True)
-        pairs = a.ids[last_a] << 32 | b.ids[last_b]
-        names_a, names_b = list(map(str, a.ids.tolist())), list(map(str, b.ids.tolist()))
-        begin_a, begin_b = [0, *(last_a + 1).tolist()], [0, *(last_b + 1).tolist()]
-        groups = [f"{','.join(names_a[i:j])}|{','.join(names_b[k:m])}" for i, j, k, m in
-                  zip(begin_a, begin_a[1:], begin_b, begin_b[1:])]
-        ends = len(lead) + np.cumsum([len(p.encode("utf-8", "surrogatepass")) for p in passages])
-        until = np.searchsorted(cuts, ends, "right").tolist()
-        first = int(np.searchsorted(cuts, len(lead), "right"))
-        for unit, end in zip(units, until):
-            self._keep(unit, False, (begin_a[end] - begin_a[first], begin_b[end] - begin_b[first], end - first),
-                       ";".join(groups[first:end]), pairs[first:end])
-            first = end
-
-    def _keep(self, unit: str, broken: bool, sizes: tuple[int, int, int], groups: str, links: np.ndarray) -> None:
-        self.number[unit] = len(self.groups)
-        self.broken.append(broken)
-        self.sizes.append(sizes)
-        self.groups.append(groups)
-        self.links.append(links.copy())
-        self.used += BYTES_PER_UNIT + 4 * len(unit) + len(groups) + 8 * len(links)
-
-    def numbers(self, texts: list[str | None]) -> list[list[int]]:
-        """The units of each text by number; none for text that can't be aligned."""
+        cuts, last_a, last_b = np.intersect1d(a.ends, b.ends, assume_unique=True, return_indices=True)
+        ends = np.cumsum([len(lead), *(len(p.encode("utf-8", "surrogatepass")) for p in passages)])
+        group, token_a, token_b = (np.searchsorted(x, ends, "right") for x in (cuts, a.ends, b.ends))
+        names, linked = _group_names(a.ids, b.ids, last_a, last_b), (a.ids[last_a] << 32 | b.ids[last_b]).tobytes()
+        spans = list(zip(group.tolist(), group[1:].tolist()))
+        self._keep(units, np.column_stack([np.zeros(len(units)), *map(np.diff, (token_a, token_b, group))]),
+                   [";".join(names[i:j]) for i, j in spans], [linked[8 * i:8 * j] for i, j in spans])
+
+    def describe(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], list[bytes]]:
+        """Token and group counts, groups and links of each text."""
         split = [self.units(t) if t else [] for t in texts]
         self.learn(set().union(*split))
-        found = [[self.number[u] for u in units] for units in split]
-        return [[] if any(self.broken[n] for n in own) else own for own in found]
-
-
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-            yield batch.slice(start, TEXTS_AT_ONCE)
+        found = [list(map(self.number.__getitem__, units)) for units in split]
+        if self.sizes[:, 0].any():
+            found = [[] if self.sizes[own, 0].any() else own for own in found]
+        ends = np.cumsum([0, *map(len, found)])
+        each = self.sizes[np.fromiter(chain.from_iterable(found), np.int64), 1:]
+        sums = np.diff(np.vstack([np.zeros((1, 3), np.int64), np.cumsum(each, axis=0)])[ends], axis=0)
+        return (sums, [";".join(map(self.groups.__getitem__, own)) for own in found],
+                [b"".join(map(self.links.__getitem__, own)) for own in found])
+
+
+def _group_names(a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray) -> list[str]:
+    """Each group's ids as text; a group ends with the tokens at ``last_a`` and ``last_b``."""
+    names_a, names_b = list(map(str, a.tolist())), list(map(str, b.tolist()))
+    found, i, k = [], 0, 0
+    for j, m in zip((last_a + 1).tolist(), (last_b + 1).tolist()):
+        found.append(f"{names_a[i]}|{names_b[k]}" if j == i + 1 and m == k + 1 else
+                     f"{','.join(names_a[i:j])}|{','.join(names_b[k:m])}")
+        i, k = j, m
+    return found
 
 
 # --------------------------------------------------------------- operators
-def linked_ids(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
-    """``a_id``, ``b_id`` and ``n_links``: how often tokens of both end together in ``docs``."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = UnitAligner(PairEncoder(pair))
-        met = np.zeros(0, np.int64)
-
-        def counted() -> pa.RecordBatch:
-            sizes = [len(x) for x in aligner.links]
-            pairs, at = np.unique(np.concatenate([np.zeros(0, np.int64), *aligner.links]), return_inverse=True)
-            totals = np.zeros(len(pairs), np.int64)
-            np.add.at(totals, at, np.repeat(np.resize(met, len(sizes)), sizes))
-            return pa.RecordBatch.from_arrays(
-                [pa.array(pairs >> 32), pa.array(pairs & 0xFFFFFFFF), pa.array(totals)],
-                names=["a_id", "b_id", "n_links"])
-
-        for part in _slices(batches):
-            if aligner.full:
-                yield counted()
-                aligner.forget()
-                met = met[:0]
-            used = [n for own in aligner.numbers(part.column(0).to_pylist()) for n in own]
-            new = np.bincount(np.array(used, np.int64), minlength=len(aligner.groups))
-            new[:len(met)] += met
-            met = new
-        yield counted()
-
-    return (docs.select("text").mapInArrow(count, "a_id long, b_id long, n_links long")
-            .groupBy("a_id", "b_id").agg(F.sum("n_links").alias("n_links")).where("n_links > 0"))
-
+def align(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
+    """Both tokenizers' groups in the whole text of each row (``doc_id``, ``text``).
 
-def link_counts(links: DataFrame) -> LinkCounts:
-    """``links`` as found by ``linked_ids``, for ``align``.
-
-    They are at most as many as both vocabularies have bytes.
-    """
-    table = links.select("a_id", "b_id", "n_links").toPandas()
-    best = table.groupby("b_id")["n_links"].transform("max") == table["n_links"]
-    pairs = (table["a_id"].to_numpy(np.int64) << 32) | table["b_id"].to_numpy(np.int64)
-    order = np.argsort(pairs)
-    return LinkCounts(pairs[order], table["n_links"].to_numpy(np.int64)[order], best.to_numpy(bool)[order])
-
-
-def align(docs: DataFrame, pair: TokenizerPair, counts: LinkCounts) -> DataFrame:
-    """Both tokenizers' groups in each row's whole text.
-
-    Returns ``doc_id``, the number of A tokens (``n_a``), B tokens (``n_b``),
-    groups and links, how many links hold the pair that is most frequent for
-    their B id (``n_best``, ties included), the sum of the links' counts, and
-    ``groups``: "a1,a2|b1;a3|b2,b3" with the ids of each group.
+    Returns ``doc_id``, the number of A tokens (``n_a``), B tokens (``n_b``) and
+    groups, ``groups`` ("a1,a2|b1;a3|b2,b3" with the ids of each group), and
+    ``links``: for each group the two ids that end it, as little-endian 64-bit
+    numbers A id << 32 | B id.
 
     The texts are read with a space before them, which the B model adds itself.
     NULL and empty texts and those that a tokenizer does not give back byte by
-    byte have no tokens: all numbers are 0 and ``groups`` is empty. Special
+    byte have no tokens: all numbers are 0 and the other columns empty. Special
     tokens written in a text are plain text. Repeated rows are aligned
     separately; other columns are not read.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = UnitAligner(PairEncoder(pair))
-        values = np.zeros((0, 6), np.int64)
-        for part in _slices(batches):
-            if aligner.full:
-                aligner.forget()
-                values = values[:0]
-            texts = aligner.numbers(part.column(1).to_pylist())
-            values = np.concatenate([values, _unit_values(aligner, len(values), counts)])
-            sums = np.array([values[own].sum(axis=0) for own in texts], np.int64).reshape(-1, 6)
-            groups = [";".join([aligner.groups[n] for n in own]) for own in texts]
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), *(pa.array(c) for c in np.ascontiguousarray(sums.T)), pa.array(groups, pa.string())],
-                names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                if aligner.used > aligner.memo_bytes:
+                    aligner.forget()
+                sizes, groups, links = aligner.describe(part.column(1).to_pylist())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), *(pa.array(np.ascontiguousarray(c)) for c in sizes.T),
+                     pa.array(groups, pa.string()), pa.array(links, pa.binary())],
+                    names=["doc_id", "n_a", "n_b", "n_groups", "groups", "links"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, ALIGNED)
 
 
-def _unit_values(aligner: UnitAligner, start: int, counts: LinkCounts) -> np.ndarray:
-    """Numbers of tokens, groups, links, best links and the sum of counts of units from ``start`` on."""
-    links = aligner.links[start:]
-    count, best = counts.of(np.concatenate([np.zeros(0, np.int64), *links]))
-    ends = np.cumsum([0, *map(len, links)])
-    between = lambda values: np.diff(np.r_[0, np.cumsum(values)][ends])
-    sizes = np.array(aligner.sizes[start:], np.int64).reshape(-1, 3)
-    return np.column_stack([sizes, np.diff(ends), between(best), between(count)])
+def linked_ids(aligned: DataFrame) -> DataFrame:
+    """``a_id``, ``b_id`` and ``n_links``: how many links of all rows hold each pair of ids."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[bytes] = []
+
+        def counted() -> pa.RecordBatch:
+            pairs, n = np.unique(np.frombuffer(b"".join(held), np.int64), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(pairs >> 32), pa.array(pairs & 0xFFFFFFFF), pa.array(n)],
+                                              names=["a_id", "b_id", "n_links"])
+
+        size = 0
+        for batch in batches:
+            for links in batch.column(0).to_pylist():
+                held.append(links)
+                size += len(links) // 8
+                if size > LINKS_AT_ONCE:
+                    yield counted()
+                    held, size = [], 0
+        yield counted()
+
+    return (aligned.select("links").mapInArrow(count, "a_id long, b_id long, n_links long")
+            .groupBy("a_id", "b_id").agg(F.sum("n_links").alias("n_links")))
+
+
+def rate_links(aligned: DataFrame) -> DataFrame:
+    """``aligned`` with measures of how usual its links are, in place of ``links``.
+
+    Added are ``n_links``; ``n_best``, the links whose pair of ids is the most
+    frequent one of its B id in all rows, ties included; and ``count_sum``, the
+    links' frequencies added up. ``aligned`` is read twice and should be stored.
+    """
+    # At most as many pairs as both vocabularies have bytes.
+    table = linked_ids(aligned).toPandas()
+    codes = (table["a_id"].to_numpy(np.int64) << 32) | table["b_id"].to_numpy(np.int64)
+    most = table.groupby("b_id")["n_links"].transform("max") == table["n_links"]
+    order = np.argsort(codes)
+    pairs, counts, best = codes[order], table["n_links"].to_numpy(np.int64)[order], most.to_numpy(bool)[order]
+    others = [c for c in aligned.columns if c != "links"]
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = []
+            for links in batch.column(len(others)).to_pylist():
+                at = np.searchsorted(pairs, np.frombuffer(links, np.int64))
+                sums.append((len(at), int(best[at].sum()), int(counts[at].sum())))
+            added = np.array(sums, np.int64).reshape(-1, 3)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:-1], *(pa.array(np.ascontiguousarray(c)) for c in added.T)],
+                names=[*others, "n_links", "n_best", "count_sum"])
+
+    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in aligned.select(*others).schema)
+    return aligned.select(*others, "links").mapInArrow(rate, f"{kept}, n_links long, n_best long, count_sum long")

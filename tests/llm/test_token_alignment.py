@@ -85,19 +85,19 @@ def test_odd_texts(spark, plain, tmp_path):
     assert sum(r.n_a == 0 for r in found) < 10
 
 
-def test_no_texts(spark, no_docs):
-    pair = token_alignment.read_pair()
-    counts = token_alignment.link_counts(token_alignment.linked_ids(no_docs, pair))
-    assert token_alignment.align(no_docs, pair, counts).count() == 0
+def test_no_texts(no_docs):
+    aligned = token_alignment.align(no_docs, token_alignment.read_pair())
+    assert token_alignment.rate_links(aligned).count() == 0
 
 
 def test_a_full_memo_changes_nothing(plain):
-    aligner = token_alignment.UnitAligner(token_alignment.PairEncoder(token_alignment.read_pair()), 50_000)
+    encoder = token_alignment.PairEncoder(token_alignment.read_pair())
+    aligner = token_alignment.UnitAligner(encoder, memo_bytes=50_000)
     for start in range(0, 4_000, 100):
-        if aligner.full:
+        if aligner.used > aligner.memo_bytes:
             aligner.forget()
-        text = " ".join(f"word{n} nächste" for n in range(start, start + 100))
-        units, = aligner.numbers([text])
+        text = " ".join(f"word{n}, nächste{n} x{n}." for n in range(start, start + 100))
+        (sizes,), (groups,), _ = aligner.describe([text])
         a, b = plain(text)
-        assert sum(aligner.sizes[n][0] for n in units) == len(a) and sum(aligner.sizes[n][1] for n in units) == len(b)
-        assert aligner.used < 50_000 + 100 * 1_000
+        assert sizes.tolist() == [len(a), len(b), groups.count("|")]
+        assert aligner.used < 200_000
