@@ -36,9 +36,9 @@ from hoopcast.llm.tokens import read_tokenizer
 PIECE_FILE = "piece_bpe_32k.model"
 TEXTS_AT_ONCE = 512
 UNITS_AT_ONCE = 2_000
-MEMO_BYTES = 128_000_000
+MEMO_BYTES = 112_000_000
 BYTES_PER_UNIT = 250  # of a remembered unit, besides its texts and links
-LINKS_AT_ONCE = 4_000_000
+LINKS_AT_ONCE = 1_000_000
 # Marks that end a word. They are aligned apart from a word that ends in a letter.
 MARKS = "!#$%&()*+,-./:;<=>?@[]^_`{|}~\"'"
 UNIT = re.compile(r"(?<=\S)(?=[ \n])")
