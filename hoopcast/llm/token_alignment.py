@@ -145,15 +145,26 @@ class UnitAligner:
 
     def __init__(self, encoder: PairEncoder, memo_bytes: int = MEMO_BYTES) -> None:
         self.encoder, self.memo_bytes = encoder, memo_bytes
-        self.forget()
+        self._clear()
 
-    def forget(self) -> None:
+    def _clear(self) -> None:
         self.number: dict[str, int] = {}
+        self.latest: set[str] = set()
         self.used = 0
         self.sizes = np.zeros((1_024, 4), np.int64)
         self.groups: list[str] = []
         self.links: list[bytes] = []
 
+    def make_room(self) -> None:
+        """Once the memory is used up, forget all units but those of the latest texts."""
+        if self.used > self.memo_bytes:
+            units = list(self.latest)
+            at = [self.number[u] for u in units]
+            kept = self.sizes[at], [self.groups[i] for i in at], [self.links[i] for i in at]
+            self._clear()
+            if len(units) * BYTES_PER_UNIT < self.memo_bytes / 2:
+                self._keep(units, *kept)
+
     def _keep(self, units: list[str], sizes: np.ndarray, groups: list[str], links: list[bytes]) -> None:
         first = len(self.groups)
         self.number.update(zip(units, range(first, first + len(units))))
@@ -229,8 +240,10 @@ class UnitAligner:
 
     def describe(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], list[bytes]]:
         """Token and group counts, groups and links of each text."""
+        self.make_room()
         split = [self.units(t) if t else [] for t in texts]
-        self.learn(set().union(*split))
+        self.latest = set().union(*split)
+        self.learn(self.latest)
         found = [list(map(self.number.__getitem__, units)) for units in split]
         if self.sizes[:, 0].any():
             found = [[] if self.sizes[own, 0].any() else own for own in found]
@@ -272,8 +285,6 @@ def align(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(start, TEXTS_AT_ONCE)
-                if aligner.used > aligner.memo_bytes:
-                    aligner.forget()
                 sizes, groups, links = aligner.describe(part.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), *(pa.array(np.ascontiguousarray(c)) for c in sizes.T),

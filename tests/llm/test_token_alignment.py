@@ -94,8 +94,6 @@ def test_a_full_memo_changes_nothing(plain):
     encoder = token_alignment.PairEncoder(token_alignment.read_pair())
     aligner = token_alignment.UnitAligner(encoder, memo_bytes=50_000)
     for start in range(0, 4_000, 100):
-        if aligner.used > aligner.memo_bytes:
-            aligner.forget()
         text = " ".join(f"word{n}, nächste{n} x{n}." for n in range(start, start + 100))
         (sizes,), (groups,), _ = aligner.describe([text])
         a, b = plain(text)
