@@ -85,6 +85,8 @@ class LineRuns:
 
     def common(self) -> DataFrame:
         """Keys found in at least ``min_docs`` documents of all batches."""
+        if not self._runs():
+            return self.tables.spark.createDataFrame([], "key_a long, key_b long")
         return _merged(self._runs()).where(F.col("n_docs") >= self.min_docs).select(*KEY)
 
 
@@ -128,7 +130,8 @@ def dedup_lines(batches: Iterable[DataFrame], docs: DataFrame, min_docs: int = M
     """``docs`` without lines found in ``min_docs`` documents of ``batches``.
 
     ``batches`` are the parts in which ``docs`` arrived; together they hold
-    each of its rows once.
+    each of its rows once, or those rows whose lines are to count. Without any,
+    every line stays.
     """
     runs = LineRuns(docs.sparkSession, min_docs, min_chars)
     for batch in batches:

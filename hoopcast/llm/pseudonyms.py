@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 ROUNDS = 5  # each changes both halves
 # Days from 1900-01-01 to 2100-01-01 are 150 * 487, so a day is a pair of numbers.
 FIRST_DAY, DAY_HALVES = "1900-01-01", (150, 487)
-EMAIL = r"(?<![\w.+%-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+EMAIL = r"(?<![\w.+%-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,126}"
 COUNTRY = (r"(?:\+|00)(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})")
 # What follows a country code or a leading zero: pairs, three groups, or an area and a number.
 _GROUPS = (r"(?:[1-9](?:[ .-]?[0-9]{2}){4}|[1-9][0-9]{2}(?:[ .-][0-9]{2,3}){2,3}"

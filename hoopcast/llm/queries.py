@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopcast.llm import (embedding_pairs, graph_search, line_dedup, mixing, packing, pseudonyms, quality,
-                          simhash, token_alignment, toxicity, wavelet, whitening)
+                          secret_scan, simhash, token_alignment, toxicity, wavelet, whitening)
 from hoopcast.llm.work_tables import WorkTables
 
 ARRIVALS = 4
@@ -74,6 +74,49 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
         "n_tokens", "ids_crc32")
 
 
+def _labelled_findings(spark: SparkSession, folder: str, tables: WorkTables) -> DataFrame:
+    """Credential candidates of the labelled texts, 1 for real ones."""
+    texts = _table(spark, folder, "credential_texts").select(F.col("text_id").alias("doc_id"), "text")
+    verdicts = _table(spark, folder, "credential_verdicts").withColumnRenamed("text_id", "doc_id")
+    return tables.write(secret_scan.labelled(secret_scan.candidates(texts), verdicts), "labelled")
+
+
+def credentials_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Every credential candidate in the documents, judged by a forest.
+
+    It learns from ``credential_texts`` and their ``credential_verdicts``.
+    """
+    docs, tables = _table(spark, folder, "documents"), WorkTables(spark, "findings")
+    dictionary = secret_scan.common_words(docs)
+    model = secret_scan.train_filter(_labelled_findings(spark, folder, tables), dictionary)
+    return secret_scan.scan_secrets(secret_scan.candidates(docs), dictionary, model)
+
+
+def credential_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision and recall of the secret scan on labelled texts, as one row.
+
+    Texts are dealt into five parts by their id, and each part is judged by a
+    forest that learned from the other four.
+    """
+    findings = _labelled_findings(spark, folder, WorkTables(spark, "accuracy"))
+    texts = _table(spark, folder, "credential_texts")
+    dictionary = secret_scan.common_words(texts)
+    part, found = F.pmod(F.col("doc_id"), F.lit(5)), None
+    for held_out in range(5):
+        model = secret_scan.train_filter(findings.where(part != held_out), dictionary)
+        own = secret_scan.judged(findings.where(part == held_out), dictionary, model).where("score > 0.5")
+        found = own if found is None else found.unionByName(own)
+    reported = found.groupBy("doc_id", "candidate").agg(F.max("label").alias("label"))
+    real = (_table(spark, folder, "credential_verdicts").join(texts, "text_id")
+            .where("is_real and candidate <> '' and contains(text, candidate)")
+            .select("text_id", "candidate").distinct().agg(F.count(F.lit(1)).alias("n_real")))
+    counts = reported.agg(F.count(F.lit(1)).alias("n_found"), F.count_if(F.col("label") == 1).alias("n_correct"))
+    share = lambda divisor: F.try_divide(F.col("n_correct").cast("double"), F.col(divisor))
+    # Both sides are one row.
+    return (real.crossJoin(counts).withColumn("precision", share("n_found")).withColumn("recall", share("n_real"))
+            .select("n_real", "n_found", "n_correct", "precision", "recall"))
+
+
 def lines_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the lines that ten or more documents share.
 

@@ -18,8 +18,9 @@ from collections.abc import Iterable
 
 import numpy as np
 
+from hoopcast.llm.word_memo import MEMO_BYTES, WordMemo
+
 DEFAULT_FILE = "byte_bpe_50k.json"
-MEMO_WORDS = 1_200_000
 _RUN_OF_SPACE = re.compile(r"[ \n](?=\s)")
 _encoders: dict[str, "TextEncoder"] = {}
 
@@ -50,14 +51,14 @@ class TextEncoder:
     word after it.
     """
 
-    def __init__(self, definition: str, memo_words: int = MEMO_WORDS) -> None:
+    def __init__(self, definition: str, memo_bytes: int = MEMO_BYTES) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.added = re.compile("|".join(map(re.escape, added)) or "(?!)")
-        self.memo_words = memo_words
-        self.memo: dict[str, bytes] = {}
+        self.memo = WordMemo(memo_bytes)
+        self.latest: set[str] = set()
         self.newline_bytes = len(self._whole("\n"))
 
     def _whole(self, text: str) -> bytes:
@@ -82,15 +83,18 @@ class TextEncoder:
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
+        self.memo.make_room(self.latest)
         known = self.memo.get
         coded: list = []
         gaps: list[tuple[list, list[int], list[str]]] = []
+        cut: list[list[str]] = []
         for text in texts:
             if text[:1].isspace() or text[-2:].isspace() or _RUN_OF_SPACE.search(text) \
                     or self.added.search(text):
                 coded.append(self._whole(text))
                 continue
             words = ("\n" + text).replace("\n", " \n").split(" ")[1:]
+            cut.append(words)
             parts = list(map(known, words))
             missing = [i for i, ids in enumerate(parts) if ids is None] if None in parts else []
             if missing:
@@ -101,8 +105,8 @@ class TextEncoder:
             for parts, missing, words in gaps:
                 for i, word in zip(missing, words):
                     parts[i] = new[word]
-            if len(self.memo) + len(new) > self.memo_words:
-                self.memo.clear()
-            self.memo.update(new)
+            self.memo.remember(new)
+            if self.memo.used > self.memo.most_bytes:
+                self.latest = set().union(*cut)
         return [ids if isinstance(ids, bytes) else b"".join(ids)[self.newline_bytes:]
                 for ids in coded]

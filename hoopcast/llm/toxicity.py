@@ -26,20 +26,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoopcast.llm.word_memo import WordMemo
+
 TRAINING_ROWS = 10_000
 LANDMARKS = 160
 DECAY = 0.8
 SPAN = 5
 SHARPNESS = 4
 NEAR = 0.4
-MEMO_WORDS = 1_000_000
+MEMO_BYTES = 64_000_000
 LONGEST = 40
 CODES = 1 << 18
 EDGE = "#*$%&|<>.,;:!?\"'()[]{}=-_~`"
 SENTENCE = re.compile(r"[.!?\n]+(?=\s|$)|\n")
 # Four or more characters that stand alone, as in "i d i o t".
 SPACED = re.compile(r"(?<!\S)[^\w\s]*\w(?:[^\w\s]*\s+[^\w\s]*\w){3,}(?!\w)")
-SPREAD = re.compile(r"\w(?:[\W_]+\w)+")
+SPREAD = re.compile(r"[^\W_](?:[\W_]+[^\W_])+")
 ALIKE = str.maketrans("013457@$!", "oieastasi")
 _GAPS = [(a, b, DECAY ** (b - 2)) for a, b in combinations(range(1, SPAN), 2)]
 
@@ -169,21 +171,23 @@ class SentenceReader:
     def __init__(self, landmarks: Landmarks) -> None:
         self.landmarks = landmarks
         self.sizes = sorted({len(w) for w in landmarks.words})
-        self.far: set[str] = set()
-        self.near: dict[str, np.ndarray] = {}
+        # Landmark values of words near a landmark, None for far ones.
+        self.known = WordMemo(MEMO_BYTES)
+        self.latest: set[str] = set()
 
     def learn(self, words: set[str]) -> None:
-        """Sort words not met before into near and far ones."""
-        new = list(words - self.far - self.near.keys())
-        if len(self.far) + len(new) > MEMO_WORDS:
-            self.far.clear()
+        """Compare words not met before with the landmarks."""
+        self.known.make_room(self.latest)
+        self.latest = words
+        new = list(words.difference(self.known))
+        found: dict[str, np.ndarray | None] = dict.fromkeys(new)
         written = ((w, s) for w in new for s in spellings(w, self.sizes))
         while pieces := list(islice(written, 20_000)):
             places, kernel = self.landmarks.compare([s for _, s in pieces])
             for place, values in zip(places, kernel):
                 word = pieces[place][0]
-                self.near[word] = np.maximum(values, self.near.get(word, 0))
-        self.far.update(w for w in new if w not in self.near)
+                found[word] = values if found[word] is None else np.maximum(values, found[word])
+        self.known.remember(found)
 
     def sentences(self, texts: list[str]) -> list[np.ndarray]:
         """Per text, one row of landmark values for each sentence near a landmark."""
@@ -193,9 +197,10 @@ class SentenceReader:
         out = []
         for text, own in zip(lowered, words):
             rows = []
-            if not self.near.keys().isdisjoint(own):
+            near = {w: values for w in own if (values := self.known[w]) is not None}
+            if near:
                 for sentence in SENTENCE.split(text):
-                    met = [self.near[w] for w in set(sentence.split()) if w in self.near]
+                    met = [near[w] for w in set(sentence.split()) if w in near]
                     if met:
                         rows.append(np.max(met, axis=0))
             out.append(np.array(rows, np.float32).reshape(len(rows), len(self.landmarks.words)))
@@ -263,14 +268,14 @@ def choose_landmarks(texts: DataFrame, count: int = LANDMARKS) -> list[str]:
     """Words of ``texts`` (``text``, ``toxic``) that mark toxic texts best.
 
     Counted are the different words that stand before a word, in toxic and in
-    clean texts. At most ``count`` words are returned.
+    clean texts. At most ``count`` words of two letters or more are returned.
     """
     words = F.split(F.lower("text"), r"[\x20\x09-\x0D]+")
     earlier = F.concat(F.array(F.lit("")), words)
     pairs = (texts.select("toxic", F.explode(F.arrays_zip(words.alias("word"), earlier.alias("before")))
                           .alias("pair"))
              .select("toxic", _strip(F.col("pair.word")).alias("word"), "pair.before")
-             .where(F.length("word").between(4, LONGEST)))
+             .where(F.length("word").between(2, LONGEST)))
     contexts = (pairs.groupBy("word", "before").agg(F.max("toxic").alias("toxic"), F.min("toxic").alias("sure"))
                 .groupBy("word").agg(F.sum("toxic").alias("toxic"),
                                      F.sum(1 - F.col("sure")).alias("clean"))

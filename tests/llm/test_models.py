@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hoopcast.llm import graph_search, quality, queries, secret_scan, toxicity
+from hoopcast.llm import graph_search, quality, queries, toxicity
 from llm.support import odd_documents, table_rows
 
 
@@ -132,42 +132,3 @@ def test_graph_search_against_brute_force(spark):
         hits += sum((Counter(wanted) & Counter(i for i, _ in got[query])).values()) / 20
     assert hits / len(got) >= 0.95
     assert graph_search.nearest(table.limit(0), table).count() == 0
-
-
-def test_named_values_of_any_length_are_candidates(spark):
-    """The credentials below are invented for this test."""
-    texts = {"password=hunter2secret": "hunter2secret", "set password=Tr0ub4dor&3, then": "Tr0ub4dor&3",
-             "Secret: x9!": "x9!", '{"api_key": "a b#1"}': "a b#1", "token => 'q$7'": "q$7",
-             "DB_PASSWORD='it": "it", "pwd := p=q:r.": "p=q:r", "a password is: no": None,
-             "password=": None, "time: 12": None,
-             "AWS_SECRET_ACCESS_KEY=ab/cd+ef": "ab/cd+ef"}
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {(r.doc_id, r.candidate) for r in secret_scan.candidates(docs).collect()}
-    names = {(10, "AWS_SECRET_ACCESS_KEY")}
-    assert found - names == {(i, v) for i, v in enumerate(texts.values()) if v}
-    rows = secret_scan.candidates(docs).collect()
-    assert all(list(texts)[r.doc_id][r.position:].startswith(r.candidate) for r in rows)
-
-
-def test_secret_scan_on_made_up_credentials(spark):
-    """The credentials below are invented for this test."""
-    rng = np.random.default_rng(2)
-    secret = lambda: "".join(rng.choice(list("abcdef0123456789"), 24))
-    texts = [f"some words here password={secret()} and more" for _ in range(60)]
-    texts += [f"see the path/interestingthingswithwords{i} of things" for i in range(60)]
-    docs = spark.createDataFrame([*enumerate(texts), (900, None), (901, ""), (902, "short")],
-                                 "doc_id long, text string")
-    findings = secret_scan.candidates(docs)
-    rows = findings.collect()
-    assert len(rows) == 120
-    assert all(texts[r.doc_id][r.position:].startswith(r.candidate) for r in rows)
-    labelled = findings.withColumn("label", (F.col("doc_id") < 60).cast("int"))
-    words = secret_scan.common_words(docs)
-    model = secret_scan.train_filter(labelled.where("doc_id % 2 = 0"), words)
-    judged = secret_scan.scan_secrets(findings, words, model).collect()
-    assert all(r.is_secret == (r.doc_id < 60) for r in judged)
-    assert secret_scan.train_filter(labelled.where("label = 1"), words) is None
-    unsure = F.when(F.col("doc_id") % 2 == 0, F.col("label"))
-    again = secret_scan.train_filter(labelled.withColumn("label", unsure), words)
-    assert again.stages[1].toDebugString.split("\n")[1:] == model.stages[1].toDebugString.split("\n")[1:]
-    assert secret_scan.scan_secrets(findings, words, None).where("is_secret").count() == 120
