@@ -20,8 +20,12 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that ten or more of them share."""
-    return line_dedup.dedup_lines([docs], docs).select("document.*")
+    """Documents without the lines that ten or more of them share.
+
+    Near copies of a document count as one, or else they would all lose their
+    whole text before one of them is kept.
+    """
+    return line_dedup.dedup_lines([simhash.keep_one_each(docs)], docs).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
