@@ -38,6 +38,18 @@ def line_key(line: Column) -> Column:
     return ascii_lower(F.btrim(line, F.lit(SPACES)))
 
 
+def least_passage(text: Column, n_words: int = 5) -> Column:
+    """The smallest hash among a text's passages of ``n_words`` words.
+
+    Copies share it, and so do most copies with a few changes. Texts that share
+    only some passages rarely do.
+    """
+    words = F.filter(F.split(ascii_lower(F.coalesce(text, F.lit(""))), f"[{SPACES}]"), lambda w: w != "")
+    return F.get(F.transform(F.array(words), lambda w: F.array_min(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(w) - (n_words - 1), F.lit(1))),
+        lambda i: F.xxhash64(F.slice(w, i, n_words))))), F.lit(0))
+
+
 def _keyed_lines(docs: DataFrame, identity: list[Column], min_chars: int) -> DataFrame:
     """One row per line whose key is long enough, with its position from 0."""
     line = F.posexplode(lines_of(F.col("text"))).alias("position", "line")
@@ -74,9 +86,13 @@ class LineRuns:
             for old in full:
                 self.tables.remove(old)
 
-    def add(self, docs: DataFrame) -> None:
-        """Count a batch of new documents, each row being one document."""
-        rows = docs.select("text", F.monotonically_increasing_id().alias("row"))
+    def add(self, docs: DataFrame, origin: Column | None = None) -> None:
+        """Count a batch of new documents.
+
+        Each row is one document, unless rows with an equal ``origin`` are to count as one.
+        """
+        own = F.monotonically_increasing_id() if origin is None else origin
+        rows = docs.select("text", own.alias("row"))
         once = _keyed_lines(rows, [F.col("row")], self.min_chars).select("row", *KEY).distinct()
         counts = once.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_docs"))
         for run in self._runs():
@@ -126,14 +142,14 @@ def drop_common_lines(docs: DataFrame, common: DataFrame,
 
 
 def dedup_lines(batches: Iterable[DataFrame], docs: DataFrame, min_docs: int = MIN_DOCS,
-                min_chars: int = MIN_CHARS) -> DataFrame:
+                min_chars: int = MIN_CHARS, origin: Column | None = None) -> DataFrame:
     """``docs`` without lines found in ``min_docs`` documents of ``batches``.
 
     ``batches`` are the parts in which ``docs`` arrived; together they hold
-    each of its rows once, or those rows whose lines are to count. Without any,
-    every line stays.
+    each of its rows once. Without any, every line stays. Rows of a batch with an
+    equal ``origin`` count as one document.
     """
     runs = LineRuns(docs.sparkSession, min_docs, min_chars)
     for batch in batches:
-        runs.add(batch)
+        runs.add(batch, origin)
     return drop_common_lines(docs, runs.tables.write(runs.common(), "common"), min_chars)
