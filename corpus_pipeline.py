@@ -8,6 +8,7 @@ executor costs one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hoopcast.llm import line_dedup, mixing, packing, simhash, toxicity
 from hoopcast.llm.work_tables import WorkTables
@@ -22,10 +23,11 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that ten or more of them share.
 
-    Near copies of a document count as one, or else they would all lose their
-    whole text before one of them is kept.
+    Copies of a document count as one, or else they would all lose their whole
+    text before one of them is kept.
     """
-    return line_dedup.dedup_lines([simhash.keep_one_each(docs)], docs).select("document.*")
+    copies = line_dedup.least_passage(F.col("text"))
+    return line_dedup.dedup_lines([docs], docs, origin=copies).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
