@@ -1,12 +1,12 @@
 """Distributed minibatch training of the mean-and-spread network.
 
-One Spark job runs one epoch: every partition of the (standardized, cached)
-training rows runs minibatch Adam from the broadcast weights and optimizer
-moments, and returns its parameters with its row count. The driver averages
-them by rows (parameter averaging: Zinkevich et al. 2010, McMahan et al.
-2017); with one partition this is ordinary minibatch Adam. Rows never reach
-the driver; only one parameter vector per partition does, and above a small
-partition count the average itself is computed by Spark.
+One Spark job runs one epoch of minibatch Adam. The rows have places in one
+random order, and every epoch deals these places into batches anew. If the rows
+are spread over several workers, the workers run as one barrier stage: each
+computes the gradient of its rows of a batch, all exchange their gradients, and
+all take the same step. The result therefore does not depend on how many workers
+share the rows, apart from rounding. Rows never reach the driver; one parameter
+vector per epoch does.
 
 The kernels below are closures over NumPy only, so executors need nothing
 of this package.
@@ -14,6 +14,8 @@ of this package.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +28,6 @@ from hoopcast.operators.network import LAYERS
 BATCH_SIZE = 256
 LEARNING_RATE = 1e-3
 BETA_1, BETA_2, EPSILON = 0.9, 0.999, 1e-7
-# Averaged by collecting at most this many partition results on the driver;
-# more partitions are averaged by a Spark aggregation instead.
-DRIVER_AVERAGE_LIMIT = 16
 
 SHAPES = []
 for _name, _n_in, _n_out in LAYERS:
@@ -64,26 +63,43 @@ def initial_parameters(seed: int, target_mean: float, target_var: float) -> np.n
     return pack(params)
 
 
-def epoch_kernel(shared, batch_size: int, lr: float, seed: int, epoch: int,
-                 n_features: int, lv_min: float, lv_max: float):
-    """The per-partition training function for ``mapInPandas``."""
+def dealt_places(n_rows: int, seed: int, epoch: int) -> tuple[int, int]:
+    """Factor and offset that permute the places 0 to ``n_rows`` - 1 for one epoch."""
+    rng = np.random.default_rng([seed, epoch])
+    # Small enough for exact products of 64-bit numbers.
+    most = min(n_rows, 2 ** 62 // max(n_rows, 1))
+    factor = int(rng.integers(1, most + 1))
+    while math.gcd(factor, n_rows) > 1:
+        factor = factor % most + 1
+    return factor, int(rng.integers(0, n_rows))
+
+
+def epoch_kernel(shared, n_rows: int, together: bool, places: tuple[int, int], batch_size: int,
+                 lr: float, n_features: int, lv_min: float, lv_max: float):
+    """The training function of each worker, for ``mapInPandas``.
+
+    ``together`` says that other workers hold the rest of the ``n_rows`` rows.
+    """
     shapes = SHAPES
     b1, b2, eps = BETA_1, BETA_2, EPSILON
 
     def run(batches):
+        import base64 as _base64
+
         import numpy as _np
         import pandas as _pd
-        from pyspark import TaskContext
-
-        frames = [b for b in batches]
-        if not frames:
-            return
-        data = _pd.concat(frames, ignore_index=True)
-        x_all = _np.stack([data[f"z{i}"].to_numpy(_np.float64) for i in range(n_features)], 1)
-        y_all = data["y"].to_numpy(_np.float64)
+        from pyspark import BarrierTaskContext
+
+        worker = BarrierTaskContext.get() if together else None
+        names = [*(f"z{i}" for i in range(n_features)), "y"]
+        held = [(b[names].to_numpy(_np.float64), b["place"].to_numpy(_np.int64)) for b in batches]
+        data = _np.concatenate([_np.zeros((0, len(names))), *(d for d, _ in held)])
+        turn = (_np.concatenate([_np.zeros(0, _np.int64), *(p for _, p in held)]) * places[0] + places[1]) % n_rows
+        order = _np.argsort(turn)
+        data, turn = data[order], turn[order]
+        edges = _np.searchsorted(turn, _np.arange(0, n_rows + batch_size, batch_size))
         state = shared.value
-        theta, m, v, t = (state["theta"].copy(), state["m"].copy(), state["v"].copy(),
-                          int(state["t"]))
+        theta, m, v, t = state["theta"].copy(), state["m"].copy(), state["v"].copy(), int(state["t"])
 
         def unpack_(vec):
             out, at = {}, 0
@@ -93,14 +109,9 @@ def epoch_kernel(shared, batch_size: int, lr: float, seed: int, epoch: int,
                 at += size
             return out
 
-        pid = TaskContext.get().partitionId()
-        rng = _np.random.default_rng(seed * 1_000_003 + epoch * 7919 + pid)
-        order = rng.permutation(len(y_all))
         loss_sum = 0.0
-        for start in range(0, len(order), batch_size):
-            idx = order[start:start + batch_size]
-            x, y = x_all[idx], y_all[idx]
-            n = len(y)
+        for start, end in zip(edges, edges[1:]):
+            x, y = data[start:end, :-1], data[start:end, -1]
             p = unpack_(theta)
             a1 = x @ p["dense_1/w"].T + p["dense_1/b"]
             h1 = _np.maximum(a1, 0.0)
@@ -113,9 +124,9 @@ def epoch_kernel(shared, batch_size: int, lr: float, seed: int, epoch: int,
             lv = _np.clip(raw, lv_min, lv_max)
             var = _np.exp(lv) + 1e-6
             err = y - mu
-            loss_sum += float(_np.sum(0.5 * (lv + err * err / var)))
-            d_mu = (-err / var) / n
-            d_lv = 0.5 * (1.0 - err * err * _np.exp(lv) / (var * var)) / n
+            loss = float(_np.sum(0.5 * (lv + err * err / var)))
+            d_mu = -err / var
+            d_lv = 0.5 * (1.0 - err * err * _np.exp(lv) / (var * var))
             d_raw = d_lv * ((raw >= lv_min) & (raw <= lv_max))
             g = {"mu_head/w": d_mu[None, :] @ h3, "mu_head/b": _np.array([d_mu.sum()]),
                  "logvar_head/w": d_raw[None, :] @ h3,
@@ -127,21 +138,26 @@ def epoch_kernel(shared, batch_size: int, lr: float, seed: int, epoch: int,
             g["dense_2/w"], g["dense_2/b"] = dz2.T @ h1, dz2.sum(0)
             dz1 = (dz2 @ p["dense_2/w"]) * (a1 > 0)
             g["dense_1/w"], g["dense_1/b"] = dz1.T @ x, dz1.sum(0)
-            grad = _np.concatenate([g[key].reshape(-1) for key, _ in shapes])
+            # Sums over the rows of the batch held here: gradient, loss, rows.
+            sums = _np.concatenate([*(g[key].reshape(-1) for key, _ in shapes), [loss, len(y)]])
+            if together:
+                told = worker.allGather(_base64.b64encode(sums.tobytes()).decode())
+                sums = _np.sum([_np.frombuffer(_base64.b64decode(x)) for x in told], axis=0)
+            grad = sums[:-2] / sums[-1]
+            loss_sum += sums[-2]
             t += 1
             m = b1 * m + (1.0 - b1) * grad
             v = b2 * v + (1.0 - b2) * grad * grad
             step = lr * _np.sqrt(1.0 - b2 ** t) / (1.0 - b1 ** t)
             theta = theta - step * m / (_np.sqrt(v) + eps)
-        yield _pd.DataFrame({"n_rows": [len(y_all)], "loss_sum": [loss_sum], "steps": [t],
-                             "theta": [theta], "m": [m], "v": [v]})
+        if not together or worker.partitionId() == 0:
+            yield _pd.DataFrame({"loss_sum": [loss_sum], "steps": [t], "theta": [theta], "m": [m], "v": [v]})
 
     return run
 
 
 EPOCH_RESULT = T.StructType([
-    T.StructField("n_rows", T.LongType()), T.StructField("loss_sum", T.DoubleType()),
-    T.StructField("steps", T.LongType()),
+    T.StructField("loss_sum", T.DoubleType()), T.StructField("steps", T.LongType()),
     T.StructField("theta", T.ArrayType(T.DoubleType())),
     T.StructField("m", T.ArrayType(T.DoubleType())),
     T.StructField("v", T.ArrayType(T.DoubleType()))])
@@ -150,40 +166,21 @@ EPOCH_RESULT = T.StructType([
 def train_epoch(spark: SparkSession, rows: DataFrame, state: dict, epoch: int,
                 seed: int = 0, batch_size: int = BATCH_SIZE,
                 lr: float = LEARNING_RATE) -> tuple[dict, float, int]:
-    """One epoch over all partitions of ``rows`` (columns z0..z9 and y).
+    """One epoch over ``rows`` (columns z0..z9, y and ``place``, 0 to n - 1 in random order).
 
-    Returns the row-averaged state (``theta``, ``m``, ``v``, ``t``), the mean
-    training loss over rows during the epoch, and the number of rows.
+    Returns the new state (``theta``, ``m``, ``v``, ``t``), the mean training
+    loss over rows during the epoch, and the number of rows. All partitions
+    train at the same time, so the cluster needs a free core for each.
     """
     n_features = len([c for c in rows.columns if c.startswith("z")])
+    n_rows, together = rows.count(), rows.rdd.getNumPartitions() > 1
     shared = spark.sparkContext.broadcast(state)
-    kernel = epoch_kernel(shared, batch_size, lr, seed, epoch, n_features,
-                          LOG_VAR_MIN, LOG_VAR_MAX)
-    results = rows.mapInPandas(kernel, EPOCH_RESULT)
-    if rows.rdd.getNumPartitions() <= DRIVER_AVERAGE_LIMIT:
-        parts = results.collect()
-        total = sum(r.n_rows for r in parts)
-        weights = [r.n_rows / total for r in parts]
-        new = {k: sum(w * np.asarray(r[k]) for w, r in zip(weights, parts))
-               for k in ("theta", "m", "v")}
-        new["t"] = int(round(sum(w * r.steps for w, r in zip(weights, parts))))
-        loss = sum(r.loss_sum for r in parts) / total
-    else:
-        results = results.persist()
-        sums = results.agg(F.sum("n_rows").alias("n"), F.sum("loss_sum").alias("l"),
-                           F.sum(F.col("steps") * F.col("n_rows")).alias("s")).first()
-        total = int(sums.n)
-        exploded = results.select(
-            "n_rows", F.posexplode(F.arrays_zip("theta", "m", "v")).alias("pos", "e"))
-        avg = exploded.groupBy("pos").agg(
-            *[(F.sum(F.col(f"e.{k}") * F.col("n_rows")) / F.lit(total)).alias(k)
-              for k in ("theta", "m", "v")]).orderBy("pos").collect()
-        new = {k: np.array([r[k] for r in avg]) for k in ("theta", "m", "v")}
-        new["t"] = int(round(sums.s / total))
-        loss = sums.l / total
-        results.unpersist()
+    kernel = epoch_kernel(shared, n_rows, together, dealt_places(n_rows, seed, epoch), batch_size, lr,
+                          n_features, LOG_VAR_MIN, LOG_VAR_MAX)
+    result = rows.mapInPandas(kernel, EPOCH_RESULT, barrier=together).collect()[0]
     shared.unpersist()
-    return new, float(loss), total
+    new = {k: np.asarray(result[k]) for k in ("theta", "m", "v")} | {"t": result.steps}
+    return new, result.loss_sum / n_rows, n_rows
 
 
 def evaluation_kernel(shared, n_features: int, lv_min: float, lv_max: float):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hoopcast.functions.gaussian import clamp_sigma, gaussian_nll
 from hoopcast.operators import training as tr
 from hoopcast.operators.network import Bundle, load_bundle, with_network_outputs
+from hoopcast.operators.ranking import rank_rows
 from hoopcast.operators.training_data import (SPLIT_TRAIN, SPLIT_VALIDATION, check_split,
                                               chronological_split, date_cutoff,
                                               exact_median, fit_scaler)
@@ -23,10 +24,9 @@ from hoopcast.sources.store import TableStore
 MAX_EPOCHS = 60
 PATIENCE = 6
 MIN_DELTA = 1e-4
-# Rows per training partition: each partition runs its own minibatch Adam
-# between averages, so fewer, larger partitions track single-machine
-# training more closely.
-ROWS_PER_PARTITION = 50_000
+# Rows that one worker holds in memory, about 100 bytes each. More workers share
+# more rows; the trained weights do not depend on their number.
+ROWS_PER_WORKER = 2_000_000
 
 
 @dataclass
@@ -43,22 +43,23 @@ def standardized_rows(rows: DataFrame, scaler: list, label: str) -> DataFrame:
     return rows.select("game_id", "player_id", *z, F.col(label).cast("double").alias("y"))
 
 
-def partitioned_rows(rows: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION,
-                     n_rows: int | None = None) -> DataFrame:
-    """Cache standardized rows in a fixed number of key-hashed, sorted partitions,
-    so that a seed reproduces a training run."""
-    n_rows = rows.count() if n_rows is None else n_rows
-    n_parts = max(1, math.ceil(n_rows / rows_per_partition))
-    return (rows.repartition(n_parts, "game_id", "player_id")
-            .sortWithinPartitions("game_id", "player_id")
-            .persist(StorageLevel.MEMORY_AND_DISK))
+def shared_rows(rows: DataFrame, rows_per_worker: int = ROWS_PER_WORKER) -> DataFrame:
+    """Cache standardized rows with their ``place`` in a random order, spread over workers.
+
+    The order follows a hash of the keys, so a training run can be repeated.
+    There are never more partitions than cores, since all train together.
+    """
+    order = [F.xxhash64("game_id", "player_id"), F.col("game_id"), F.col("player_id")]
+    placed = rank_rows(rows, order, "place").withColumn("place", F.col("place") - 1)
+    workers = min(math.ceil(placed.count() / rows_per_worker), rows.sparkSession.sparkContext.defaultParallelism)
+    return placed.repartition(max(1, workers), "place").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def train_model(spark: SparkSession, training_rows: DataFrame, store: TableStore,
                 version: str = "hetero_trained", label: str = "next_points",
                 date_col: str = "next_game_date", max_epochs: int = MAX_EPOCHS,
                 patience: int = PATIENCE, min_delta: float = MIN_DELTA, seed: int = 0,
-                rows_per_partition: int = ROWS_PER_PARTITION) -> TrainingRun:
+                rows_per_worker: int = ROWS_PER_WORKER) -> TrainingRun:
     """Fit the network on the earliest 80% of label dates; validate on the rest.
 
     Saves the bundle (scaler, ordered inputs, best weights) and the per-epoch
@@ -72,8 +73,7 @@ def train_model(spark: SparkSession, training_rows: DataFrame, store: TableStore
 
     scaler_df = fit_scaler(train)
     scaler = [(r.feature_name, r.mean, r.scale) for r in scaler_df.orderBy("position").collect()]
-    train_z = partitioned_rows(standardized_rows(train, scaler, label), rows_per_partition,
-                               n_train)
+    train_z = shared_rows(standardized_rows(train, scaler, label), rows_per_worker)
     val_z = standardized_rows(val, scaler, label).persist(StorageLevel.MEMORY_AND_DISK)
     target = train_z.agg(F.avg("y").alias("m"), F.var_pop("y").alias("v")).first()
 

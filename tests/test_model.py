@@ -102,6 +102,42 @@ def test_network_udf_matches_numpy_and_keeps_nulls(spark):
     assert got[50].mu_pts is None and got[50].log_var is None
 
 
+def placed_rows(spark, x, y, workers=1):
+    """Training rows with their places, spread over ``workers`` partitions."""
+    rows = [tuple(float(v) for v in r) + (float(t), i) for i, (r, t) in enumerate(zip(x, y))]
+    columns = ", ".join(f"z{i} double" for i in range(10)) + ", y double, place long"
+    return spark.createDataFrame(rows, columns).repartition(workers, "place")
+
+
+def test_any_number_of_workers_trains_the_same_weights(spark):
+    rng = np.random.default_rng(3)
+    x, y = rng.normal(size=(900, 10)), rng.normal(10, 4, size=900)
+    theta = tr.initial_parameters(0, 10.0, 16.0)
+    found = []
+    for workers in (1, 2, 4):
+        rows = placed_rows(spark, x, y, workers)
+        state = {"theta": theta, "m": np.zeros_like(theta), "v": np.zeros_like(theta), "t": 0}
+        for epoch in (1, 2):
+            state, loss, n = tr.train_epoch(spark, rows, state, epoch, batch_size=64)
+        assert n == 900 and state["t"] == 2 * 15
+        found.append((state["theta"], loss))
+    for weights, loss in found[1:]:
+        assert np.allclose(weights, found[0][0], rtol=0, atol=1e-9)
+        assert loss == pytest.approx(found[0][1], rel=1e-9)
+    assert np.abs(found[0][0] - theta).max() > 1e-3
+
+
+@pytest.mark.parametrize("n", [1, 2, 7, 256, 1000])
+def test_every_epoch_deals_all_places(n):
+    orders = set()
+    for epoch in range(5):
+        factor, offset = tr.dealt_places(n, 0, epoch)
+        order = tuple((np.arange(n) * factor + offset) % n)
+        assert sorted(order) == list(range(n))
+        orders.add(order)
+    assert len(orders) > 1 or n < 7
+
+
 def test_epoch_gradient_matches_finite_differences(spark):
     rng = np.random.default_rng(7)
     n = 64
@@ -114,9 +150,7 @@ def test_epoch_gradient_matches_finite_differences(spark):
         lv = np.clip(raw, 0, 6.44)
         return np.mean(0.5 * (lv + (y - mu) ** 2 / (np.exp(lv) + 1e-6)))
 
-    rows = spark.createDataFrame([tuple(float(v) for v in r) + (float(t),) for r, t in zip(x, y)],
-                                 ", ".join(f"z{i} double" for i in range(10)) + ", y double")
-    rows = rows.coalesce(1)
+    rows = placed_rows(spark, x, y)
     lr = 1e-6
     state = {"theta": theta, "m": np.zeros_like(theta), "v": np.zeros_like(theta), "t": 0}
     new, _, _ = tr.train_epoch(spark, rows, state, 1, batch_size=n, lr=lr)
@@ -138,9 +172,7 @@ def test_trained_model_beats_constant_gaussian(spark):
     mean = 15 + 5 * x[:, 0]
     spread = np.exp(0.5 + 0.5 * (x[:, 1] > 0))
     y = mean + spread * rng.normal(size=n)
-    rows = spark.createDataFrame(
-        [tuple(float(v) for v in r) + (float(t),) for r, t in zip(x, y)],
-        ", ".join(f"z{i} double" for i in range(10)) + ", y double").coalesce(1).persist()
+    rows = placed_rows(spark, x, y).persist()
     theta = tr.initial_parameters(0, float(y.mean()), float(y.var()))
     state = {"theta": theta, "m": np.zeros_like(theta), "v": np.zeros_like(theta), "t": 0}
     for epoch in range(1, 16):
