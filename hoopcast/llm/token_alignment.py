@@ -294,25 +294,24 @@ def align(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, ALIGNED)
 
 
+def _links_of(column: pa.Array) -> tuple[list[int], np.ndarray]:
+    """Where each row's links end, from 0 on, and the links of all rows, without copying them."""
+    ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1] // 8 \
+        if len(column) else np.zeros(1, np.int32)
+    data = column.buffers()[2]
+    links = np.frombuffer(data, np.int64, data.size // 8) if data else np.zeros(0, np.int64)
+    return (ends - ends[0]).tolist(), links[ends[0]:ends[-1]]
+
+
 def linked_ids(aligned: DataFrame) -> DataFrame:
     """``a_id``, ``b_id`` and ``n_links``: how many links of all rows hold each pair of ids."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[bytes] = []
-
-        def counted() -> pa.RecordBatch:
-            pairs, n = np.unique(np.frombuffer(b"".join(held), np.int64), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(pairs >> 32), pa.array(pairs & 0xFFFFFFFF), pa.array(n)],
-                                              names=["a_id", "b_id", "n_links"])
-
-        size = 0
         for batch in batches:
-            for links in batch.column(0).to_pylist():
-                held.append(links)
-                size += len(links) // 8
-                if size > LINKS_AT_ONCE:
-                    yield counted()
-                    held, size = [], 0
-        yield counted()
+            _, links = _links_of(batch.column(0))
+            for start in range(0, len(links), LINKS_AT_ONCE):
+                pairs, n = np.unique(links[start:start + LINKS_AT_ONCE], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs >> 32), pa.array(pairs & 0xFFFFFFFF), pa.array(n)],
+                                                 names=["a_id", "b_id", "n_links"])
 
     return (aligned.select("links").mapInArrow(count, "a_id long, b_id long, n_links long")
             .groupBy("a_id", "b_id").agg(F.sum("n_links").alias("n_links")))
@@ -336,8 +335,9 @@ def rate_links(aligned: DataFrame) -> DataFrame:
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sums = []
-            for links in batch.column(len(others)).to_pylist():
-                at = np.searchsorted(pairs, np.frombuffer(links, np.int64))
+            ends, links = _links_of(batch.column(len(others)))
+            for start, end in zip(ends, ends[1:]):
+                at = np.searchsorted(pairs, links[start:end])
                 sums.append((len(at), int(best[at].sum()), int(counts[at].sum())))
             added = np.array(sums, np.int64).reshape(-1, 3)
             yield pa.RecordBatch.from_arrays(

@@ -34,7 +34,7 @@ DECAY = 0.8
 SPAN = 5
 SHARPNESS = 4
 NEAR = 0.4
-MEMO_BYTES = 64_000_000
+MEMO_BYTES = 32_000_000
 LONGEST = 40
 CODES = 1 << 18
 EDGE = "#*$%&|<>.,;:!?\"'()[]{}=-_~`"

@@ -11,7 +11,7 @@ import sys
 import weakref
 from collections.abc import Iterable
 
-MEMO_BYTES = 96_000_000
+MEMO_BYTES = 80_000_000
 BYTES_PER_WORD = 100  # of a dictionary entry, besides its word and value
 _filled: list[weakref.ref["WordMemo"]] = []
 
