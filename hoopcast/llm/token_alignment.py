@@ -20,6 +20,7 @@ bounds the counts that are sent to every task, whatever the corpus holds.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -285,7 +286,12 @@ def align(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(start, TEXTS_AT_ONCE)
-                sizes, groups, links = aligner.describe(part.column(1).to_pylist())
+                # Nothing made here refers back to itself, so looking for such cycles is wasted time.
+                gc.disable()
+                try:
+                    sizes, groups, links = aligner.describe(part.column(1).to_pylist())
+                finally:
+                    gc.enable()
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), *(pa.array(np.ascontiguousarray(c)) for c in sizes.T),
                      pa.array(groups, pa.string()), pa.array(links, pa.binary())],
