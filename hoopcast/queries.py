@@ -32,8 +32,8 @@ from hoopcast.operators.network import (Bundle, load_bundle, standardized_column
                                         with_network_outputs)
 from hoopcast.operators.reports import EXPORT_COLUMNS, leaderboard
 from hoopcast.operators.scoring import THRESHOLDS, score_features, standin_predictions
-from hoopcast.plans import (corrections, daily, feature_jobs, forecast_jobs, ingest_jobs, replay,
-                            scoring_jobs, training)
+from hoopcast.plans import (corrections, daily, feature_history as histories, feature_jobs,
+                            forecast_jobs, ingest_jobs, replay, scoring_jobs, training)
 from hoopcast import streaming
 from hoopcast.schemas import PREDICTION_VALUES, PREDICTIONS_DAILY
 from hoopcast.session import ensure_defaults, new_work_dir
@@ -435,6 +435,17 @@ def point_in_time_features(spark: SparkSession, feed_dir: str,
     return feature_jobs.snapshot(store, as_of_date)
 
 
+def feature_history(spark: SparkSession, feed_dir: str, first: dt.date = dt.date(2025, 10, 15),
+                    last: dt.date = DEFAULT_AS_OF, store_dir: str | None = None) -> DataFrame:
+    """Every feature row once, with the run dates for which it held.
+
+    A history in ``store_dir`` is extended by the run dates that it lacks.
+    """
+    store = TableStore(spark, store_dir or new_work_dir(spark, "feature-history"))
+    histories.extend_history(_feeds(spark, feed_dir), store, last)
+    return histories.read_history(store, first, last)
+
+
 def _snapshots(spark: SparkSession, feeds: Feeds, dates: list[dt.date]) -> DataFrame:
     out = None
     for d in dates:

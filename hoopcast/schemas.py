@@ -89,6 +89,11 @@ PLAYER_FEATURES_DAILY = _struct(
     ("rolling_min_5", _D), ("rolling_min_10", _D), ("min_std_10", _D),
     ("last_game_pts", _D), ("last_game_min", _D))
 
+# A player-game's feature row from one run date on, until its next version.
+FEATURE_VERSIONS = T.StructType([
+    T.StructField("valid_from", T.DateType()), *PLAYER_FEATURES_DAILY.fields[1:],
+    T.StructField("in_snapshot", T.BooleanType())])
+
 PREDICTION_VALUES = ["mu_pts", "sigma_pts", "p15", "p20", "p25", "p30",
                      "conf20", "conf25", "conf30"]
 
@@ -132,6 +137,7 @@ TABLES = {
     "held_lines": (PLAYER_GAME_STATS, ["game_id", "player_id"], None),
     "player_features_daily": (PLAYER_FEATURES_DAILY,
                               ["as_of_date", "game_id", "player_id"], "as_of_date"),
+    "feature_versions": (FEATURE_VERSIONS, ["valid_from", "game_id", "player_id"], "valid_from"),
     "predictions_daily": (PREDICTIONS_DAILY,
                           ["as_of_date", "game_id", "player_id"], "as_of_date"),
     "player_form_daily": (PLAYER_FORM_DAILY, ["feature_date", "player_id"], None),
