@@ -47,11 +47,14 @@ def opponent_team(flag: Column, home_team_id: Column, away_team_id: Column) -> C
     return F.when(flag == 1, away_team_id).otherwise(home_team_id)
 
 
-def game_context(lines: DataFrame, games: DataFrame) -> DataFrame:
-    """Each stored line with its game's date and teams, home flag and opponent."""
+def game_context(lines: DataFrame, games: DataFrame, *extra: str) -> DataFrame:
+    """Each stored line with its game's date and teams, home flag and opponent.
+
+    ``extra`` names further columns of ``lines`` to keep.
+    """
     g = games.filter(F.col("game_date").isNotNull()).select(
         "game_id", "game_date", "home_team_id", "away_team_id")
-    ctx = lines.select("game_id", "player_id", "team_id", "minutes", "points").join(
+    ctx = lines.select("game_id", "player_id", "team_id", "minutes", "points", *extra).join(
         g, "game_id", "inner")
     flag = home_flag(F.col("team_id"), F.col("home_team_id"))
     return ctx.select(
@@ -59,7 +62,7 @@ def game_context(lines: DataFrame, games: DataFrame) -> DataFrame:
         flag.cast("int").alias("home_flag"),
         opponent_team(flag, F.col("home_team_id"), F.col("away_team_id")).alias(
             "opponent_team_id"),
-        F.col("minutes").cast("double"), F.col("points").cast("int"))
+        F.col("minutes").cast("double"), F.col("points").cast("int"), *extra)
 
 
 def with_form_windows(ctx: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -85,9 +88,9 @@ def with_form_windows(ctx: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
 
 def history_up_to(lines: DataFrame, games: DataFrame,
-                  as_of_date: str | dt.date | None) -> DataFrame:
+                  as_of_date: str | dt.date | None, *extra: str) -> DataFrame:
     """Joined lines whose game is on or before ``as_of_date`` (all if None)."""
-    ctx = game_context(lines, games)
+    ctx = game_context(lines, games, *extra)
     if as_of_date is not None:
         ctx = ctx.filter(F.col("game_date") <= F.lit(_date(as_of_date)))
     return ctx

@@ -12,7 +12,7 @@ times shrinks inside each task before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopcast.functions.dates import parse_game_date
@@ -67,8 +67,11 @@ def first_valid_games(scoreboard_feed: DataFrame) -> DataFrame:
     return first_per_key(rows, ["game_id"], ["fetched_at"]).select(*GAME_COLUMNS)
 
 
-def boxscore_rows(boxscore_feed: DataFrame) -> DataFrame:
-    """Box-score fetches mapped to line columns, minutes parsed, raw text kept."""
+def boxscore_rows(boxscore_feed: DataFrame, *extra: Column) -> DataFrame:
+    """Box-score fetches mapped to line columns, minutes parsed, raw text kept.
+
+    ``extra`` adds further columns made from the feed's.
+    """
     return boxscore_feed.select(
         F.col("gameId").alias("game_id"),
         F.col("personId").alias("player_id"),
@@ -76,22 +79,22 @@ def boxscore_rows(boxscore_feed: DataFrame) -> DataFrame:
         parse_minutes("minutes").alias("minutes"),
         F.col("points"),
         F.col("minutes").alias("minutes_raw"),
-        F.col("fetched_at"))
+        F.col("fetched_at"), *extra)
 
 
 LINE_COLUMNS = ["game_id", "player_id", "team_id", "minutes", "points",
                 "minutes_raw", "fetched_at"]
 
 
-def first_lines(boxscore_feed: DataFrame) -> DataFrame:
+def first_lines(boxscore_feed: DataFrame, *extra: Column) -> DataFrame:
     """The earliest fetch of every (game, player) key, before reference checks.
 
     Rejection depends on the key only, so reducing to one row per key first
     is exact and keeps the later joins free of the feed's repeated fetches.
     """
-    rows = boxscore_rows(boxscore_feed).filter(
+    rows = boxscore_rows(boxscore_feed, *extra).filter(
         F.col("game_id").isNotNull() & F.col("player_id").isNotNull())
-    return first_per_key(rows, ["game_id", "player_id"], ["fetched_at"]).select(*LINE_COLUMNS)
+    return first_per_key(rows, ["game_id", "player_id"], ["fetched_at"]).select(*rows.columns)
 
 
 def known_lines(lines: DataFrame, games: DataFrame, players: DataFrame) -> DataFrame:

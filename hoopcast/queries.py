@@ -24,7 +24,7 @@ from hoopcast.functions.gaussian import (clamp_sigma, gaussian_nll, sigma_from_l
 from hoopcast.functions.minutes import parse_minutes
 from hoopcast.functions.risk import risk_label
 from hoopcast.operators import features as feat
-from hoopcast.operators import ingest, matchups
+from hoopcast.operators import absences, fetch_overlap, ingest, matchups
 from hoopcast.operators import training as tr
 from hoopcast.operators import training_data as td
 from hoopcast.operators.bundles import validate_bundles
@@ -185,6 +185,12 @@ def ingest_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
     return ingest.ingest_counts(feeds.scoreboard_feed, feeds.boxscore_feed, games, lines, players)
 
 
+def fetch_day_overlap(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """For every two fetch days, roughly how many player lines both fetched."""
+    sketches = fetch_overlap.line_sketches(_feeds(spark, feed_dir).boxscore_feed)
+    return fetch_overlap.day_overlaps(sketches.checkpoint())
+
+
 def game_status_corrections(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Stored games that a later fetch contradicts (status text or date)."""
     feeds = _feeds(spark, feed_dir)
@@ -770,6 +776,14 @@ def opponent_defense_features(spark: SparkSession, feed_dir: str,
     return matchups.opponent_defense(lines, games, as_of_date)
 
 
+def injury_and_recency_features(spark: SparkSession, feed_dir: str,
+                                as_of_date: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per player-game, injury absences, minutes since the return and recency-weighted points."""
+    feeds = _feeds(spark, feed_dir)
+    lines = absences.lines_with_injuries(feeds.boxscore_feed, ingest.players_from_feed(feeds.player_feed))
+    return absences.absences_and_recency(lines, ingest.first_valid_games(feeds.scoreboard_feed), as_of_date)
+
+
 def player_volatility_profile(spark: SparkSession, feed_dir: str,
                               model_version: str = "hetero_v1") -> DataFrame:
     """Each player's spread of points beside the spread that the model predicts."""

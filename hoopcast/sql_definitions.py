@@ -478,6 +478,57 @@ def expected_sql() -> dict[str, str]:
     return {name: sql.strip() for name, sql in EXPECTED.items()}
 
 
+INJURY_AND_RECENCY_SQL = _with("""
+, first_comment AS (
+  SELECT gameId AS game_id, personId AS player_id, arg_min_null(comment, fetched_at) AS comment
+  FROM boxscore_feed GROUP BY ALL
+),
+played AS (
+  SELECT w.player_id, w.game_id, w.points, CASE WHEN w.minutes > 0 THEN w.minutes END AS played,
+         coalesce(contains(lower(c.comment), 'injury'), false) AND coalesce(w.minutes <= 0, true) AS absent,
+         row_number() OVER (PARTITION BY w.player_id ORDER BY w.game_date, w.game_id) AS n
+  FROM win w JOIN first_comment c ON c.game_id = w.game_id AND c.player_id = w.player_id
+),
+past AS (
+  SELECT a.game_id, a.player_id, a.n,
+         count(*) FILTER (WHERE b.absent AND b.n >= a.n - 10) AS injuries_last_10,
+         max(b.n) FILTER (WHERE b.absent) AS last_absence,
+         sum(b.points * pow(0.5, (a.n - b.n) / 5.0))
+           / sum(pow(0.5, (a.n - b.n) / 5.0)) FILTER (WHERE b.points IS NOT NULL) AS recent_pts
+  FROM played a LEFT JOIN played b ON b.player_id = a.player_id AND b.n < a.n
+  GROUP BY a.game_id, a.player_id, a.n
+),
+stretches AS (
+  SELECT p.game_id, p.player_id, avg(b.played) FILTER (WHERE b.n > p.last_absence) AS minutes_since,
+         list_avg(list(b.played ORDER BY b.n DESC)
+                  FILTER (WHERE b.n < p.last_absence AND b.played IS NOT NULL)[1:10]) AS minutes_before
+  FROM past p JOIN played b ON b.player_id = p.player_id AND b.n < p.n
+  GROUP BY p.game_id, p.player_id
+)
+SELECT game_id, player_id, CAST(injuries_last_10 AS INTEGER) AS injuries_last_10,
+       CAST(n - last_absence AS INTEGER) AS games_since_injury,
+       CASE WHEN last_absence IS NOT NULL THEN minutes_since / minutes_before END AS minutes_ratio, recent_pts
+FROM past LEFT JOIN stretches USING (game_id, player_id)
+""".lstrip())
+
+EXPECTED["injury_and_recency_features"] = INJURY_AND_RECENCY_SQL
+
+# Exact counts; the report estimates them.
+FETCH_DAY_OVERLAP_SQL = """
+WITH fetched AS (SELECT DISTINCT CAST(fetched_at AS DATE) AS d, gameId, personId FROM boxscore_feed),
+days AS (SELECT d, count(*) AS n FROM fetched GROUP BY d),
+both_days AS (
+  SELECT a.d AS first_date, b.d AS second_date, count(*) AS n
+  FROM fetched a JOIN fetched b ON a.gameId = b.gameId AND a.personId = b.personId AND a.d < b.d
+  GROUP BY ALL
+)
+SELECT a.d AS first_date, b.d AS second_date, a.n AS lines_first, b.n AS lines_second,
+       coalesce(s.n, 0) AS lines_shared, b.n - coalesce(s.n, 0) AS lines_new
+FROM days a JOIN days b ON a.d < b.d
+LEFT JOIN both_days s ON s.first_date = a.d AND s.second_date = b.d
+"""
+
+
 # ------------------------------------------------------------------ network
 FEATURE_CASE = ("CASE s.feature_name " + " ".join(
     f"WHEN '{n}' THEN CAST(r.{n} AS DOUBLE)" for n in MODEL_INPUT_LIST.split(", "))
