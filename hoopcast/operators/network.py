@@ -141,6 +141,19 @@ def with_network_outputs(spark: SparkSession, df: DataFrame, bundle: Bundle) ->
             .drop("_net"))
 
 
+def with_each_version(spark: SparkSession, df: DataFrame, bundles: list[Bundle]) -> DataFrame:
+    """Each row once per bundle, with its ``model_version``, ``mu_pts`` and ``log_var``.
+
+    All networks are applied to a batch of rows together, so ``df`` is computed once.
+    """
+    columns = df.columns
+    for i, bundle in enumerate(bundles):
+        df = with_network_outputs(spark, df, bundle).withColumn(f"_version_{i}", F.struct(
+            F.lit(bundle.version).alias("model_version"), "mu_pts", "log_var")).drop("mu_pts", "log_var")
+    versions = F.array(*[F.col(f"_version_{i}") for i in range(len(bundles))])
+    return df.select(*columns, F.inline(versions))
+
+
 def check_inputs(bundle: Bundle) -> None:
     if sorted(bundle.features) != sorted(MODEL_INPUTS):
         raise ValueError(f"bundle {bundle.version!r} inputs {bundle.features} "

@@ -21,16 +21,21 @@ from hoopcast.sources.store import TableStore
 log = logging.getLogger(__name__)
 
 GAME_VALUES = ["game_date", "home_team_id", "away_team_id", "status"]
-LINE_VALUES = ["team_id", "minutes", "points", "minutes_raw"]
+LINE_VALUES = ["team_id", "minutes", "points"]
 
 
-def corrected(stored: DataFrame, fetches: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """The ``stored`` rows whose latest fetch has other ``values``, with those values."""
-    latest = fetches.groupBy(*keys).agg(F.max(F.struct("fetched_at", *values)).alias("latest"))
+def corrected(stored: DataFrame, fetches: DataFrame, keys: list[str], values: list[str],
+              sources: tuple[str, ...] = ()) -> DataFrame:
+    """The ``stored`` rows whose latest fetch has other ``values``, with those values.
+
+    ``sources`` are taken along with them, but no row changes for their sake:
+    the same minutes may be written in two ways.
+    """
+    latest = fetches.groupBy(*keys).agg(F.max(F.struct("fetched_at", *values, *sources)).alias("latest"))
     differs: Column = reduce(lambda a, b: a | b, [
         ~F.col(c).eqNullSafe(F.col(f"latest.{c}")) for c in values])
     changed = stored.join(latest, keys).filter(differs)
-    return changed.select(*[F.col(f"latest.{c}").alias(c) if c in values else F.col(c)
+    return changed.select(*[F.col(f"latest.{c}").alias(c) if c in (*values, *sources) else F.col(c)
                             for c in stored.columns])
 
 
@@ -40,7 +45,7 @@ def apply_corrections(feeds: Feeds, store: TableStore, as_of_date: dt.date) -> t
                       ["game_id"], GAME_VALUES)
     n_games = store.upsert("games", games)
     lines = corrected(store.read("player_game_stats"), ingest.boxscore_rows(feeds.boxscore_feed),
-                      ["game_id", "player_id"], LINE_VALUES)
+                      ["game_id", "player_id"], LINE_VALUES, ("minutes_raw",))
     n_lines = store.upsert("player_game_stats", lines)
     log.info("corrected %s games and %s lines", n_games, n_lines)
     snapshot = feat.feature_snapshot(store.read("player_game_stats"), store.read("games"), as_of_date)

@@ -24,12 +24,12 @@ from hoopcast.functions.gaussian import (clamp_sigma, gaussian_nll, sigma_from_l
 from hoopcast.functions.minutes import parse_minutes
 from hoopcast.functions.risk import risk_label
 from hoopcast.operators import features as feat
-from hoopcast.operators import absences, fetch_overlap, ingest, matchups
+from hoopcast.operators import absences, calibration, fetch_overlap, ingest, matchups
 from hoopcast.operators import training as tr
 from hoopcast.operators import training_data as td
 from hoopcast.operators.bundles import validate_bundles
 from hoopcast.operators.network import (Bundle, load_bundle, standardized_columns,
-                                        with_network_outputs)
+                                        with_each_version, with_network_outputs)
 from hoopcast.operators.reports import EXPORT_COLUMNS, leaderboard
 from hoopcast.operators.scoring import THRESHOLDS, score_features, standin_predictions
 from hoopcast.plans import (corrections, daily, feature_history as histories, feature_jobs,
@@ -360,11 +360,9 @@ def _versions(feeds: Feeds) -> list[str]:
 
 
 def _all_versions_predicted(spark: SparkSession, feeds: Feeds, rows: DataFrame) -> DataFrame:
-    out = None
-    for version in _versions(feeds):
-        scored = _predicted(spark, rows, _bundle(spark, feeds, version))
-        out = scored if out is None else out.unionByName(scored)
-    return out
+    bundles = [_bundle(spark, feeds, version) for version in _versions(feeds)]
+    return with_each_version(spark, rows, bundles).withColumn(
+        "sigma_pts", sigma_from_log_var(F.col("log_var"), clamp=False))
 
 
 def evaluate_bundle(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -818,3 +816,15 @@ def threshold_calibration(spark: SparkSession, feed_dir: str) -> DataFrame:
     return binned.groupBy("model_version", "threshold", "bin").agg(
         F.count(F.lit(1)).alias("n_rows"), F.avg("p").alias("mean_predicted"),
         F.avg("hit").alias("observed_rate"))
+
+
+def recalibrate_thresholds(spark: SparkSession, feed_dir: str, curve_dir: str | None = None) -> DataFrame:
+    """Threshold probabilities corrected by past outcomes, measured on both splits.
+
+    The curves are fitted on training rows only and saved in ``curve_dir``.
+    """
+    curve_dir = curve_dir or new_work_dir(spark, "threshold-curves")
+    scored = _all_versions_predicted(spark, _feeds(spark, feed_dir), _split(spark, feed_dir))
+    outcomes = calibration.outcomes_by_probability(scored).checkpoint()
+    names = calibration.fit_curves(outcomes.filter(F.col("split") == td.SPLIT_TRAIN), curve_dir)
+    return calibration.correction_report(calibration.corrected_outcomes(outcomes, names, curve_dir))

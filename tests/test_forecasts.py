@@ -38,3 +38,8 @@ def test_stopped_daily_runs_continue(spark, sf_tiny):
     assert continued.count() == whole.count() > 0
     assert continued.drop("line_no").exceptAll(whole.drop("line_no")).count() == 0
     assert {r.as_of_date for r in whole.select("as_of_date").distinct().collect()} == {first, last}
+    # A finished date is exported again where its file is missing.
+    again = q.continue_daily_runs(spark, sf_tiny, first, last, store_dir=folders["store_dir"],
+                                  export_dir=f"{root}/elsewhere")
+    assert again.drop("line_no").exceptAll(whole.drop("line_no")).count() == 0
+    assert again.count() == whole.count()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hoopcast import queries as q
 from hoopcast.operators.network import load_bundle
 from hoopcast.plans import daily, ingest_jobs
+from hoopcast.plans.corrections import LINE_VALUES, corrected
 from hoopcast.plans.scoring_jobs import predictions_for
 from hoopcast.sources.feeds import Feeds
 from hoopcast.sources.store import TableStore
@@ -207,3 +208,16 @@ def test_bucket_count_is_part_of_the_store(spark, sf_small):
         TableStore(spark, store.root, key_buckets=store.key_buckets + 1).upsert("games", games)
     TableStore(spark, store.root).upsert("games", games)
     assert store.count("games") == games.count()
+
+
+def test_minutes_written_in_another_way_are_no_correction(spark):
+    """Of three made-up stored lines, only the one with other points changes."""
+    keys = "game_id string, player_id bigint, "
+    values = "team_id bigint, minutes double, points int, minutes_raw string, fetched_at timestamp"
+    first, later = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
+    stored = spark.createDataFrame([("g", n, 1, 12.0, 5, "12:00", first) for n in (1, 2, 3)], keys + values)
+    fetches = spark.createDataFrame(
+        [("g", 1, 1, 12.0, 5, "12", later), ("g", 2, 1, 12.0, 7, "12", later), ("g", 3, 1, 12.0, 5, "12:00", later)],
+        keys + values)
+    changed = corrected(stored, fetches, ["game_id", "player_id"], LINE_VALUES, ("minutes_raw",)).collect()
+    assert [(r.player_id, r.points, r.minutes_raw, r.fetched_at) for r in changed] == [(2, 7, "12", first)]
