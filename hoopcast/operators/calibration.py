@@ -14,7 +14,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopcast.functions.gaussian import clamp_sigma, threshold_probability
+from hoopcast.functions.gaussian import clamp_sigma, with_threshold_probability
 from hoopcast.operators.scoring import THRESHOLDS
 
 PROBABILITY_DECIMALS = 9
@@ -25,10 +25,12 @@ def outcomes_by_probability(scored: DataFrame, thresholds: tuple[int, ...] = THR
 
     ``scored`` has ``mu_pts``, ``sigma_pts`` and the points that came (``next_points``).
     """
-    spread = clamp_sigma(F.col("sigma_pts"))
+    scored = scored.withColumn("spread", clamp_sigma(F.col("sigma_pts")))
+    for k in thresholds:
+        scored = with_threshold_probability(scored, "mu_pts", "spread", k, f"p{k}")
     chances = F.array(*[F.struct(
         F.lit(k).alias("threshold"),
-        F.round(threshold_probability(F.col("mu_pts"), spread, k), PROBABILITY_DECIMALS).alias("p"),
+        F.round(f"p{k}", PROBABILITY_DECIMALS).alias("p"),
         (F.col("next_points") >= k).cast("long").alias("hit")) for k in thresholds])
     return scored.select("model_version", "split", F.inline(chances)).filter(F.col("p").isNotNull()).groupBy(
         "model_version", "threshold", "split", "p").agg(
