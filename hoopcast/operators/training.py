@@ -1,12 +1,11 @@
 """Distributed minibatch training of the mean-and-spread network.
 
-One Spark job runs one epoch of minibatch Adam. The rows have places in one
-random order, and every epoch deals these places into batches anew. If the rows
-are spread over several workers, the workers run as one barrier stage: each
-computes the gradient of its rows of a batch, all exchange their gradients, and
-all take the same step. The result therefore does not depend on how many workers
-share the rows, apart from rounding. Rows never reach the driver; one parameter
-vector per epoch does.
+Every step of minibatch Adam needs the weights of the step before, so an epoch is a
+relay: the rows have places in one random order and lie in blocks of this order, and
+the weights travel from block to block. Each block is trained where it is stored, by
+one Spark task that holds only its rows. Every epoch takes the blocks, and the rows of
+each, in a new order. The result does not depend on the number of workers. Rows never
+reach the driver; one parameter vector per block does.
 
 The kernels below are closures over NumPy only, so executors need nothing
 of this package.
@@ -18,7 +17,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +25,8 @@ from hoopcast.functions.gaussian import LOG_VAR_MAX, LOG_VAR_MIN
 from hoopcast.operators.network import LAYERS
 
 BATCH_SIZE = 256
+# Rows that a task holds in memory at a time, 44 bytes each.
+BLOCK_ROWS = 2 ** 21
 LEARNING_RATE = 1e-3
 BETA_1, BETA_2, EPSILON = 0.9, 0.999, 1e-7
 
@@ -74,34 +75,39 @@ def dealt_places(n_rows: int, seed: int, epoch: int) -> tuple[int, int]:
     return factor, int(rng.integers(0, n_rows))
 
 
-def epoch_kernel(shared, n_rows: int, together: bool, places: tuple[int, int], batch_size: int,
+def block_of(block_rows: int) -> Column:
+    """The number of the block in which a row's ``place`` lies."""
+    return F.floor(F.col("place") / F.lit(block_rows))
+
+
+def block_kernel(shared, first: int, n_rows: int, places: tuple[int, int], batch_size: int,
                  lr: float, n_features: int, lv_min: float, lv_max: float):
-    """The training function of each worker, for ``mapInPandas``.
+    """The training function of one block, for ``mapInPandas``.
 
-    ``together`` says that other workers hold the rest of the ``n_rows`` rows.
+    The block holds the places from ``first`` on, ``n_rows`` of them. Matrix products
+    and moments use single precision; losses and the weights' sums use double precision.
     """
     shapes = SHAPES
     b1, b2, eps = BETA_1, BETA_2, EPSILON
 
     def run(batches):
-        import base64 as _base64
-
         import numpy as _np
         import pandas as _pd
-        from pyspark import BarrierTaskContext
-
-        worker = BarrierTaskContext.get() if together else None
-        names = [*(f"z{i}" for i in range(n_features)), "y"]
-        held = [(b[names].to_numpy(_np.float64), b["place"].to_numpy(_np.int64)) for b in batches]
-        data = _np.concatenate([_np.zeros((0, len(names))), *(d for d, _ in held)])
-        turn = (_np.concatenate([_np.zeros(0, _np.int64), *(p for _, p in held)]) * places[0] + places[1]) % n_rows
-        order = _np.argsort(turn)
-        data, turn = data[order], turn[order]
-        edges = _np.searchsorted(turn, _np.arange(0, n_rows + batch_size, batch_size))
+
+        names = [f"z{i}" for i in range(n_features)]
+        held = [(b[names].to_numpy(_np.float32), b["y"].to_numpy(_np.float32), b["place"].to_numpy(_np.int64))
+                for b in batches if len(b)]
+        if not held:
+            return
+        inputs, labels, at = (_np.concatenate(part) for part in zip(*held))
+        del held
+        order = _np.argsort(((at - first) * places[0] + places[1]) % n_rows)
         state = shared.value
-        theta, m, v, t = state["theta"].copy(), state["m"].copy(), state["v"].copy(), int(state["t"])
+        theta, t = state["theta"].copy(), int(state["t"])
+        weights, m, v = (state[key].astype(_np.float32) for key in ("theta", "m", "v"))
+        grad, move = _np.empty_like(weights), _np.empty_like(weights)
 
-        def unpack_(vec):
+        def views(vec):
             out, at = {}, 0
             for key, shape in shapes:
                 size = int(_np.prod(shape))
@@ -109,49 +115,47 @@ def epoch_kernel(shared, n_rows: int, together: bool, places: tuple[int, int], b
                 at += size
             return out
 
+        p, g = views(weights), views(grad)
         loss_sum = 0.0
-        for start, end in zip(edges, edges[1:]):
-            x, y = data[start:end, :-1], data[start:end, -1]
-            p = unpack_(theta)
-            a1 = x @ p["dense_1/w"].T + p["dense_1/b"]
-            h1 = _np.maximum(a1, 0.0)
-            a2 = h1 @ p["dense_2/w"].T + p["dense_2/b"]
-            h2 = _np.maximum(a2, 0.0)
-            a3 = h2 @ p["dense_3/w"].T + p["dense_3/b"]
-            h3 = _np.maximum(a3, 0.0)
-            mu = (h3 @ p["mu_head/w"].T + p["mu_head/b"])[:, 0]
-            raw = (h3 @ p["logvar_head/w"].T + p["logvar_head/b"])[:, 0]
+        for start in range(0, len(order), batch_size):
+            batch = order[start:start + batch_size]
+            x, y = inputs[batch], labels[batch].astype(_np.float64)
+            h1 = _np.maximum(x @ p["dense_1/w"].T + p["dense_1/b"], 0)
+            h2 = _np.maximum(h1 @ p["dense_2/w"].T + p["dense_2/b"], 0)
+            h3 = _np.maximum(h2 @ p["dense_3/w"].T + p["dense_3/b"], 0)
+            mu = (h3 @ p["mu_head/w"][0]).astype(_np.float64) + p["mu_head/b"]
+            raw = (h3 @ p["logvar_head/w"][0]).astype(_np.float64) + p["logvar_head/b"]
             lv = _np.clip(raw, lv_min, lv_max)
-            var = _np.exp(lv) + 1e-6
+            spread = _np.exp(lv)
+            var = spread + 1e-6
             err = y - mu
-            loss = float(_np.sum(0.5 * (lv + err * err / var)))
-            d_mu = -err / var
-            d_lv = 0.5 * (1.0 - err * err * _np.exp(lv) / (var * var))
-            d_raw = d_lv * ((raw >= lv_min) & (raw <= lv_max))
-            g = {"mu_head/w": d_mu[None, :] @ h3, "mu_head/b": _np.array([d_mu.sum()]),
-                 "logvar_head/w": d_raw[None, :] @ h3,
-                 "logvar_head/b": _np.array([d_raw.sum()])}
-            dh3 = _np.outer(d_mu, p["mu_head/w"][0]) + _np.outer(d_raw, p["logvar_head/w"][0])
-            dz3 = dh3 * (a3 > 0)
-            g["dense_3/w"], g["dense_3/b"] = dz3.T @ h2, dz3.sum(0)
-            dz2 = (dz3 @ p["dense_3/w"]) * (a2 > 0)
-            g["dense_2/w"], g["dense_2/b"] = dz2.T @ h1, dz2.sum(0)
-            dz1 = (dz2 @ p["dense_2/w"]) * (a1 > 0)
-            g["dense_1/w"], g["dense_1/b"] = dz1.T @ x, dz1.sum(0)
-            # Sums over the rows of the batch held here: gradient, loss, rows.
-            sums = _np.concatenate([*(g[key].reshape(-1) for key, _ in shapes), [loss, len(y)]])
-            if together:
-                told = worker.allGather(_base64.b64encode(sums.tobytes()).decode())
-                sums = _np.sum([_np.frombuffer(_base64.b64decode(x)) for x in told], axis=0)
-            grad = sums[:-2] / sums[-1]
-            loss_sum += sums[-2]
+            loss_sum += float(_np.sum(0.5 * (lv + err * err / var)))
+            # Gradients of the batch's mean loss.
+            d_mu = (-err / var / len(y)).astype(_np.float32)
+            d_raw = (0.5 * (1.0 - err * err * spread / (var * var)) * ((raw >= lv_min) & (raw <= lv_max))
+                     / len(y)).astype(_np.float32)
+            g["mu_head/w"][0], g["mu_head/b"][0] = d_mu @ h3, d_mu.sum()
+            g["logvar_head/w"][0], g["logvar_head/b"][0] = d_raw @ h3, d_raw.sum()
+            dz3 = (_np.outer(d_mu, p["mu_head/w"][0]) + _np.outer(d_raw, p["logvar_head/w"][0])) * (h3 > 0)
+            g["dense_3/w"][:], g["dense_3/b"][:] = dz3.T @ h2, dz3.sum(0)
+            dz2 = (dz3 @ p["dense_3/w"]) * (h2 > 0)
+            g["dense_2/w"][:], g["dense_2/b"][:] = dz2.T @ h1, dz2.sum(0)
+            dz1 = (dz2 @ p["dense_2/w"]) * (h1 > 0)
+            g["dense_1/w"][:], g["dense_1/b"][:] = dz1.T @ x, dz1.sum(0)
             t += 1
-            m = b1 * m + (1.0 - b1) * grad
-            v = b2 * v + (1.0 - b2) * grad * grad
-            step = lr * _np.sqrt(1.0 - b2 ** t) / (1.0 - b1 ** t)
-            theta = theta - step * m / (_np.sqrt(v) + eps)
-        if not together or worker.partitionId() == 0:
-            yield _pd.DataFrame({"loss_sum": [loss_sum], "steps": [t], "theta": [theta], "m": [m], "v": [v]})
+            m *= b1
+            m += _np.multiply(grad, 1.0 - b1, out=move)
+            v *= b2
+            grad *= grad
+            v += _np.multiply(grad, 1.0 - b2, out=move)
+            _np.sqrt(v, out=move)
+            move += eps
+            _np.divide(m, move, out=move)
+            move *= lr * (1.0 - b2 ** t) ** 0.5 / (1.0 - b1 ** t)
+            theta -= move
+            weights[:] = theta
+        yield _pd.DataFrame({"loss_sum": [loss_sum], "steps": [t], "theta": [theta],
+                             "m": [m.astype(_np.float64)], "v": [v.astype(_np.float64)]})
 
     return run
 
@@ -164,23 +168,35 @@ EPOCH_RESULT = T.StructType([
 
 
 def train_epoch(spark: SparkSession, rows: DataFrame, state: dict, epoch: int,
-                seed: int = 0, batch_size: int = BATCH_SIZE,
-                lr: float = LEARNING_RATE) -> tuple[dict, float, int]:
+                seed: int = 0, batch_size: int = BATCH_SIZE, lr: float = LEARNING_RATE,
+                block_rows: int = BLOCK_ROWS) -> tuple[dict, float, int]:
     """One epoch over ``rows`` (columns z0..z9, y and ``place``, 0 to n - 1 in random order).
 
     Returns the new state (``theta``, ``m``, ``v``, ``t``), the mean training
-    loss over rows during the epoch, and the number of rows. All partitions
-    train at the same time, so the cluster needs a free core for each.
+    loss over rows during the epoch, and the number of rows. ``block_rows`` is a
+    multiple of ``batch_size``, or all rows fit in one block. Rows that are not yet
+    partitioned by their block are shuffled first.
     """
     n_features = len([c for c in rows.columns if c.startswith("z")])
-    n_rows, together = rows.count(), rows.rdd.getNumPartitions() > 1
-    shared = spark.sparkContext.broadcast(state)
-    kernel = epoch_kernel(shared, n_rows, together, dealt_places(n_rows, seed, epoch), batch_size, lr,
-                          n_features, LOG_VAR_MIN, LOG_VAR_MAX)
-    result = rows.mapInPandas(kernel, EPOCH_RESULT, barrier=together).collect()[0]
-    shared.unpersist()
-    new = {k: np.asarray(result[k]) for k in ("theta", "m", "v")} | {"t": result.steps}
-    return new, result.loss_sum / n_rows, n_rows
+    n_rows, spread = rows.count(), rows.rdd.getNumPartitions() > 1
+    n_blocks = math.ceil(n_rows / block_rows)
+    if n_blocks > 1 and block_rows % batch_size:
+        raise ValueError(f"blocks of {block_rows} rows do not hold whole batches of {batch_size}")
+    loss_sum = 0.0
+    for block in np.random.default_rng([seed, epoch]).permutation(n_blocks).tolist():
+        first = block * block_rows
+        size = min(block_rows, n_rows - first)
+        held = rows.filter(F.col("place").between(first, first + size - 1))
+        if spread:
+            held = held.repartition(n_blocks, block_of(block_rows))
+        shared = spark.sparkContext.broadcast(state)
+        kernel = block_kernel(shared, first, size, dealt_places(size, seed + block, epoch), batch_size, lr,
+                              n_features, LOG_VAR_MIN, LOG_VAR_MAX)
+        result = held.mapInPandas(kernel, EPOCH_RESULT).collect()[0]
+        shared.unpersist()
+        state = {k: np.asarray(result[k]) for k in ("theta", "m", "v")} | {"t": result.steps}
+        loss_sum += result.loss_sum
+    return state, loss_sum / n_rows, n_rows
 
 
 def evaluation_kernel(shared, n_features: int, lv_min: float, lv_max: float):

@@ -24,9 +24,6 @@ from hoopcast.sources.store import TableStore
 MAX_EPOCHS = 60
 PATIENCE = 6
 MIN_DELTA = 1e-4
-# Rows that one worker holds in memory, about 100 bytes each. More workers share
-# more rows; the trained weights do not depend on their number.
-ROWS_PER_WORKER = 2_000_000
 
 
 @dataclass
@@ -43,23 +40,22 @@ def standardized_rows(rows: DataFrame, scaler: list, label: str) -> DataFrame:
     return rows.select("game_id", "player_id", *z, F.col(label).cast("double").alias("y"))
 
 
-def shared_rows(rows: DataFrame, rows_per_worker: int = ROWS_PER_WORKER) -> DataFrame:
-    """Cache standardized rows with their ``place`` in a random order, spread over workers.
+def placed_rows(rows: DataFrame, block_rows: int = tr.BLOCK_ROWS) -> DataFrame:
+    """Cache standardized rows with their ``place`` in a random order, partitioned by block.
 
     The order follows a hash of the keys, so a training run can be repeated.
-    There are never more partitions than cores, since all train together.
     """
     order = [F.xxhash64("game_id", "player_id"), F.col("game_id"), F.col("player_id")]
     placed = rank_rows(rows, order, "place").withColumn("place", F.col("place") - 1)
-    workers = min(math.ceil(placed.count() / rows_per_worker), rows.sparkSession.sparkContext.defaultParallelism)
-    return placed.repartition(max(1, workers), "place").persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = max(1, math.ceil(placed.count() / block_rows))
+    return placed.repartition(blocks, tr.block_of(block_rows)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def train_model(spark: SparkSession, training_rows: DataFrame, store: TableStore,
                 version: str = "hetero_trained", label: str = "next_points",
                 date_col: str = "next_game_date", max_epochs: int = MAX_EPOCHS,
                 patience: int = PATIENCE, min_delta: float = MIN_DELTA, seed: int = 0,
-                rows_per_worker: int = ROWS_PER_WORKER) -> TrainingRun:
+                block_rows: int = tr.BLOCK_ROWS) -> TrainingRun:
     """Fit the network on the earliest 80% of label dates; validate on the rest.
 
     Saves the bundle (scaler, ordered inputs, best weights) and the per-epoch
@@ -73,7 +69,7 @@ def train_model(spark: SparkSession, training_rows: DataFrame, store: TableStore
 
     scaler_df = fit_scaler(train)
     scaler = [(r.feature_name, r.mean, r.scale) for r in scaler_df.orderBy("position").collect()]
-    train_z = shared_rows(standardized_rows(train, scaler, label), rows_per_worker)
+    train_z = placed_rows(standardized_rows(train, scaler, label), block_rows)
     val_z = standardized_rows(val, scaler, label).persist(StorageLevel.MEMORY_AND_DISK)
     target = train_z.agg(F.avg("y").alias("m"), F.var_pop("y").alias("v")).first()
 
@@ -81,7 +77,7 @@ def train_model(spark: SparkSession, training_rows: DataFrame, store: TableStore
     state = {"theta": theta, "m": np.zeros_like(theta), "v": np.zeros_like(theta), "t": 0}
     history, losses, best_theta = [], [], theta
     for epoch in range(1, max_epochs + 1):
-        state, train_nll, _ = tr.train_epoch(spark, train_z, state, epoch, seed)
+        state, train_nll, _ = tr.train_epoch(spark, train_z, state, epoch, seed, block_rows=block_rows)
         val_nll = tr.evaluate(spark, val_z, state["theta"])["nll"]
         losses.append(val_nll)
         best_epoch, stop = tr.early_stopping(losses, min_delta, patience)

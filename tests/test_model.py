@@ -127,6 +127,21 @@ def test_any_number_of_workers_trains_the_same_weights(spark):
     assert np.abs(found[0][0] - theta).max() > 1e-3
 
 
+def test_weights_travel_through_all_blocks(spark):
+    rng = np.random.default_rng(4)
+    x, y = rng.normal(size=(900, 10)), rng.normal(10, 4, size=900)
+    theta = tr.initial_parameters(0, 10.0, 16.0)
+    found = []
+    for workers in (1, 3):
+        state = {"theta": theta, "m": np.zeros_like(theta), "v": np.zeros_like(theta), "t": 0}
+        state, loss, n = tr.train_epoch(spark, placed_rows(spark, x, y, workers), state, 1, batch_size=64,
+                                        block_rows=256)
+        assert n == 900 and state["t"] == 15
+        found.append((state["theta"], loss))
+    assert np.allclose(found[0][0], found[1][0], rtol=0, atol=1e-9)
+    assert found[0][1] == pytest.approx(found[1][1], rel=1e-9)
+
+
 @pytest.mark.parametrize("n", [1, 2, 7, 256, 1000])
 def test_every_epoch_deals_all_places(n):
     orders = set()
