@@ -61,6 +61,9 @@ def train_model(spark: SparkSession, training_rows: DataFrame, store: TableStore
     Saves the bundle (scaler, ordered inputs, best weights) and the per-epoch
     history under ``version`` in ``store``.
     """
+    # Read by the split, the scaler and both sides' inputs.
+    training_rows = training_rows.select(
+        "game_id", "player_id", *MODEL_INPUTS, label, date_col).persist(StorageLevel.MEMORY_AND_DISK)
     cutoff = date_cutoff(training_rows, date_col).first()
     split = chronological_split(training_rows, cutoff.cutoff_day, date_col)
     n_train, n_val = check_split(split)
@@ -96,6 +99,7 @@ def train_model(spark: SparkSession, training_rows: DataFrame, store: TableStore
     median_sigma = exact_median(sigma, "model_version", "sigma").first()["median"]
     train_z.unpersist()
     val_z.unpersist()
+    training_rows.unpersist()
     summary = {"model_version": version, "train_rows": int(n_train), "val_rows": int(n_val),
                "cutoff_day": float(cutoff.cutoff_day),
                "best_epoch": int(history[-1]["best_epoch"]), "epochs_run": len(history),
