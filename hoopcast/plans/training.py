@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 from pyspark import StorageLevel
@@ -132,6 +134,18 @@ def backtest_month(spark: SparkSession, rows: DataFrame, store: TableStore,
         "test_rows", "model_nll", "model_mae", "standin_nll", "standin_mae")
 
 
+def backtest_months(spark: SparkSession, rows: DataFrame, stores: list[TableStore],
+                    months: list[dt.date]) -> DataFrame:
+    """The rows of ``backtest_month``. The months' models are trained at the same time.
+
+    Training a model keeps one core busy. Each month has a store of its own, since a
+    table has one writer.
+    """
+    with ThreadPoolExecutor(len(months)) as pool:
+        found = pool.map(lambda store, month: backtest_month(spark, rows, store, month), stores, months)
+        return reduce(DataFrame.unionByName, found)
+
+
 def save_bundle(spark: SparkSession, store: TableStore, version: str, scaler_df: DataFrame,
                 theta: np.ndarray, history: list[dict]) -> None:
     """Store scaler (ordered inputs), weights and history under one version."""
