@@ -66,6 +66,17 @@ def test_upsert_replaces_keys_and_keeps_other_dates(spark):
     assert got == {(d1, "A"): 1.0, (d2, "A"): 1.0, (d2, "B"): 2.0, (d2, "C"): 3.0}
 
 
+def test_upsert_finds_touched_partitions_without_a_shuffle(spark):
+    store = new_store(spark)
+    d1, d2 = dt.date(2026, 1, 1), dt.date(2026, 1, 2)
+    name = "player_features_daily"
+    store.upsert(name, feature_rows(spark, [(d1, "A", 1, 1.0), (d2, "A", 1, 1.0), (d2, "B", 2, 1.0)]))
+    touched = store._touched_rows(name, feature_rows(spark, [(d2, "C", 3, 1.0)]))
+    assert sorted(r.game_id for r in touched.collect()) == ["A", "B"]
+    plan = touched._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+
+
 def test_empty_upsert_writes_nothing(spark):
     store = new_store(spark)
     d = dt.date(2026, 2, 1)
