@@ -94,14 +94,15 @@ def block_kernel(shared, first: int, n_rows: int, places: tuple[int, int], batch
         import numpy as _np
         import pandas as _pd
 
-        names = [f"z{i}" for i in range(n_features)]
-        held = [(b[names].to_numpy(_np.float32), b["y"].to_numpy(_np.float32), b["place"].to_numpy(_np.int64))
+        columns = [f"z{i}" for i in range(n_features)]
+        held = [(b[columns].to_numpy(_np.float32), b["y"].to_numpy(_np.float32), b["place"].to_numpy(_np.int64))
                 for b in batches if len(b)]
         if not held:
             return
         inputs, labels, at = (_np.concatenate(part) for part in zip(*held))
         del held
         order = _np.argsort(((at - first) * places[0] + places[1]) % n_rows)
+        inputs, labels = inputs[order], labels[order]
         state = shared.value
         theta, t = state["theta"].copy(), int(state["t"])
         weights, m, v = (state[key].astype(_np.float32) for key in ("theta", "m", "v"))
@@ -116,13 +117,18 @@ def block_kernel(shared, first: int, n_rows: int, places: tuple[int, int], batch
             return out
 
         p, g = views(weights), views(grad)
+        names = ("dense_1", "dense_2", "dense_3")
+        # Every step writes its layers and their gradients into the same memory.
+        held = [_np.empty((2, batch_size, len(p[f"{name}/b"])), _np.float32) for name in names]
         loss_sum = 0.0
-        for start in range(0, len(order), batch_size):
-            batch = order[start:start + batch_size]
-            x, y = inputs[batch], labels[batch].astype(_np.float64)
-            h1 = _np.maximum(x @ p["dense_1/w"].T + p["dense_1/b"], 0)
-            h2 = _np.maximum(h1 @ p["dense_2/w"].T + p["dense_2/b"], 0)
-            h3 = _np.maximum(h2 @ p["dense_3/w"].T + p["dense_3/b"], 0)
+        for start in range(0, len(labels), batch_size):
+            x, y = inputs[start:start + batch_size], labels[start:start + batch_size].astype(_np.float64)
+            layers = [x]
+            for name, memory in zip(names, held):
+                h = _np.matmul(layers[-1], p[f"{name}/w"].T, out=memory[0, :len(y)])
+                h += p[f"{name}/b"]
+                layers.append(_np.maximum(h, 0, out=h))
+            h3 = layers[3]
             mu = (h3 @ p["mu_head/w"][0]).astype(_np.float64) + p["mu_head/b"]
             raw = (h3 @ p["logvar_head/w"][0]).astype(_np.float64) + p["logvar_head/b"]
             lv = _np.clip(raw, lv_min, lv_max)
@@ -136,18 +142,25 @@ def block_kernel(shared, first: int, n_rows: int, places: tuple[int, int], batch
                      / len(y)).astype(_np.float32)
             g["mu_head/w"][0], g["mu_head/b"][0] = d_mu @ h3, d_mu.sum()
             g["logvar_head/w"][0], g["logvar_head/b"][0] = d_raw @ h3, d_raw.sum()
-            dz3 = (_np.outer(d_mu, p["mu_head/w"][0]) + _np.outer(d_raw, p["logvar_head/w"][0])) * (h3 > 0)
-            g["dense_3/w"][:], g["dense_3/b"][:] = dz3.T @ h2, dz3.sum(0)
-            dz2 = (dz3 @ p["dense_3/w"]) * (h2 > 0)
-            g["dense_2/w"][:], g["dense_2/b"][:] = dz2.T @ h1, dz2.sum(0)
-            dz1 = (dz2 @ p["dense_2/w"]) * (h1 > 0)
-            g["dense_1/w"][:], g["dense_1/b"][:] = dz1.T @ x, dz1.sum(0)
+            dz = _np.multiply(d_mu[:, None], p["mu_head/w"], out=held[2][1, :len(y)])
+            dz += d_raw[:, None] * p["logvar_head/w"]
+            for i in (2, 1, 0):
+                dz *= layers[i + 1] > 0
+                _np.matmul(dz.T, layers[i], out=g[f"{names[i]}/w"])
+                _np.sum(dz, 0, out=g[f"{names[i]}/b"])
+                if i:
+                    dz = _np.matmul(dz, p[f"{names[i]}/w"], out=held[i - 1][1, :len(y)])
             t += 1
             m *= b1
             m += _np.multiply(grad, 1.0 - b1, out=move)
             v *= b2
             grad *= grad
             v += _np.multiply(grad, 1.0 - b2, out=move)
+            if t % 64 == 0:
+                # Moments of units at rest shrink until processors handle them slowly;
+                # long before that they are too small to move a weight.
+                m[_np.abs(m) < 1e-30] = 0
+                v[v < 1e-30] = 0
             _np.sqrt(v, out=move)
             move += eps
             _np.divide(m, move, out=move)

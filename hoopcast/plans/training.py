@@ -45,10 +45,12 @@ def standardized_rows(rows: DataFrame, scaler: list, label: str) -> DataFrame:
 def placed_rows(rows: DataFrame, block_rows: int = tr.BLOCK_ROWS) -> DataFrame:
     """Cache standardized rows with their ``place`` in a random order, partitioned by block.
 
-    The order follows a hash of the keys, so a training run can be repeated.
+    The order follows a hash of the keys, so a training run can be repeated. Every epoch
+    reads all rows again, so they keep only what training uses, inputs in its single precision.
     """
     order = [F.xxhash64("game_id", "player_id"), F.col("game_id"), F.col("player_id")]
-    placed = rank_rows(rows, order, "place").withColumn("place", F.col("place") - 1)
+    inputs = [F.col(c).cast("float").alias(c) for c in rows.columns if c.startswith("z")]
+    placed = rank_rows(rows, order, "place").select(*inputs, "y", (F.col("place") - 1).alias("place"))
     blocks = max(1, math.ceil(placed.count() / block_rows))
     return placed.repartition(blocks, tr.block_of(block_rows)).persist(StorageLevel.MEMORY_AND_DISK)
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,6 +129,17 @@ def test_any_number_of_workers_trains_the_same_weights(spark):
     assert np.abs(found[0][0] - theta).max() > 1e-3
 
 
+def test_moments_of_resting_units_do_not_linger_below_normal_numbers():
+    """Arithmetic on numbers below the smallest normal one slows every later step."""
+    rows = pd.DataFrame(np.random.default_rng(5).normal(size=(2000, 11)), columns=[f"z{i}" for i in range(10)] + ["y"])
+    theta = np.zeros(tr.N_PARAMS)
+    state = {"theta": theta, "m": np.full_like(theta, 1e-3), "v": np.full_like(theta, 1e-6), "t": 1}
+    kernel = tr.block_kernel(SimpleNamespace(value=state), 0, len(rows), (1, 0), 1, 0.0, 10, 0.0, 6.44)
+    (result,) = kernel([rows.assign(place=range(len(rows)))])
+    moments = np.abs(np.concatenate([result["m"][0], result["v"][0]]))
+    assert not ((moments > 0) & (moments < np.finfo(np.float32).tiny)).any()
+
+
 def test_weights_travel_through_all_blocks(spark):
     rng = np.random.default_rng(4)
     x, y = rng.normal(size=(900, 10)), rng.normal(10, 4, size=900)
