@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoopcast.operators import features as feat
+from hoopcast.operators import ingest
 from hoopcast.sources.feeds import Feeds
 
 # One player, twelve games in November 2025: (day, points, minutes), worked by hand.
@@ -140,3 +141,16 @@ def test_fetch_cutoff_is_utc_in_any_machine_zone(spark, sf_small, monkeypatch, z
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+def test_references_are_checked_after_repeated_fetches_are_reduced(spark):
+    """Each line is kept once, and no join has to sort every fetch of it."""
+    feed = spark.createDataFrame(
+        [("g1", 1, 7, "PT10M", 5, dt.datetime(2026, 1, 1, hour)) for hour in range(9)]
+        + [("g1", 2, 7, "10:00", 5, dt.datetime(2026, 1, 1)), ("g2", 1, 7, "10:00", 5, dt.datetime(2026, 1, 1))],
+        "gameId string, personId long, teamId long, minutes string, points int, fetched_at timestamp")
+    games = spark.createDataFrame([("g1",), ("g1",), (None,)], "game_id string")
+    players = spark.createDataFrame([(1,), (1,), (None,)], "player_id long")
+    lines = ingest.stored_lines(feed, games, players)
+    assert [(r.game_id, r.player_id, r.fetched_at.hour) for r in lines.collect()] == [("g1", 1, 0)]
+    assert "LeftSemi" not in lines._jdf.queryExecution().optimizedPlan().toString()
