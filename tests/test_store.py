@@ -77,6 +77,26 @@ def test_upsert_finds_touched_partitions_without_a_shuffle(spark):
     assert "Exchange" not in plan and "Join" not in plan
 
 
+def test_rows_of_one_task_and_date_are_written_by_several(spark):
+    store = TableStore(spark, tempfile.mkdtemp())
+    rows = spark.range(20_000).coalesce(1).selectExpr(
+        *[f"cast({'id' if f.name == 'player_id' else 'rand()' if f.name == 'rolling_pts_5' else 'null'} "
+          f"as {f.dataType.simpleString()}) {f.name}" for f in store.schema("player_features_daily")
+          if f.name not in ("as_of_date", "game_id")], "date'2026-01-05' as_of_date", "cast(id as string) game_id")
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+    before = {key: spark.conf.get(key, None) for key in sizes}
+    try:
+        for key, value in sizes.items():
+            spark.conf.set(key, value)
+        store.upsert("player_features_daily", rows)
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    written = store.read("player_features_daily")
+    assert written.count() == 20_000 and len(written.inputFiles()) > 2
+
+
 def test_empty_upsert_writes_nothing(spark):
     store = new_store(spark)
     d = dt.date(2026, 2, 1)
