@@ -1,11 +1,11 @@
 """Distributed minibatch training of the mean-and-spread network.
 
-Every step of minibatch Adam needs the weights of the step before, so an epoch is a
-relay: the rows have places in one random order and lie in blocks of this order, and
-the weights travel from block to block. Each block is trained where it is stored, by
-one Spark task that holds only its rows. Every epoch takes the blocks, and the rows of
-each, in a new order. The result does not depend on the number of workers. Rows never
-reach the driver; one parameter vector per block does.
+The rows have places in one random order and lie in blocks of this order. In an epoch
+every block starts from the same weights and is trained where it is stored, by one Spark
+task that holds only its rows; all blocks are trained at the same time. The epoch ends
+with the mean of their weights. Every epoch takes the rows of a block in a new order. The
+result does not depend on the number of workers. Rows never reach the driver; one
+parameter vector per block does.
 
 The kernels below are closures over NumPy only, so executors need nothing
 of this package.
@@ -14,10 +14,11 @@ of this package.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -195,20 +196,32 @@ def train_epoch(spark: SparkSession, rows: DataFrame, state: dict, epoch: int,
     n_blocks = math.ceil(n_rows / block_rows)
     if n_blocks > 1 and block_rows % batch_size:
         raise ValueError(f"blocks of {block_rows} rows do not hold whole batches of {batch_size}")
-    loss_sum = 0.0
-    for block in np.random.default_rng([seed, epoch]).permutation(n_blocks).tolist():
+
+    def train_block(block: int, shared) -> tuple[int, Row]:
         first = block * block_rows
         size = min(block_rows, n_rows - first)
         held = rows.filter(F.col("place").between(first, first + size - 1))
         if spread:
             held = held.repartition(n_blocks, block_of(block_rows))
-        shared = spark.sparkContext.broadcast(state)
         kernel = block_kernel(shared, first, size, dealt_places(size, seed + block, epoch), batch_size, lr,
                               n_features, LOG_VAR_MIN, LOG_VAR_MAX)
-        result = held.mapInPandas(kernel, EPOCH_RESULT).collect()[0]
+        return size, held.mapInPandas(kernel, EPOCH_RESULT).collect()[0]
+
+    # Weights that grew apart from random ones have no useful mean, so new ones are
+    # trained on one block before the others start from them.
+    blocks = list(range(n_blocks))
+    together = [blocks[:1], blocks[1:]] if state["t"] == 0 else [blocks]
+    loss_sum = 0.0
+    for group in filter(None, together):
+        shared = spark.sparkContext.broadcast(state)
+        with ThreadPoolExecutor(len(group)) as pool:
+            found = list(pool.map(lambda block: train_block(block, shared), group))
         shared.unpersist()
-        state = {k: np.asarray(result[k]) for k in ("theta", "m", "v")} | {"t": result.steps}
-        loss_sum += result.loss_sum
+        sizes = [size for size, _ in found]
+        steps = sum(result.steps - state["t"] for _, result in found)
+        state = {k: np.average([result[k] for _, result in found], axis=0, weights=sizes)
+                 for k in ("theta", "m", "v")} | {"t": state["t"] + steps}
+        loss_sum += sum(result.loss_sum for _, result in found)
     return state, loss_sum / n_rows, n_rows
 
 

@@ -155,6 +155,23 @@ def test_weights_travel_through_all_blocks(spark):
     assert found[0][1] == pytest.approx(found[1][1], rel=1e-9)
 
 
+def test_blocks_are_trained_from_the_same_weights(spark):
+    """Blocks that do not wait for each other can be trained at the same time."""
+    rng = np.random.default_rng(6)
+    x, y = rng.normal(size=(512, 10)), rng.normal(10, 4, size=512)
+    theta = tr.initial_parameters(0, 10.0, 16.0)
+    state = {"theta": theta, "m": np.zeros_like(theta), "v": np.full_like(theta, 1e-4), "t": 1000}
+    rows = pd.DataFrame(x, columns=[f"z{i}" for i in range(10)]).assign(y=y, place=range(512))
+    alone = []
+    for block in (0, 1):
+        kernel = tr.block_kernel(SimpleNamespace(value=state), 256 * block, 256, tr.dealt_places(256, block, 1), 64,
+                                 tr.LEARNING_RATE, 10, tr.LOG_VAR_MIN, tr.LOG_VAR_MAX)
+        alone += [result["theta"][0] for result in kernel([rows[256 * block:256 * (block + 1)]])]
+    new, _, _ = tr.train_epoch(spark, placed_rows(spark, x, y, 2), state, 1, batch_size=64, block_rows=256)
+    assert np.allclose(new["theta"], np.mean(alone, axis=0), rtol=0, atol=1e-9)
+    assert np.abs(alone[0] - alone[1]).max() > 1e-6 and new["t"] == 1008
+
+
 @pytest.mark.parametrize("n", [1, 2, 7, 256, 1000])
 def test_every_epoch_deals_all_places(n):
     orders = set()
