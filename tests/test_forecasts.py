@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+import threading
 
 import pytest
 
 from hoopcast import queries as q
+from hoopcast.plans import daily
+from hoopcast.sources.store import TableStore
 
 
 def test_grades_equal_one_days_forecasts(spark, sf_small):
@@ -43,3 +46,22 @@ def test_stopped_daily_runs_continue(spark, sf_tiny):
                                   export_dir=f"{root}/elsewhere")
     assert again.drop("line_no").exceptAll(whole.drop("line_no")).count() == 0
     assert again.count() == whole.count()
+
+
+def test_next_date_runs_while_a_ranking_is_written(spark, monkeypatch, tmp_path):
+    days = [dt.date(2026, 1, 12), dt.date(2026, 1, 13)]
+    last_begun, written = threading.Event(), []
+
+    def refresh(_spark, _feeds, _store, run_date, _bundle):
+        if run_date == days[1]:
+            last_begun.set()
+
+    def prepared(_store, run_date, _folder):
+        return lambda: written.append((run_date, last_begun.wait(60)))
+
+    monkeypatch.setattr(daily, "daily_refresh", refresh)
+    monkeypatch.setattr(daily, "_prepared_export", prepared)
+    store = TableStore(spark, str(tmp_path))
+    daily.ingest_jobs.record_progress(store, "daily-runs", "filled", None, days[0])
+    daily.continue_runs(spark, None, store, None, *days, str(tmp_path / "exports"))
+    assert sorted(written) == [(days[0], True), (days[1], True)]
