@@ -154,3 +154,17 @@ def test_references_are_checked_after_repeated_fetches_are_reduced(spark):
     lines = ingest.stored_lines(feed, games, players)
     assert [(r.game_id, r.player_id, r.fetched_at.hour) for r in lines.collect()] == [("g1", 1, 0)]
     assert "LeftSemi" not in lines._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_lines_are_reduced_and_checked_without_sorting_them(spark, capsys):
+    fetches = spark.createDataFrame(
+        [("g1", 1, 7, "12:30", 9, dt.datetime(2026, 1, 2)), ("g1", 1, 7, None, None, dt.datetime(2026, 1, 1)),
+         ("g2", 1, 7, "10:00", 4, dt.datetime(2026, 1, 1)), (None, 1, 7, "10:00", 4, dt.datetime(2026, 1, 1))],
+        "gameId string, personId long, teamId long, minutes string, points int, fetched_at timestamp")
+    games = spark.createDataFrame([("g1",), ("g3",)], "game_id string")
+    players = spark.createDataFrame([(1,)], "player_id long")
+    lines = ingest.stored_lines(fetches, games, players)
+    assert [tuple(r) for r in lines.collect()] == [("g1", 1, 7, None, None, None, dt.datetime(2026, 1, 1))]
+    lines.select("game_id", "player_id", "points", "fetched_at").explain()
+    plan = capsys.readouterr().out
+    assert "SortAggregate" not in plan and "ShuffledHashJoin" in plan
