@@ -140,7 +140,7 @@ def backtest_months(spark: SparkSession, rows: DataFrame, stores: list[TableStor
                     months: list[dt.date]) -> DataFrame:
     """The rows of ``backtest_month``. The months' models are trained at the same time.
 
-    Training a model keeps one core busy. Each month has a store of its own, since a
+    Training on one block of rows keeps one core busy. Each month has a store of its own, since a
     table has one writer.
     """
     with ThreadPoolExecutor(len(months)) as pool:
