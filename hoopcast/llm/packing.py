@@ -21,7 +21,7 @@ from hoopcast.llm.tokens import read_tokenizer, text_encoder
 
 MAX_TOKENS = 1024
 SEPARATOR_ID = 0
-TEXTS_AT_ONCE = 256
+TEXTS_AT_ONCE = 1024
 PIECES = ("doc_id long, start long, length long, doc_tokens long, bucket int, ids binary")
 
 

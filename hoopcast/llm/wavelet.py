@@ -27,7 +27,7 @@ END_ID = 2
 SHARD_TOKENS = 4_000_000
 ID_BITS = 16
 BLOCK = 512
-TEXTS_AT_ONCE = 256
+TEXTS_AT_ONCE = 1024
 INDEX = ("part int, shard int, n_tokens long, id_bits int, doc_ids array<long>, "
          "doc_ends array<long>, planes binary, ranks binary")
 

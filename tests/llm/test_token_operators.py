@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from hoopcast.llm import queries, wavelet
 from hoopcast.llm.packing import pack_documents, piece_lengths, write_buckets
-from hoopcast.llm.tokens import read_tokenizer, text_encoder
+from hoopcast.llm.tokens import TextEncoder, read_tokenizer, text_encoder
 from llm.support import odd_documents, table_rows
 
 
@@ -47,6 +47,17 @@ def test_added_tokens_keep_their_id(text):
     assert plain_ids(text).count(50256) == text.count("<|endoftext|>")
 
 
+def test_a_word_is_encoded_once_whatever_marks_end_it(monkeypatch):
+    encoder, encoded = TextEncoder(read_tokenizer()), []
+    ids_of = encoder._ids_of
+    monkeypatch.setattr(encoder, "_ids_of", lambda words: encoded.extend(words) or ids_of(words))
+    texts = ["A night, night! it's 'night'. 7, é?", "Night... night;\nnight, x's. ", "(night) \"night\".\n", "... ,\n!"]
+    for each in (texts, texts[::-1]):
+        assert [np.frombuffer(c, "<u4").tolist() for c in encoder.encode(each)] == list(map(plain_ids, each))
+    assert encoded.count("night") == 1 and "night," not in encoded and "night!" not in encoded
+    assert len(encoded) == len(set(encoded))
+
+
 def test_piece_lengths():
     assert piece_lengths(2500) == [1024, 1024, 256, 128, 64, 4]
     assert piece_lengths(1024) == [1024] and piece_lengths(1) == [1]
