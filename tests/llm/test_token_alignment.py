@@ -6,8 +6,10 @@ import hashlib
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from llm.support import DOCS, odd_documents
+from pyspark.sql import functions as F
 
 from hoopcast.llm import queries, token_alignment
 
@@ -99,3 +101,13 @@ def test_a_full_memo_changes_nothing(plain):
         a, b = plain(text)
         assert sizes.tolist() == [len(a), len(b), groups.count("|")]
         assert aligner.used < 200_000
+
+
+def test_long_links_reach_python_in_small_batches(spark):
+    links = spark.range(0, 3_000, 1, 1).select(F.repeat(F.lit("x"), 8_000).cast("binary").alias("links"))
+    assert token_alignment.linked_ids(links).agg(F.sum("n_links")).first()[0] == 3_000_000
+
+    def sizes(batches):
+        yield from (pa.RecordBatch.from_arrays([pa.array([b.nbytes])], names=["size"]) for b in batches)
+
+    assert links.mapInArrow(sizes, "size long").agg(F.max("size")).first()[0] < 10_000_000
